@@ -152,3 +152,30 @@ def utilization_expectations() -> list[Expectation]:
         Expectation("load_factor_in_range",
                     (F.col("load_factor") >= 0) & (F.col("load_factor") <= 1.5), "warn"),
     ]
+
+
+def merge_awb_batch(existing: DataFrame, batch_raw: DataFrame, forwarders: DataFrame, commodities: DataFrame,
+                    flight_schedule: DataFrame) -> DataFrame:
+    """Merge newly arrived waybill messages into stored silver rows by awb_number.
+
+    ``existing`` is a silver table with the merge columns. Per AWB the
+    message with the latest ingested_at wins, whether stored or new; when the
+    winner fails the weight or rate rule the AWB is removed. Only the batch
+    is enriched; applying the same batch again returns the same rows.
+    """
+    incoming = enrich(latest_messages(batch_raw), forwarders, commodities, flight_schedule_clean(flight_schedule))
+    rules = [e for e in awb_expectations() if e.action == "drop"]
+    valid = F.lit(True)
+    for e in rules:
+        valid = valid & e.holds()
+    candidates = (
+        existing.select(*AWB_ENRICHED_COLUMNS, *MERGE_COLUMNS).withColumn("_valid", F.lit(True))
+        .unionByName(incoming.select(*AWB_ENRICHED_COLUMNS, *MERGE_COLUMNS).withColumn("_valid", valid))
+    )
+    w = Window.partitionBy("awb_number").orderBy(F.col("ingested_at").desc(), F.col("message_hash").desc(),
+                                                F.col("_valid").desc())
+    return (
+        candidates.withColumn("_rn", F.row_number().over(w))
+        .filter((F.col("_rn") == 1) & F.col("_valid"))
+        .drop("_rn", "_valid")
+    )

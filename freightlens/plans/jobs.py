@@ -11,8 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import analytics, gold, silver
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+
+from freightlens.operators import analytics, audits, gold, inbox, knowledge, market, model, quote, silver
+from freightlens.plans import medallion, operational
 from freightlens.plans.context import FreightData
+from freightlens.sources.storage import read_table, table_location, write_table
+from freightlens.sources.tables import read_raw
+
+# Cut-off between the stored silver table and the newly arrived batch in awb_upsert.
+UPSERT_CUTOFF = "2026-06-01 00:00:00"
 
 
 # ---------------------------------------------------------------- silver
@@ -110,3 +119,250 @@ def nlq_yield_by_tier(spark: SparkSession, root: str) -> DataFrame:
 def nlq_premium_growth(spark: SparkSession, root: str) -> DataFrame:
     d = FreightData(spark, root)
     return analytics.nlq_premium_growth(d.enriched, d.anchor)
+
+
+def competitor_latest_rates(spark: SparkSession, root: str) -> DataFrame:
+    return market.competitor_latest_rates(read_raw(spark, root, "competitor_rates"))
+
+
+def lane_monthly_approx(spark: SparkSession, root: str) -> DataFrame:
+    return market.lane_monthly_approx(FreightData(spark, root).enriched)
+
+
+def competitor_median_approx(spark: SparkSession, root: str) -> DataFrame:
+    return market.competitor_median_approx(read_raw(spark, root, "competitor_rates"))
+
+
+def rate_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    return market.rate_percentiles_approx(d.enriched, d.anchor)
+
+
+# ---------------------------------------------------------------- data audits
+
+
+def awb_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    r = FreightData(spark, root).raw
+    return audits.awb_quarantine(r.awb_raw, r.forwarders, r.flight_schedule)
+
+
+def dimension_key_check(spark: SparkSession, root: str) -> DataFrame:
+    r = FreightData(spark, root).raw
+    return audits.dimension_key_check(r.forwarders, r.flight_schedule, r.awb_raw, r.commodities)
+
+
+def awb_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return audits.awb_corrections(read_raw(spark, root, "awb_raw"))
+
+
+def late_waybill_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_waybill_audit(read_raw(spark, root, "awb_raw"))
+
+
+def awb_upsert(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Silver built from messages before ``cutoff``, then the later messages merged in."""
+    r = FreightData(spark, root).raw
+    before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
+    existing = silver.awb_silver(r.awb_raw.filter(before), r.forwarders, r.commodities, r.flight_schedule)
+    merged = silver.merge_awb_batch(existing, r.awb_raw.filter(~before), r.forwarders, r.commodities,
+                                    r.flight_schedule)
+    return merged.select(*silver.AWB_ENRICHED_COLUMNS)
+
+
+# ---------------------------------------------------------------- batch build
+
+
+def ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
+    return medallion.ingest_bronze(spark, root)
+
+
+def medallion_build(spark: SparkSession, root: str) -> DataFrame:
+    return medallion.medallion_build(spark, root)
+
+
+def quality_gates(spark: SparkSession, root: str) -> DataFrame:
+    from freightlens.operators.gates import enforce_gates, quality_gates as gates
+    d = FreightData(spark, root)
+    return enforce_gates(gates(d.enriched, d.lane_monthly, d.forwarder_performance, d.benchmark))
+
+
+# ---------------------------------------------------------------- inbox and quotes
+
+
+def parsed_triage(spark: SparkSession, root: str) -> DataFrame:
+    return inbox.parsed_triage(read_raw(spark, root, "triage_replies"))
+
+
+def rfq_inbox_triaged(spark: SparkSession, root: str) -> DataFrame:
+    r = FreightData(spark, root).raw
+    return inbox.rfq_inbox_triaged(r.rfq_inbox, r.commodities, r.triage_replies)
+
+
+def rfq_detail(spark: SparkSession, root: str) -> DataFrame:
+    r = FreightData(spark, root).raw
+    return inbox.rfq_detail(r.rfq_inbox, r.commodities)
+
+
+def rfq_priority(spark: SparkSession, root: str) -> DataFrame:
+    r = FreightData(spark, root).raw
+    return inbox.rfq_priority(r.rfq_inbox, r.commodities, r.forwarders)
+
+
+def capture_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return operational.capture_quotes(spark, root)
+
+
+def apply_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return operational.apply_quotes(spark, root)
+
+
+def publish_operational(spark: SparkSession, root: str) -> DataFrame:
+    return operational.publish_operational(spark, root)
+
+
+def quote_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    r = FreightData(spark, root).raw
+    return inbox.quote_turnaround(r.rfq_inbox, r.quote_submissions)
+
+
+def capacity_check(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    return quote.capacity_check(d.raw.rfq_inbox, d.flights, d.raw.awb_raw)
+
+
+def yield_history(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    return quote.yield_history(d.raw.rfq_inbox, d.enriched, d.anchor)
+
+
+def recommended_rate(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    priced = quote.priced_rfqs(d.raw.rfq_inbox, d.flights, d.raw.awb_raw, d.enriched, d.anchor)
+    return priced.select(*quote.RATE_COLUMNS)
+
+
+def competitive_check(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    priced = quote.priced_rfqs(d.raw.rfq_inbox, d.flights, d.raw.awb_raw, d.enriched, d.anchor,
+                               d.raw.competitor_rates)
+    return priced.select(*quote.COMPETITION_COLUMNS)
+
+
+def quote_rfqs(spark: SparkSession, root: str, yield_model: PipelineModel | None = None) -> DataFrame:
+    """Price every pending RFQ and write the quote drafts table (replaced per run)."""
+    d = FreightData(spark, root)
+    predictions = None
+    if yield_model is not None:
+        predictions = _rfq_predictions(d, yield_model)
+    quotes = quote.quote_rfqs(d.raw.rfq_inbox, d.flights, d.raw.awb_raw, d.enriched, d.anchor,
+                              d.raw.competitor_rates, predictions)
+    path = table_location(spark, root, "gold", "quote_drafts")
+    write_table(quotes, path)
+    return read_table(spark, path)
+
+
+def quote_context_text(spark: SparkSession, root: str) -> DataFrame:
+    from freightlens.operators.briefing import quote_context_text as briefing
+    d = FreightData(spark, root)
+    priced = quote.priced_rfqs(d.raw.rfq_inbox, d.flights, d.raw.awb_raw, d.enriched, d.anchor,
+                               d.raw.competitor_rates)
+    rules = knowledge.rules_retrieval(d.raw.rfq_inbox, d.raw.knowledge_base)
+    return briefing(priced, rules)
+
+
+def booking_effect(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    return quote.booking_effect(d.raw.quote_submissions, d.raw.rfq_inbox, d.flights, d.utilization)
+
+
+def pending_demand_by_lane(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    return quote.pending_demand_by_lane(d.flights, d.raw.rfq_inbox)
+
+
+# ---------------------------------------------------------------- rule documents
+
+
+def kb_tags(spark: SparkSession, root: str) -> DataFrame:
+    return knowledge.kb_tags(read_raw(spark, root, "knowledge_base"))
+
+
+def kb_sync(spark: SparkSession, root: str) -> DataFrame:
+    return knowledge.kb_sync(read_raw(spark, root, "knowledge_base"), read_raw(spark, root, "kb_index"))
+
+
+def kb_index_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the sync to the index: write the refreshed index table and return it."""
+    refreshed = knowledge.kb_index_refresh(read_raw(spark, root, "knowledge_base"), read_raw(spark, root, "kb_index"))
+    path = table_location(spark, root, "ai", "kb_index")
+    write_table(refreshed, path)
+    return read_table(spark, path)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    return knowledge.similar_documents(read_raw(spark, root, "kb_index"))
+
+
+def rules_retrieval(spark: SparkSession, root: str) -> DataFrame:
+    return knowledge.rules_retrieval(read_raw(spark, root, "rfq_inbox"), read_raw(spark, root, "kb_index"))
+
+
+def rules_retrieval_fallback(spark: SparkSession, root: str) -> DataFrame:
+    return knowledge.rules_retrieval_fallback(read_raw(spark, root, "knowledge_base"))
+
+
+# ---------------------------------------------------------------- yield model
+
+
+def yield_features(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    return model.yield_features(d.enriched, d.utilization)
+
+
+def training_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    return model.training_diagnostics(d.enriched, model.yield_features(d.enriched, d.utilization))
+
+
+def _model_path(spark: SparkSession, root: str) -> str:
+    return table_location(spark, root, "models", "yield_model")
+
+
+def _training_set(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """Yield features written once per run (cuts lineage for the many GBT passes)."""
+    d = FreightData(spark, root)
+    path = table_location(spark, root, "silver", "yield_features")
+    write_table(model.yield_features(d.enriched, d.utilization), path)
+    return read_table(spark, path), path
+
+
+def train_yield_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the GBT rate model, save it for scoring, and report hold-out error."""
+    features, _ = _training_set(spark, root)
+    fitted = model.fit_yield_model(features)
+    fitted.write().overwrite().save(_model_path(spark, root))
+    metrics = model.holdout_metrics(fitted, features)
+    path = table_location(spark, root, "models", "yield_model_metrics")
+    write_table(metrics.withColumn("params", F.lit(str(model.GBT_PARAMS))), path)
+    return read_table(spark, path).drop("params")
+
+
+def load_yield_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The saved model for this root, trained first when none is saved yet."""
+    try:
+        return PipelineModel.load(_model_path(spark, root))
+    except Exception:
+        train_yield_model(spark, root)
+        return PipelineModel.load(_model_path(spark, root))
+
+
+def _rfq_predictions(d: FreightData, fitted: PipelineModel) -> DataFrame:
+    r = d.raw
+    pending = r.rfq_inbox.filter(F.col("status") == "pending_quote")
+    cap = quote.capacity_check(pending, d.flights, r.awb_raw)
+    feats = model.rfq_features(pending, r.forwarders, r.commodities, cap, d.anchor)
+    return model.score_yield(fitted, feats)
+
+
+def score_yield(spark: SparkSession, root: str) -> DataFrame:
+    return _rfq_predictions(FreightData(spark, root), load_yield_model(spark, root))

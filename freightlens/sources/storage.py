@@ -10,6 +10,8 @@ stops and asks for the setting instead of writing to a machine-local disk.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +40,18 @@ def warehouse_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/freightlens"
 
 
-def table_location(spark: SparkSession, layer: str, name: str) -> str:
-    return f"{warehouse_dir(spark)}/{layer}/{name}"
+def dataset_key(root: str) -> str:
+    """A folder name for the tables built from one table root.
+
+    Tables built from different roots never share a folder, so a quotes
+    table appended from one set of inputs never mixes with another's.
+    """
+    tail = re.sub(r"[^A-Za-z0-9_.-]+", "_", root.rstrip("/").split("/")[-1]) or "root"
+    return f"{tail}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:10]}"
+
+
+def table_location(spark: SparkSession, root: str, layer: str, name: str) -> str:
+    return f"{warehouse_dir(spark)}/{dataset_key(root)}/{layer}/{name}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
