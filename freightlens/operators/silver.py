@@ -127,18 +127,21 @@ def flight_utilization(flight_schedule: DataFrame, awb_raw: DataFrame) -> DataFr
     Waybills are aggregated per flight_id first (partial aggregation on the
     map side), so the join sees one row per flight instead of every waybill.
     """
-    flights = flight_schedule_clean(flight_schedule.filter(F.col("status") == "operated"))
-    booked = awb_raw.groupBy("flight_id").agg(
+    totals = awb_raw.groupBy("flight_id").agg(
         F.sum("chargeable_weight_kg").alias("_kg"),
         F.sum("revenue_gbp").alias("_rev"),
         F.count(F.lit(1)).alias("_n"),
     )
-    j = flights.join(booked, "flight_id", "left")
-    booked_kg = F.coalesce(F.col("_kg"), F.lit(0)).cast("long")
-    revenue = F.coalesce(F.col("_rev"), F.lit(0.0))
+    return utilization_from_totals(flight_schedule, totals)
+
+
+def utilization_from_totals(flight_schedule: DataFrame, totals: DataFrame) -> DataFrame:
+    """Utilisation of operated flights from per-flight totals (flight_id, _kg, _rev, _n)."""
+    flights = flight_schedule_clean(flight_schedule.filter(F.col("status") == "operated"))
+    j = flights.join(totals.select("flight_id", "_kg", "_rev", "_n"), "flight_id", "left")
     return (
-        j.withColumn("booked_kg", booked_kg)
-        .withColumn("total_revenue_gbp", revenue)
+        j.withColumn("booked_kg", F.coalesce(F.col("_kg"), F.lit(0)).cast("long"))
+        .withColumn("total_revenue_gbp", F.coalesce(F.col("_rev"), F.lit(0.0)))
         .withColumn("awb_count", F.coalesce(F.col("_n"), F.lit(0)).cast("long"))
         .withColumn("load_factor", ratio_or_zero("booked_kg", "cargo_capacity_kg"))
         .withColumn("avg_yield_gbp_per_kg", ratio("total_revenue_gbp", "booked_kg"))

@@ -21,6 +21,15 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_raw_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One raw table (a parquet file or a folder of them) read as a file stream."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A glob (here one that matches exactly this name) accepts a single file as well as a folder.
+    return reader.parquet(f"{root.rstrip('/')}/{{{name}.parquet}}")
+
+
 class RawTables:
     """Lazy accessor for the raw tables of one table root.
 

@@ -1,0 +1,26 @@
+"""Changelog tables written by streams: idempotent per batch, merged on read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+BATCH_COLUMN = "_batch"
+
+
+def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
+    """Replace the partition of ``batch_id`` in the changelog with ``changes``."""
+    (
+        changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(path)
+    )
+
+
+def current_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest changelog row per key (batch partitions are pruned by nothing; all are read)."""
+    log = spark.read.parquet(path)
+    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
+    return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", BATCH_COLUMN)
