@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from freightlens.functions.anchors import trailing
 from freightlens.functions.columns import is_premium, normalised_name, ratio
 from freightlens.functions.ordering import with_position
+from freightlens.operators.gold import COMPETITOR_BENCHMARK_SQL, FORWARDER_PERFORMANCE_SQL, LANE_MONTHLY_SUMMARY_SQL
+from freightlens.operators.silver import AWB_ENRICHED_SQL, FLIGHT_UTILIZATION_SQL
 
 
 def kpi_summary(enriched: DataFrame, utilization: DataFrame, anchor: Column) -> DataFrame:
@@ -177,3 +179,108 @@ def nlq_premium_growth(enriched: DataFrame, anchor: Column, n: int = 10) -> Data
         .orderBy(F.col("growth_gbp").desc_nulls_last(), F.col("forwarder_name").asc())
         .limit(n)
     )
+
+
+# Reference SQL (DuckDB) of the reports; the test suite compares the operators with it.
+
+_E = f"e AS ({AWB_ENRICHED_SQL}), anchor AS (SELECT max(flight_date) AS d FROM e)"
+
+KPI_SUMMARY_SQL = f"""
+WITH {_E}, u AS ({FLIGHT_UTILIZATION_SQL})
+SELECT sum(revenue_gbp) FILTER (WHERE flight_date >= (SELECT d FROM anchor) - 30) AS rev_30d,
+       CAST(sum(chargeable_weight_kg) FILTER (WHERE flight_date >= (SELECT d FROM anchor) - 30) AS BIGINT) AS kg_30d,
+       count(*) FILTER (WHERE flight_date >= (SELECT d FROM anchor) - 30) AS awbs_30d,
+       avg(rate_gbp_per_kg) FILTER (WHERE flight_date >= (SELECT d FROM anchor) - 30) AS avg_yield_30d,
+       sum(revenue_gbp) FILTER (WHERE flight_date >= (SELECT d FROM anchor) - 60
+                                AND flight_date < (SELECT d FROM anchor) - 30) AS rev_prior_30d,
+       CASE WHEN rev_prior_30d = 0 THEN NULL ELSE (rev_30d - rev_prior_30d) / rev_prior_30d END AS rev_growth_pct,
+       (SELECT avg(load_factor) FROM u WHERE flight_date >= (SELECT d FROM anchor) - 30) AS avg_load_factor
+FROM e
+"""
+
+TOP_LANES_SQL = f"""
+WITH {_E}, lm AS ({LANE_MONTHLY_SUMMARY_SQL})
+SELECT lane, origin_iata, destination_iata, sum(tonnage_tonnes) AS tonnage_tonnes, sum(revenue_gbp) AS revenue_gbp,
+       avg(avg_yield_gbp_per_kg) AS avg_yield
+FROM lm WHERE month >= (SELECT d FROM anchor) - 180
+GROUP BY ALL ORDER BY revenue_gbp DESC, lane ASC NULLS LAST LIMIT 20
+"""
+
+FORWARDER_RANKING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue_gbp DESC, forwarder_name ASC NULLS LAST,
+                               account_tier ASC NULLS LAST) AS INTEGER) AS rank,
+       forwarder_name, account_tier, awb_count, total_kg, total_revenue_gbp, avg_yield_gbp_per_kg,
+       premium_revenue_share_pct
+FROM ({FORWARDER_PERFORMANCE_SQL})
+"""
+
+MONTHLY_TREND_SQL = f"""
+WITH {_E}
+SELECT flight_month_start AS month, sum(revenue_gbp) AS revenue_gbp, sum(chargeable_weight_kg) / 1000.0 AS tonnage,
+       avg(rate_gbp_per_kg) AS avg_yield
+FROM e WHERE flight_date >= (SELECT d FROM anchor) - 365 GROUP BY ALL
+"""
+
+NLQ_REVENUE_BY_MONTH_SQL = f"""
+WITH {_E}, lm AS ({LANE_MONTHLY_SUMMARY_SQL})
+SELECT month, sum(revenue_gbp) AS total_revenue_gbp, sum(tonnage_tonnes) AS total_tonnage_tonnes
+FROM lm
+WHERE month IS NOT NULL
+  AND month >= CAST(date_trunc('month', (SELECT d FROM anchor) - INTERVAL 5 MONTH) AS DATE)
+  AND month < CAST(date_trunc('month', (SELECT d FROM anchor)) + INTERVAL 1 MONTH AS DATE)
+GROUP BY month
+"""
+
+NLQ_TOP_FORWARDERS_SQL = f"""
+SELECT forwarder_name, account_tier, total_revenue_gbp, premium_revenue_share_pct
+FROM ({FORWARDER_PERFORMANCE_SQL})
+ORDER BY total_revenue_gbp DESC, forwarder_name ASC NULLS LAST, account_tier ASC NULLS LAST LIMIT 5
+"""
+
+NLQ_LANE_POSITION_SQL = f"""
+SELECT lower(trim(competitor)) AS competitor, count(*) AS observations, min(competitor_rate) AS min_rate,
+       avg(competitor_rate) AS avg_rate, max(competitor_rate) AS max_rate, max(our_avg_rate) AS our_avg_rate,
+       CASE WHEN max(our_avg_rate) = 0 THEN NULL
+            ELSE (avg(competitor_rate) - max(our_avg_rate)) / max(our_avg_rate) * 100 END AS gap_pct
+FROM ({COMPETITOR_BENCHMARK_SQL})
+WHERE origin_iata = 'KVR' AND destination_iata = 'NQA' AND commodity_code = 'PHX' AND competitor_rate > 0
+GROUP BY 1
+"""
+
+NLQ_SOFT_LANES_SQL = f"""
+WITH {_E}, u AS ({FLIGHT_UTILIZATION_SQL}),
+r AS (SELECT * FROM u WHERE flight_date >= (SELECT d FROM anchor) - 90 AND lane IS NOT NULL),
+n AS (SELECT CASE WHEN sum(booked_kg) = 0 THEN NULL ELSE sum(total_revenue_gbp) / sum(booked_kg) END AS y FROM r),
+l AS (SELECT lane, count(*) AS flights, avg(load_factor) AS avg_load_factor,
+             CASE WHEN sum(booked_kg) = 0 THEN NULL ELSE sum(total_revenue_gbp) / sum(booked_kg) END AS lane_yield
+      FROM r GROUP BY lane)
+SELECT lane, flights, avg_load_factor, lane_yield, (SELECT y FROM n) AS network_yield FROM l
+WHERE avg_load_factor <= 0.65 AND lane_yield > (SELECT y FROM n)
+"""
+
+NLQ_YIELD_BY_TIER_SQL = f"""
+WITH {_E}
+SELECT flight_month_start AS month, handling_tier, sum(revenue_gbp) AS revenue_gbp,
+       CAST(sum(chargeable_weight_kg) AS BIGINT) AS total_kg, avg(rate_gbp_per_kg) AS avg_yield
+FROM e WHERE flight_date >= (SELECT d FROM anchor) - 365 GROUP BY ALL
+"""
+
+NLQ_PREMIUM_GROWTH_SQL = f"""
+WITH {_E},
+q AS (SELECT d, CAST(date_trunc('quarter', d) AS DATE) AS qs,
+             CAST(date_trunc('quarter', d) - INTERVAL 3 MONTH AS DATE) AS ps FROM anchor),
+p AS (SELECT forwarder_name,
+             coalesce(sum(revenue_gbp) FILTER (WHERE flight_date >= (SELECT qs FROM q)
+                                               AND flight_date <= (SELECT d FROM q)), 0) AS premium_rev_current,
+             coalesce(sum(revenue_gbp) FILTER (WHERE flight_date >= (SELECT ps FROM q)
+                                               AND flight_date < (SELECT qs FROM q)), 0) AS premium_rev_previous
+      FROM e
+      WHERE handling_tier IN ('Premium', 'Specialist') AND forwarder_name IS NOT NULL
+        AND flight_date >= (SELECT ps FROM q) AND flight_date <= (SELECT d FROM q)
+      GROUP BY forwarder_name)
+SELECT forwarder_name, premium_rev_current, premium_rev_previous,
+       premium_rev_current - premium_rev_previous AS growth_gbp,
+       CASE WHEN premium_rev_previous = 0 THEN NULL
+            ELSE (premium_rev_current - premium_rev_previous) / premium_rev_previous * 100 END AS growth_pct
+FROM p ORDER BY growth_gbp DESC, forwarder_name ASC LIMIT 10
+"""

@@ -182,3 +182,67 @@ def merge_awb_batch(existing: DataFrame, batch_raw: DataFrame, forwarders: DataF
         .filter((F.col("_rn") == 1) & F.col("_valid"))
         .drop("_rn", "_valid")
     )
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# the silver tables hold; the test suite compares the operators with it.
+
+LATEST_AWB_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY awb_number ORDER BY ingested_at DESC) AS rn FROM awb_raw
+) WHERE rn = 1
+"""
+
+AWB_ENRICHED_UNFILTERED_SQL = f"""
+SELECT a.awb_number, a.flight_id, a.flight_date, a.booking_date,
+       CAST(date_diff('day', a.booking_date, a.flight_date) AS INTEGER) AS lead_time_days,
+       a.origin_iata, a.destination_iata, a.origin_iata || '-' || a.destination_iata AS lane,
+       a.forwarder_name, f.account_tier, f.negotiation_strength,
+       a.commodity_code, c.commodity_name, c.handling_tier, c.rate_multiplier, c.temp_controlled,
+       a.chargeable_weight_kg, a.volume_m3, a.pieces, a.rate_gbp_per_kg, a.revenue_gbp, a.special_handling,
+       a.status, s.cargo_capacity_kg AS flight_capacity_kg, s.aircraft_type,
+       CAST(year(a.flight_date) AS INTEGER) AS flight_year, CAST(month(a.flight_date) AS INTEGER) AS flight_month,
+       CAST(date_trunc('month', a.flight_date) AS DATE) AS flight_month_start,
+       CAST(date_trunc('week', a.flight_date) AS DATE) AS flight_week_start
+FROM ({LATEST_AWB_SQL}) a
+LEFT JOIN (SELECT forwarder_name, account_tier, negotiation_strength FROM (
+             SELECT *, row_number() OVER (PARTITION BY forwarder_name ORDER BY forwarder_id) AS rn FROM forwarders)
+           WHERE rn = 1) f ON a.forwarder_name = f.forwarder_name
+LEFT JOIN commodities c ON a.commodity_code = c.commodity_code
+LEFT JOIN (SELECT DISTINCT * FROM flight_schedule) s ON a.flight_id = s.flight_id
+"""
+
+AWB_ENRICHED_SQL = f"""
+SELECT * FROM ({AWB_ENRICHED_UNFILTERED_SQL}) WHERE chargeable_weight_kg > 0 AND rate_gbp_per_kg > 0
+"""
+
+AWB_ENRICHED_DROPPED_SQL = f"""
+WITH r AS ({AWB_ENRICHED_UNFILTERED_SQL}),
+c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE NOT coalesce(chargeable_weight_kg > 0, false)) AS f_weight,
+         count(*) FILTER (WHERE NOT coalesce(rate_gbp_per_kg > 0, false)) AS f_rate,
+         count(*) FILTER (WHERE forwarder_name IS NULL) AS f_fwd,
+         count(*) FILTER (WHERE commodity_code IS NULL) AS f_com
+  FROM r)
+SELECT 'valid_weight' AS expectation, 'drop' AS action, n - f_weight AS passed, f_weight AS failed FROM c
+UNION ALL SELECT 'valid_rate', 'drop', n - f_rate, f_rate FROM c
+UNION ALL SELECT 'known_forwarder', 'warn', n - f_fwd, f_fwd FROM c
+UNION ALL SELECT 'known_commodity', 'warn', n - f_com, f_com FROM c
+"""
+
+FLIGHT_SCHEDULE_CLEAN_SQL = "SELECT DISTINCT * FROM flight_schedule"
+
+FLIGHT_UTILIZATION_SQL = """
+SELECT s.flight_id, s.flight_date, s.origin_iata, s.destination_iata,
+       s.origin_iata || '-' || s.destination_iata AS lane, s.aircraft_type, s.cargo_capacity_kg,
+       CAST(coalesce(b.kg, 0) AS BIGINT) AS booked_kg,
+       CASE WHEN s.cargo_capacity_kg IS NULL OR s.cargo_capacity_kg = 0 THEN 0.0
+            ELSE coalesce(b.kg, 0) / s.cargo_capacity_kg END AS load_factor,
+       coalesce(b.rev, 0.0) AS total_revenue_gbp,
+       CASE WHEN coalesce(b.kg, 0) = 0 THEN NULL ELSE coalesce(b.rev, 0.0) / b.kg END AS avg_yield_gbp_per_kg,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS awb_count
+FROM (SELECT DISTINCT * FROM flight_schedule WHERE status = 'operated') s
+LEFT JOIN (SELECT flight_id, sum(chargeable_weight_kg) AS kg, sum(revenue_gbp) AS rev, count(*) AS n
+           FROM awb_raw GROUP BY flight_id) b ON s.flight_id = b.flight_id
+"""
