@@ -12,7 +12,10 @@ from freightlens.functions.dims import bounded_broadcast
 def awb_corrections(awb_raw: DataFrame) -> DataFrame:
     """AWBs re-sent with changed content: first and latest weight and rate, revenue change."""
     row = F.struct(*awb_raw.columns)
-    first_key = F.struct(F.col("ingested_at"), -F.col("chargeable_weight_kg"), -F.col("rate_gbp_per_kg"))
+    # Earliest message; among equal ingested_at the greater weight, then rate (NULL counts as smallest).
+    first_key = F.struct(F.col("ingested_at"),
+                         F.col("chargeable_weight_kg").isNull(), -F.col("chargeable_weight_kg"),
+                         F.col("rate_gbp_per_kg").isNull(), -F.col("rate_gbp_per_kg"))
     last_key = F.struct(F.col("ingested_at"), F.col("chargeable_weight_kg"), F.col("rate_gbp_per_kg"))
     vals = F.struct("chargeable_weight_kg", "rate_gbp_per_kg", "revenue_gbp")
     return (
@@ -114,3 +117,72 @@ def dimension_key_check(forwarders: DataFrame, flight_schedule: DataFrame, awb_r
         .unionByName(unmatched("forwarder_name", forwarders, "unmatched_forwarder"))
         .unionByName(unmatched("commodity_code", commodities, "unmatched_commodity"))
     )
+
+
+# Reference SQL (DuckDB) of the audits; the test suite compares the operators with it.
+
+AWB_CORRECTIONS_SQL = """
+WITH v AS (SELECT awb_number, count(*) AS distinct_versions FROM (SELECT DISTINCT * FROM awb_raw) GROUP BY awb_number),
+r AS (SELECT *,
+        row_number() OVER (PARTITION BY awb_number ORDER BY ingested_at ASC, chargeable_weight_kg DESC NULLS LAST,
+                           rate_gbp_per_kg DESC NULLS LAST) AS rf,
+        row_number() OVER (PARTITION BY awb_number ORDER BY ingested_at DESC, chargeable_weight_kg DESC NULLS LAST,
+                           rate_gbp_per_kg DESC NULLS LAST) AS rl,
+        count(*) OVER (PARTITION BY awb_number) AS messages
+      FROM awb_raw)
+SELECT f.awb_number, f.messages, v.distinct_versions, f.chargeable_weight_kg AS first_weight_kg,
+       l.chargeable_weight_kg AS last_weight_kg, f.rate_gbp_per_kg AS first_rate, l.rate_gbp_per_kg AS last_rate,
+       l.revenue_gbp - f.revenue_gbp AS revenue_change_gbp
+FROM r f JOIN r l ON f.awb_number = l.awb_number AND f.rf = 1 AND l.rl = 1
+JOIN v ON v.awb_number = f.awb_number
+WHERE v.distinct_versions > 1
+"""
+
+LATE_WAYBILL_AUDIT_SQL = """
+SELECT CAST(date_trunc('month', flight_date) AS DATE) AS flight_month, count(*) AS messages,
+       count(*) FILTER (WHERE date_diff('day', flight_date, CAST(ingested_at AS DATE)) > 7) AS late_messages,
+       count(*) FILTER (WHERE date_diff('day', flight_date, CAST(ingested_at AS DATE)) > 7) / count(*) AS late_share,
+       CAST(max(date_diff('day', flight_date, CAST(ingested_at AS DATE))) AS INTEGER) AS max_delay_days
+FROM awb_raw GROUP BY 1
+"""
+
+DIMENSION_KEY_CHECK_SQL = """
+SELECT 'duplicate_forwarder_name' AS kind, forwarder_name AS key_value, count(*) AS n
+FROM forwarders WHERE forwarder_name IS NOT NULL GROUP BY forwarder_name HAVING count(*) > 1
+UNION ALL
+SELECT 'conflicting_flight', flight_id, count(*) FROM (SELECT DISTINCT * FROM flight_schedule)
+GROUP BY flight_id HAVING count(*) > 1
+UNION ALL
+SELECT 'unmatched_forwarder', forwarder_name, count(*) FROM awb_raw
+WHERE forwarder_name IS NOT NULL AND forwarder_name NOT IN (SELECT forwarder_name FROM forwarders)
+GROUP BY forwarder_name
+UNION ALL
+SELECT 'unmatched_commodity', commodity_code, count(*) FROM awb_raw
+WHERE commodity_code IS NOT NULL AND commodity_code NOT IN (SELECT commodity_code FROM commodities)
+GROUP BY commodity_code
+"""
+
+AWB_QUARANTINE_SQL = """
+WITH a AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY awb_number, flight_id, flight_date, booking_date, origin_iata,
+                            destination_iata, forwarder_name, commodity_code, chargeable_weight_kg, volume_m3,
+                            rate_gbp_per_kg, revenue_gbp, special_handling, temp_controlled, pieces,
+                            goods_description, status, offload_reason, ingested_at) AS copy_no,
+         max(ingested_at) OVER (PARTITION BY awb_number) AS newest
+  FROM awb_raw),
+r AS (
+  SELECT awb_number, flight_id, ingested_at, list_filter([
+           CASE WHEN coalesce(rate_gbp_per_kg <= 0, true) THEN 'bad_rate' END,
+           CASE WHEN coalesce(chargeable_weight_kg <= 0, true) THEN 'bad_weight' END,
+           CASE WHEN commodity_code IS NULL THEN 'no_commodity' END,
+           CASE WHEN forwarder_name IS NULL THEN 'no_forwarder' END,
+           CASE WHEN origin_iata IS NULL OR destination_iata IS NULL THEN 'no_lane' END,
+           CASE WHEN copy_no > 1 THEN 'repeat' END,
+           CASE WHEN newest > ingested_at THEN 'superseded' END,
+           CASE WHEN flight_id NOT IN (SELECT flight_id FROM flight_schedule) THEN 'unknown_flight' END,
+           CASE WHEN forwarder_name IS NOT NULL AND forwarder_name NOT IN (SELECT forwarder_name FROM forwarders)
+                THEN 'unknown_forwarder' END], lambda x: x IS NOT NULL) AS reasons
+  FROM a)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

@@ -192,3 +192,39 @@ def rules_retrieval_fallback(knowledge_base: DataFrame, n: int = 4) -> DataFrame
     w = Window.orderBy("doc_id")
     return rows.select(F.row_number().over(w).cast("int").alias("rank"), "doc_id", "title", "category",
                        excerpt("content").alias("excerpt"))
+
+
+# Reference SQL (DuckDB); the test suite compares the operators with it.
+
+KB_TAGS_SQL = """
+SELECT tag, count(DISTINCT doc_id) AS doc_count
+FROM (SELECT doc_id, unnest(tags) AS tag FROM knowledge_base) WHERE tag IS NOT NULL GROUP BY tag
+"""
+
+KB_SYNC_SQL = """
+SELECT coalesce(k.doc_id, i.doc_id) AS doc_id,
+       CASE WHEN i.doc_id IS NULL THEN 'insert' WHEN k.doc_id IS NULL THEN 'delete'
+            WHEN k.title IS NOT DISTINCT FROM i.title AND k.content IS NOT DISTINCT FROM i.content
+             AND k.category IS NOT DISTINCT FROM i.category THEN 'unchanged'
+            ELSE 'update' END AS change
+FROM knowledge_base k FULL OUTER JOIN kb_index i ON k.doc_id = i.doc_id
+"""
+
+RULES_RETRIEVAL_FALLBACK_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY doc_id) AS INTEGER) AS rank, doc_id, title, category,
+       substring(content, 1, 400) AS excerpt
+FROM (SELECT * FROM knowledge_base WHERE category IN ('special_cargo', 'pricing_strategy', 'lanes')
+      ORDER BY doc_id LIMIT 4)
+"""
+
+SIMILAR_DOCUMENTS_SQL = """
+WITH d AS (SELECT doc_id, CAST(embedding AS DOUBLE[]) AS v FROM kb_index
+           WHERE embedding IS NOT NULL AND list_dot_product(CAST(embedding AS DOUBLE[]),
+                                                            CAST(embedding AS DOUBLE[])) > 0),
+p AS (
+  SELECT a.doc_id, b.doc_id AS neighbour_id,
+         list_dot_product(a.v, b.v) / (sqrt(list_dot_product(a.v, a.v)) * sqrt(list_dot_product(b.v, b.v))) AS score
+  FROM d a JOIN d b ON a.doc_id <> b.doc_id AND len(a.v) = len(b.v)),
+r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, neighbour_id ASC) AS rank FROM p)
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, neighbour_id, score FROM r WHERE rank <= 4
+"""

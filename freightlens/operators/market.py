@@ -109,3 +109,23 @@ def lane_monthly_approx(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("awb_number", rsd).alias("approx_awb_count"),
         F.approx_count_distinct("forwarder_name", rsd).alias("approx_forwarder_count"),
     )
+
+
+# Reference SQL (DuckDB); the test suite compares the operators with it.
+
+COMPETITOR_LATEST_RATES_SQL = """
+WITH u AS (
+  SELECT lower(trim(competitor)) AS competitor, origin_iata, destination_iata, commodity_code, rate_gbp_per_kg,
+         min_weight_kg, source, scrape_timestamp
+  FROM competitor_rates WHERE rate_gbp_per_kg > 0),
+r AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY competitor, origin_iata, destination_iata, commodity_code
+                            ORDER BY scrape_timestamp DESC, rate_gbp_per_kg DESC, min_weight_kg DESC NULLS LAST,
+                                     source DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY competitor, origin_iata, destination_iata, commodity_code) AS observations
+  FROM u)
+SELECT competitor, origin_iata, destination_iata, commodity_code, rate_gbp_per_kg, min_weight_kg, source,
+       scrape_timestamp, observations
+FROM r WHERE rn = 1
+"""

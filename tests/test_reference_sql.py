@@ -53,3 +53,51 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_odd_rows_match_reference_sql(spark, odd, name):
     job, sql, keys, rounded = CASES[name]
     assert_matches(job(spark, odd), odd, sql, keys, rounded)
+
+
+from freightlens.operators import audits, inbox, knowledge, market, model, quote  # noqa: E402
+from freightlens.plans import stream_jobs  # noqa: E402
+
+MORE_CASES = {
+    "competitor_latest_rates": (jobs.competitor_latest_rates, market.COMPETITOR_LATEST_RATES_SQL,
+                                ["competitor", "origin_iata", "destination_iata", "commodity_code"], {}),
+    "awb_corrections": (jobs.awb_corrections, audits.AWB_CORRECTIONS_SQL, ["awb_number"], {}),
+    "late_waybill_audit": (jobs.late_waybill_audit, audits.LATE_WAYBILL_AUDIT_SQL, ["flight_month"], {}),
+    "dimension_key_check": (jobs.dimension_key_check, audits.DIMENSION_KEY_CHECK_SQL, ["kind", "key_value"], {}),
+    "awb_quarantine": (jobs.awb_quarantine, audits.AWB_QUARANTINE_SQL, None, {}),
+    "parsed_triage": (jobs.parsed_triage, inbox.PARSED_TRIAGE_SQL, ["rfq_id"], {}),
+    "rfq_detail": (jobs.rfq_detail, inbox.RFQ_DETAIL_SQL, ["rfq_id"], {}),
+    "rfq_inbox_triaged": (jobs.rfq_inbox_triaged, inbox.RFQ_INBOX_TRIAGED_SQL, ["position"], {}),
+    "capture_quotes": (jobs.capture_quotes, inbox.CAPTURE_QUOTES_SQL, ["quote_id"], {}),
+    "apply_quotes": (jobs.apply_quotes, inbox.APPLY_QUOTES_SQL, ["rfq_id"], {}),
+    "quote_turnaround": (jobs.quote_turnaround, inbox.QUOTE_TURNAROUND_SQL, ["rfq_id"], {}),
+    "capacity_check": (jobs.capacity_check, quote.CAPACITY_CHECK_SQL, ["rfq_id"], {}),
+    "yield_history": (jobs.yield_history, quote.YIELD_HISTORY_SQL, ["rfq_id"], {}),
+    "recommended_rate": (jobs.recommended_rate, quote.RECOMMENDED_RATE_SQL, ["rfq_id"],
+                         {"recommended_rate_gbp_per_kg": 3, "expected_revenue_gbp": 2}),
+    "competitive_check": (jobs.competitive_check, quote.COMPETITIVE_CHECK_SQL, ["rfq_id"], {}),
+    "quote_rfqs": (jobs.quote_rfqs, quote.QUOTE_RFQS_SQL, ["rfq_id"],
+                   {"recommended_rate_gbp_per_kg": 3, "expected_revenue_gbp": 2}),
+    "booking_effect": (jobs.booking_effect, quote.BOOKING_EFFECT_SQL, ["flight_id"], {}),
+    "pending_demand_by_lane": (jobs.pending_demand_by_lane, quote.PENDING_DEMAND_BY_LANE_SQL,
+                               ["lane", "flight_date"], {}),
+    "kb_tags": (jobs.kb_tags, knowledge.KB_TAGS_SQL, ["tag"], {}),
+    "kb_sync": (jobs.kb_sync, knowledge.KB_SYNC_SQL, ["doc_id"], {}),
+    "rules_retrieval_fallback": (jobs.rules_retrieval_fallback, knowledge.RULES_RETRIEVAL_FALLBACK_SQL, ["rank"], {}),
+    "similar_documents": (jobs.similar_documents, knowledge.SIMILAR_DOCUMENTS_SQL, ["doc_id", "rank"], {}),
+    "yield_features": (jobs.yield_features, model.YIELD_FEATURES_SQL, ["awb_number"], {}),
+    "training_diagnostics": (jobs.training_diagnostics, model.TRAINING_DIAGNOSTICS_SQL, None, {}),
+    "awb_upsert": (jobs.awb_upsert, silver.AWB_ENRICHED_SQL, ["awb_number"], {}),
+    "awb_stream_enrich": (stream_jobs.awb_stream_enrich, silver.AWB_ENRICHED_SQL, ["awb_number"], {}),
+    "flight_utilization_stream": (stream_jobs.flight_utilization_stream, silver.FLIGHT_UTILIZATION_SQL,
+                                  ["flight_id"], {}),
+    "competitor_rate_stream": (stream_jobs.competitor_rate_stream, market.COMPETITOR_LATEST_RATES_SQL,
+                               ["competitor", "origin_iata", "destination_iata", "commodity_code"], {}),
+    "quote_stream_apply": (stream_jobs.quote_stream_apply, inbox.APPLY_QUOTES_SQL, ["rfq_id"], {}),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_jobs_match_reference_sql(spark, sf001, name):
+    job, sql, keys, rounded = MORE_CASES[name]
+    assert_matches(job(spark, sf001), sf001, sql, keys, rounded)
