@@ -50,9 +50,19 @@ def flight_schedule_clean(flight_schedule: DataFrame) -> DataFrame:
     return flight_schedule.dropDuplicates(["flight_id"])
 
 
+# Raw waybill columns that reach silver; the tie-break hash covers exactly these,
+# so two messages tied on ingested_at that differ only elsewhere give the same silver
+# row, and queries never have to read the free-text columns.
+SILVER_RAW_COLUMNS = [
+    "awb_number", "flight_id", "flight_date", "booking_date", "origin_iata", "destination_iata",
+    "forwarder_name", "commodity_code", "chargeable_weight_kg", "volume_m3", "pieces", "rate_gbp_per_kg",
+    "revenue_gbp", "special_handling", "status",
+]
+
+
 def with_message_hash(awb_raw: DataFrame) -> DataFrame:
-    """Add a hash of the whole message: a deterministic tie-break between messages."""
-    return awb_raw.withColumn("message_hash", F.xxhash64(*awb_raw.columns))
+    """Add a hash of the message's silver columns: a deterministic tie-break between messages."""
+    return awb_raw.withColumn("message_hash", F.xxhash64(*SILVER_RAW_COLUMNS))
 
 
 def latest_messages(awb_raw: DataFrame) -> DataFrame:
@@ -74,7 +84,7 @@ def enrich(messages: DataFrame, forwarders: DataFrame, commodities: DataFrame, f
     is joined by key; adaptive execution broadcasts it only when it is small.
     """
     fwd = bounded_broadcast(forwarder_dim(forwarders))
-    com = bounded_broadcast(commodity_dim(commodities).drop("requires_certification"))
+    com = bounded_broadcast(commodity_dim(commodities).drop("requires_certification").dropDuplicates(["commodity_code"]))
     flt = flights.select(
         "flight_id",
         F.col("cargo_capacity_kg").alias("flight_capacity_kg"),
@@ -246,3 +256,27 @@ FROM (SELECT DISTINCT * FROM flight_schedule WHERE status = 'operated') s
 LEFT JOIN (SELECT flight_id, sum(chargeable_weight_kg) AS kg, sum(revenue_gbp) AS rev, count(*) AS n
            FROM awb_raw GROUP BY flight_id) b ON s.flight_id = b.flight_id
 """
+
+
+def silver_anchor(awb_raw: DataFrame, forwarders: DataFrame, commodities: DataFrame,
+                  flight_schedule: DataFrame):
+    """The newest flight date of silver waybills, resolved without a full shuffle when possible.
+
+    Every silver row is a valid raw message, so the newest valid raw flight
+    date D bounds the answer; D is found by a scan with pushed-down filters.
+    The answer is D exactly when some AWB with a valid message on D keeps a
+    valid latest message on D, which is checked on those AWBs only (one
+    day's waybills). Otherwise the full silver table decides.
+    """
+    valid = (F.col("chargeable_weight_kg") > 0) & (F.col("rate_gbp_per_kg") > 0)
+    top = awb_raw.filter(valid).agg(F.max("flight_date")).first()[0]
+    if top is None:
+        return None
+    day = F.lit(top).cast("date")
+    candidates = awb_raw.filter(valid & (F.col("flight_date") == day)).select("awb_number").distinct()
+    latest = latest_messages(awb_raw.join(candidates, "awb_number", "left_semi"))
+    confirmed = latest.filter(valid & (F.col("flight_date") == day)).limit(1).count() > 0
+    if confirmed:
+        return top
+    rows = awb_enriched(awb_raw, forwarders, commodities, flight_schedule)
+    return rows.agg(F.max("flight_date")).first()[0]

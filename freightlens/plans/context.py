@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.functions.anchors import as_of
 from freightlens.operators import gold, silver
@@ -39,7 +40,12 @@ class FreightData:
 
     @cached_property
     def anchor(self) -> Column:
-        return as_of(self.enriched, "flight_date", self.as_of_date)
+        """The anchor date as a literal (resolved once, so filters on it reach the parquet scans)."""
+        if self.as_of_date is not None:
+            return as_of(self.enriched, "flight_date", self.as_of_date)
+        r = self.raw
+        value = silver.silver_anchor(r.awb_raw, r.forwarders, r.commodities, r.flight_schedule)
+        return F.lit(value).cast("date")
 
     @cached_property
     def lane_monthly(self) -> DataFrame:
