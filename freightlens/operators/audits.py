@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.columns import month_start
@@ -12,11 +12,11 @@ from freightlens.functions.dims import bounded_broadcast
 def awb_corrections(awb_raw: DataFrame) -> DataFrame:
     """AWBs re-sent with changed content: first and latest weight and rate, revenue change."""
     row = F.struct(*awb_raw.columns)
-    # Earliest message; among equal ingested_at the greater weight, then rate (NULL counts as smallest).
-    first_key = F.struct(F.col("ingested_at"),
-                         F.col("chargeable_weight_kg").isNull(), -F.col("chargeable_weight_kg"),
-                         F.col("rate_gbp_per_kg").isNull(), -F.col("rate_gbp_per_kg"))
-    last_key = F.struct(F.col("ingested_at"), F.col("chargeable_weight_kg"), F.col("rate_gbp_per_kg"))
+    # Earliest and latest message; among equal ingested_at the greater weight, then rate, then
+    # revenue (NULL counts as smallest), so the reported values never depend on row order.
+    tie = ["chargeable_weight_kg", "rate_gbp_per_kg", "revenue_gbp"]
+    first_key = F.struct(F.col("ingested_at"), *[x for c in tie for x in (F.col(c).isNull(), -F.col(c))])
+    last_key = F.struct(F.col("ingested_at"), *[F.col(c) for c in tie])
     vals = F.struct("chargeable_weight_kg", "rate_gbp_per_kg", "revenue_gbp")
     return (
         awb_raw.groupBy("awb_number")
@@ -57,19 +57,18 @@ def late_waybill_audit(awb_raw: DataFrame, late_after_days: int = 7) -> DataFram
 def awb_quarantine(awb_raw: DataFrame, forwarders: DataFrame, flight_schedule: DataFrame) -> DataFrame:
     """Raw waybill rows the silver build does not keep as delivered, with every reason.
 
-    One shuffle by awb_number serves both the repeat check (identical rows
-    are adjacent when sorted on all columns) and the superseded check
-    (a later message exists for the same number).
+    Built from aggregates only, so a hot AWB number is combined map-side
+    instead of landing in one task: identical rows are counted once with
+    their multiplicity (all copies but one are repeats), and "superseded"
+    compares each row with its AWB's newest ingested_at.
     """
     cols = awb_raw.columns
-    whole = F.struct(*cols)
-    ordered = Window.partitionBy("awb_number").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-    per_awb = Window.partitionBy("awb_number")
+    copies = awb_raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    newest = awb_raw.groupBy("awb_number").agg(F.max("ingested_at").alias("_newest"))
     names = bounded_broadcast(forwarders.select("forwarder_name").distinct()).withColumn("_fwd", F.lit(True))
     flights = flight_schedule.select("flight_id").distinct().withColumn("_flt", F.lit(True))
     r = (
-        awb_raw.withColumn("_repeat", F.lag(whole).over(ordered).eqNullSafe(whole))
-        .withColumn("_superseded", F.max("ingested_at").over(per_awb) > F.col("ingested_at"))
+        copies.join(newest, "awb_number")
         .join(names, "forwarder_name", "left")
         .join(flights, "flight_id", "left")
     )
@@ -79,14 +78,19 @@ def awb_quarantine(awb_raw: DataFrame, forwarders: DataFrame, flight_schedule: D
         ("no_commodity", F.col("commodity_code").isNull()),
         ("no_forwarder", F.col("forwarder_name").isNull()),
         ("no_lane", F.col("origin_iata").isNull() | F.col("destination_iata").isNull()),
-        ("repeat", F.coalesce(F.col("_repeat"), F.lit(False))),
-        ("superseded", F.col("_superseded")),
+        ("repeat", F.col("_repeat")),
+        ("superseded", F.col("_newest") > F.col("ingested_at")),
         ("unknown_flight", F.col("_flt").isNull()),
         ("unknown_forwarder", F.col("forwarder_name").isNotNull() & F.col("_fwd").isNull()),
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
+    # One output row per delivered copy: the first copy without "repeat", the others with it.
+    per_copy = F.concat(F.array(F.lit(False)), F.array_repeat(F.lit(True), (F.col("_copies") - 1).cast("int")))
     return (
-        r.select("awb_number", "flight_id", "ingested_at", reasons.alias("reasons"))
+        r.select("awb_number", "flight_id", "ingested_at", "rate_gbp_per_kg", "chargeable_weight_kg",
+                 "commodity_code", "forwarder_name", "origin_iata", "destination_iata", "_newest", "_fwd", "_flt",
+                 F.explode(per_copy).alias("_repeat"))
+        .select("awb_number", "flight_id", "ingested_at", reasons.alias("reasons"))
         .filter(F.size("reasons") > 0)
     )
 
@@ -125,9 +129,9 @@ AWB_CORRECTIONS_SQL = """
 WITH v AS (SELECT awb_number, count(*) AS distinct_versions FROM (SELECT DISTINCT * FROM awb_raw) GROUP BY awb_number),
 r AS (SELECT *,
         row_number() OVER (PARTITION BY awb_number ORDER BY ingested_at ASC, chargeable_weight_kg DESC NULLS LAST,
-                           rate_gbp_per_kg DESC NULLS LAST) AS rf,
+                           rate_gbp_per_kg DESC NULLS LAST, revenue_gbp DESC NULLS LAST) AS rf,
         row_number() OVER (PARTITION BY awb_number ORDER BY ingested_at DESC, chargeable_weight_kg DESC NULLS LAST,
-                           rate_gbp_per_kg DESC NULLS LAST) AS rl,
+                           rate_gbp_per_kg DESC NULLS LAST, revenue_gbp DESC NULLS LAST) AS rl,
         count(*) OVER (PARTITION BY awb_number) AS messages
       FROM awb_raw)
 SELECT f.awb_number, f.messages, v.distinct_versions, f.chargeable_weight_kg AS first_weight_kg,

@@ -98,3 +98,15 @@ MORE_CASES = {
 def test_more_jobs_match_reference_sql(spark, sf001, name):
     job, sql, keys, rounded = MORE_CASES[name]
     assert_matches(job(spark, sf001), sf001, sql, keys, rounded)
+
+
+ODD_SAFE = ["awb_quarantine", "awb_corrections", "late_waybill_audit", "dimension_key_check",
+            "competitor_latest_rates", "parsed_triage", "apply_quotes", "capture_quotes", "quote_turnaround",
+            "capacity_check", "booking_effect", "pending_demand_by_lane", "kb_tags", "kb_sync",
+            "rules_retrieval_fallback", "similar_documents", "rfq_detail", "rfq_inbox_triaged"]
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_odd_rows_more_jobs(spark, odd, name):
+    job, sql, keys, rounded = MORE_CASES[name]
+    assert_matches(job(spark, odd), odd, sql, keys, rounded)
