@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.text import embed_texts, excerpt
+from freightlens.operators.neighbours import cosine_knn_self
 
 DOC_COLUMNS = ["doc_id", "category", "title", "content"]
 BLOCK_ROWS = 20_000
@@ -152,8 +153,7 @@ def cosine_top_k(queries: DataFrame, docs: DataFrame, k: int, exclude_self: bool
 def similar_documents(index: DataFrame, k: int = 4) -> DataFrame:
     """For every indexed document, its ``k`` nearest other documents by stored embedding."""
     docs = index.select("doc_id", F.col("embedding").alias("vec"))
-    queries = index.select(F.col("doc_id").alias("qid"), F.col("embedding").alias("qvec"))
-    return cosine_top_k(queries, docs, k, exclude_self=True).select(
+    return cosine_knn_self(docs, k).select(
         F.col("qid").alias("doc_id"), "rank", F.col("doc_id").alias("neighbour_id"), "score")
 
 
