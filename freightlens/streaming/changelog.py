@@ -1,4 +1,12 @@
-"""Changelog tables written by streams: idempotent per batch, merged on read."""
+"""Changelog tables written by streams: idempotent per batch, merged on read.
+
+Each micro-batch writes the keys it changed into partition ``_batch=<id>``
+of ``<path>/changes`` (dynamic partition overwrite, so a replayed batch
+replaces its own partition). Every ``SNAPSHOT_EVERY`` batches the current
+table is also written whole into ``<path>/snapshots/_batch=<id>``; readers
+take the newest snapshot plus the changes after it, so a read never scans
+the whole history however long the stream runs.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "_batch"
+SNAPSHOT_EVERY = 50
 
 
-def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
-    """Replace the partition of ``batch_id`` in the changelog with ``changes``."""
+def _write_partition(df: DataFrame, batch_id: int, path: str) -> None:
     (
-        changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
@@ -19,8 +27,41 @@ def write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def current_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest changelog row per key (batch partitions are pruned by nothing; all are read)."""
-    log = spark.read.parquet(path)
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", BATCH_COLUMN)
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def _state_with_batch(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    changes = spark.read.parquet(f"{path}/changes")
+    snaps = _read_or_none(spark, f"{path}/snapshots")
+    if upto is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) <= upto)
+        snaps = snaps.filter(F.col(BATCH_COLUMN) <= upto) if snaps is not None else None
+    start = snaps.agg(F.max(BATCH_COLUMN)).first()[0] if snaps is not None else None
+    if start is not None:
+        rows = snaps.filter(F.col(BATCH_COLUMN) == start).unionByName(
+            changes.filter(F.col(BATCH_COLUMN) > start))
+    else:
+        rows = changes
+    return _newest(rows, keys)
+
+
+def write_changes(changes: DataFrame, batch_id: int, path: str, keys: list[str] | None = None) -> None:
+    """Record the keys changed by ``batch_id``; every SNAPSHOT_EVERY batches also write a snapshot."""
+    _write_partition(changes, batch_id, f"{path}/changes")
+    if keys and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+        state = _state_with_batch(changes.sparkSession, path, keys, upto=batch_id).drop(BATCH_COLUMN)
+        _write_partition(state, batch_id, f"{path}/snapshots")
+
+
+def current_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row per key: newest snapshot plus the changes recorded after it."""
+    return _state_with_batch(spark, path, keys).drop(BATCH_COLUMN)

@@ -57,7 +57,7 @@ def start_awb_enrich(stream: DataFrame, forwarders: DataFrame, commodities: Data
             if e.action == "drop":
                 valid = valid & e.holds()
         write_changes(rows.select(*silver.AWB_ENRICHED_COLUMNS, *silver.MERGE_COLUMNS, valid.alias("_valid")),
-                      batch_id, changelog)
+                      batch_id, changelog, ["awb_number"])
         write_changes(expectation_report(rows, checks), batch_id, metrics)
 
     return _start(latest, handle, checkpoint, trigger or {"availableNow": True}, "awb_stream_enrich")
@@ -81,7 +81,7 @@ def start_flight_totals(stream: DataFrame, checkpoint: str, changelog: str,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, changelog)
+        write_changes(batch, batch_id, changelog, ["flight_id"])
 
     return _start(totals, handle, checkpoint, trigger or {"availableNow": True}, "flight_utilization_stream")
 
@@ -102,7 +102,8 @@ def start_triage(stream: DataFrame, checkpoint: str, changelog: str, trigger: di
     first = usable.groupBy("rfq_id").agg(F.min(F.struct("replied_at", "reply", "priority", "confidence")).alias("f"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch.select("rfq_id", "f.priority", "f.confidence", "f.replied_at"), batch_id, changelog)
+        write_changes(batch.select("rfq_id", "f.priority", "f.confidence", "f.replied_at"), batch_id, changelog,
+                      ["rfq_id"])
 
     return _start(first, handle, checkpoint, trigger or {"availableNow": True}, "rfq_stream_triage")
 
@@ -127,7 +128,8 @@ def start_competitor_rates(stream: DataFrame, checkpoint: str, changelog: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch.select("competitor", *RATE_KEY, "l.rate_gbp_per_kg", "l.min_weight_kg", "l.source",
-                                   "l.scrape_timestamp", "observations"), batch_id, changelog)
+                                   "l.scrape_timestamp", "observations"), batch_id, changelog,
+                      ["competitor", *RATE_KEY])
 
     return _start(latest, handle, checkpoint, trigger or {"availableNow": True}, "competitor_rate_stream")
 
@@ -149,7 +151,8 @@ def start_quotes(stream: DataFrame, checkpoint: str, changelog: str, trigger: di
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch.select("rfq_id", F.size("_ids").cast("long").alias("quote_count"),
                                    F.col("_last.rate_gbp_per_kg").alias("last_quote_rate"),
-                                   F.col("_last.submitted_at").alias("last_quoted_at")), batch_id, changelog)
+                                   F.col("_last.submitted_at").alias("last_quoted_at")), batch_id, changelog,
+                      ["rfq_id"])
 
     return _start(summary, handle, checkpoint, trigger or {"availableNow": True}, "quote_stream_apply")
 

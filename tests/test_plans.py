@@ -144,3 +144,17 @@ def test_yield_model_meets_hold_out_accuracy_and_scores_every_pending_rfq(spark,
     assert lo - 0.1 * span <= p_lo and p_hi <= hi + 0.1 * span
     hist = jobs.yield_history(spark, sf001).join(pending.select("rfq_id"), "rfq_id").agg(F.avg("hist_base_rate"))
     assert abs(p_mean - hist.first()[0]) <= 0.15 * hist.first()[0]
+
+
+def test_changelog_snapshots_keep_reads_equal(spark, monkeypatch):
+    from freightlens.streaming import changelog
+    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
+    path = tempfile.mkdtemp(prefix="changelog-")
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5), ("d", 5)]]
+    for i, rows in enumerate(batches):
+        changelog.write_changes(spark.createDataFrame(rows, "k string, v int"), i, path, ["k"])
+        if i == 3:   # the newest batch is replayed after a stop, snapshot included
+            changelog.write_changes(spark.createDataFrame(rows, "k string, v int"), i, path, ["k"])
+    state = {r["k"]: r["v"] for r in changelog.current_state(spark, path, ["k"]).collect()}
+    assert state == {"a": 5, "b": 4, "c": 3, "d": 5}
+    assert os.path.isdir(f"{path}/snapshots")
