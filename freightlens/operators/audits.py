@@ -10,19 +10,24 @@ from freightlens.functions.dims import bounded_broadcast
 
 
 def awb_corrections(awb_raw: DataFrame) -> DataFrame:
-    """AWBs re-sent with changed content: first and latest weight and rate, revenue change."""
-    row = F.struct(*awb_raw.columns)
+    """AWBs re-sent with changed content: first and latest weight and rate, revenue change.
+
+    Identical messages are first collapsed to one row with their count, then
+    aggregated per AWB; both steps combine map-side, so an AWB with a flood
+    of messages never gathers them in one task.
+    """
+    versions = awb_raw.groupBy(*awb_raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     # Earliest and latest message; among equal ingested_at the greater weight, then rate, then
     # revenue (NULL counts as smallest), so the reported values never depend on row order.
     tie = ["chargeable_weight_kg", "rate_gbp_per_kg", "revenue_gbp"]
     first_key = F.struct(F.col("ingested_at"), *[x for c in tie for x in (F.col(c).isNull(), -F.col(c))])
     last_key = F.struct(F.col("ingested_at"), *[F.col(c) for c in tie])
-    vals = F.struct("chargeable_weight_kg", "rate_gbp_per_kg", "revenue_gbp")
+    vals = F.struct(*tie)
     return (
-        awb_raw.groupBy("awb_number")
+        versions.groupBy("awb_number")
         .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.countDistinct(row).alias("distinct_versions"),
+            F.sum("_copies").alias("messages"),
+            F.count(F.lit(1)).alias("distinct_versions"),
             F.min_by(vals, first_key).alias("_first"),
             F.max_by(vals, last_key).alias("_last"),
         )
@@ -105,7 +110,7 @@ def dimension_key_check(forwarders: DataFrame, flight_schedule: DataFrame, awb_r
         .select(F.lit("duplicate_forwarder_name").alias("kind"), F.col("forwarder_name").alias("key_value"), "n")
     )
     conflicting = (
-        flight_schedule.groupBy("flight_id").agg(F.countDistinct(F.struct(*flight_schedule.columns)).alias("n"))
+        flight_schedule.distinct().groupBy("flight_id").agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
         .select(F.lit("conflicting_flight").alias("kind"), F.col("flight_id").alias("key_value"), "n")
     )
