@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.functions.memo import remembered
+
 DIMENSION_ROW_LIMIT = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    small = remembered(f"rows<={max_rows}", [df], lambda: df.limit(max_rows + 1).count() <= max_rows)
+    return F.broadcast(df) if small else df
 
 
 def forwarder_dim(forwarders: DataFrame) -> DataFrame:

@@ -36,9 +36,9 @@ def rate_multiplicities(rows: DataFrame, keys: list[str], rate: str) -> DataFram
     return rows.groupBy(*keys, rate).agg(F.count(F.lit(1)).alias("_c"))
 
 
-def upper_median(rows: DataFrame, keys: list[str], rate: str, name: str = "median") -> DataFrame:
-    """Exact upper median per key: the value at 0-based position floor(n/2) in ascending order."""
-    counts = rate_multiplicities(rows, keys, rate)
+def upper_median_from_counts(counts: DataFrame, keys: list[str], rate: str, name: str = "median") -> DataFrame:
+    """Exact upper median per key from (key, rate, _c) multiplicities: the value at 0-based
+    position floor(n/2) in ascending order."""
     running = Window.partitionBy(*keys).orderBy(rate).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
     pos = F.floor(F.col("_n") / 2)
@@ -50,15 +50,20 @@ def upper_median(rows: DataFrame, keys: list[str], rate: str, name: str = "media
     )
 
 
-def top_rates(rows: DataFrame, keys: list[str], rate: str, label: str, k: int = 5,
-              name: str = "top_rates") -> DataFrame:
+def upper_median(rows: DataFrame, keys: list[str], rate: str, name: str = "median") -> DataFrame:
+    """Exact upper median per key: the value at 0-based position floor(n/2) in ascending order."""
+    return upper_median_from_counts(rate_multiplicities(rows, keys, rate), keys, rate, name)
+
+
+def top_rates_from_counts(counts: DataFrame, keys: list[str], rate: str, label: str, k: int = 5,
+                          name: str = "top_rates") -> DataFrame:
     """Per key, the ``k`` highest rates (repeats included) with their labels, as an ordered array.
 
-    Equal rates are ordered by label ascending. Only the first ``k`` distinct
-    (rate, label) pairs per key can contribute, so the window keeps at most
-    ``k`` rows per key after a per-partition group limit.
+    ``counts`` holds (key, rate, label, _c) multiplicities. Equal rates are
+    ordered by label ascending. Only the first ``k`` distinct (rate, label)
+    pairs per key can contribute, so the window keeps at most ``k`` rows per
+    key after a per-partition group limit.
     """
-    counts = rows.groupBy(*keys, rate, label).agg(F.count(F.lit(1)).alias("_c"))
     order = Window.partitionBy(*keys).orderBy(F.col(rate).desc(), F.col(label).asc())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     firsts = (
@@ -77,6 +82,13 @@ def top_rates(rows: DataFrame, keys: list[str], rate: str, label: str, k: int =
     )
 
 
+def top_rates(rows: DataFrame, keys: list[str], rate: str, label: str, k: int = 5,
+              name: str = "top_rates") -> DataFrame:
+    """Per key, the ``k`` highest rates (repeats included) with their labels, as an ordered array."""
+    counts = rows.groupBy(*keys, rate, label).agg(F.count(F.lit(1)).alias("_c"))
+    return top_rates_from_counts(counts, keys, rate, label, k, name)
+
+
 def competitor_median_approx(competitor_rates: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median competitor rate per lane and commodity; n, min, max exact."""
     usable = competitor_rates.filter(F.col("rate_gbp_per_kg") > 0)

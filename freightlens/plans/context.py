@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.anchors import as_of
+from freightlens.functions.memo import remembered
 from freightlens.operators import gold, silver
 from freightlens.sources.tables import RawTables
 
@@ -44,7 +45,8 @@ class FreightData:
         if self.as_of_date is not None:
             return as_of(self.enriched, "flight_date", self.as_of_date)
         r = self.raw
-        value = silver.silver_anchor(r.awb_raw, r.forwarders, r.commodities, r.flight_schedule)
+        inputs = [r.awb_raw, r.forwarders, r.commodities, r.flight_schedule]
+        value = remembered("silver_anchor", inputs, lambda: silver.silver_anchor(*inputs))
         return F.lit(value).cast("date")
 
     @cached_property
