@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.columns import month_start
 from freightlens.functions.dims import bounded_broadcast
+from freightlens.operators.silver import FLIGHT_UTILIZATION_SQL
 
 
 def awb_corrections(awb_raw: DataFrame) -> DataFrame:
@@ -195,3 +196,38 @@ r AS (
   FROM a)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+
+def overbooked_flights(utilization: DataFrame, tolerance_pct: float = 0.0) -> DataFrame:
+    """Per lane and month: operated flights booked above capacity and the excess weight.
+
+    A flight counts when booked_kg exceeds cargo_capacity_kg by more than
+    ``tolerance_pct`` percent (0 = any excess); flights with unknown or zero
+    capacity are left out. Sizes offload risk and the overbooking margin.
+    """
+    cap = F.col("cargo_capacity_kg")
+    over = F.col("booked_kg") > cap * (1 + tolerance_pct / 100.0)
+    rows = utilization.filter(cap.isNotNull() & (cap > 0))
+    return (
+        rows.groupBy(month_start("flight_date").alias("month"), "lane")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count_if(over).alias("overbooked_flights"),
+            F.coalesce(F.sum(F.when(over, F.col("booked_kg") - cap)), F.lit(0)).cast("long").alias("excess_kg"),
+            F.max(F.col("load_factor")).alias("max_load_factor"),
+        )
+        .withColumn("overbooked_share", F.col("overbooked_flights") / F.col("flights"))
+    )
+
+
+OVERBOOKED_FLIGHTS_SQL = f"""
+SELECT CAST(date_trunc('month', flight_date) AS DATE) AS month, lane, count(*) AS flights,
+       count(*) FILTER (WHERE booked_kg > cargo_capacity_kg) AS overbooked_flights,
+       CAST(coalesce(sum(booked_kg - cargo_capacity_kg) FILTER (WHERE booked_kg > cargo_capacity_kg), 0) AS BIGINT)
+         AS excess_kg,
+       max(load_factor) AS max_load_factor,
+       count(*) FILTER (WHERE booked_kg > cargo_capacity_kg) / count(*) AS overbooked_share
+FROM ({FLIGHT_UTILIZATION_SQL})
+WHERE cargo_capacity_kg IS NOT NULL AND cargo_capacity_kg > 0
+GROUP BY 1, 2
+"""

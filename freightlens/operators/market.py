@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.anchors import trailing
 from freightlens.functions.columns import normalised_name
+from freightlens.operators.silver import AWB_ENRICHED_SQL
 
 RATE_KEY = ["origin_iata", "destination_iata", "commodity_code"]
 
@@ -141,3 +142,59 @@ SELECT competitor, origin_iata, destination_iata, commodity_code, rate_gbp_per_k
        scrape_timestamp, observations
 FROM r WHERE rn = 1
 """
+
+
+def competitor_price_index(competitor_rates: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Monthly market price index per lane and commodity: competitors' mean rate against ours.
+
+    Competitor side: usable scrapes (rate > 0) by scrape month. Our side:
+    silver waybills by flight month. index = 100 x competitor mean / our mean
+    (NULL when either side has no rows that month). One row per (month, lane,
+    commodity) present on either side with both codes known.
+    """
+    theirs = (
+        competitor_rates.filter(F.col("rate_gbp_per_kg") > 0)
+        .groupBy(F.trunc(F.to_date("scrape_timestamp"), "month").alias("month"), *RATE_KEY)
+        .agg(F.avg("rate_gbp_per_kg").alias("competitor_avg_rate"), F.count(F.lit(1)).alias("scrapes"))
+    )
+    ours = (
+        enriched.filter(F.col("origin_iata").isNotNull() & F.col("destination_iata").isNotNull()
+                        & F.col("commodity_code").isNotNull())
+        .groupBy(F.col("flight_month_start").alias("month"), *RATE_KEY)
+        .agg(F.avg("rate_gbp_per_kg").alias("our_avg_rate"), F.count(F.lit(1)).alias("waybills"))
+    )
+    return (
+        theirs.join(ours, ["month", *RATE_KEY], "full_outer")
+        .select(
+            "month",
+            F.concat(F.col("origin_iata"), F.lit("-"), F.col("destination_iata")).alias("lane"),
+            *RATE_KEY,
+            "competitor_avg_rate",
+            F.coalesce(F.col("scrapes"), F.lit(0)).alias("scrapes"),
+            "our_avg_rate",
+            F.coalesce(F.col("waybills"), F.lit(0)).alias("waybills"),
+            (F.try_divide(F.col("competitor_avg_rate"), F.col("our_avg_rate")) * 100.0).alias("price_index"),
+        )
+    )
+
+
+COMPETITOR_PRICE_INDEX_SQL = f"""
+WITH t AS (
+  SELECT CAST(date_trunc('month', CAST(scrape_timestamp AS DATE)) AS DATE) AS month, origin_iata, destination_iata,
+         commodity_code, avg(rate_gbp_per_kg) AS competitor_avg_rate, count(*) AS scrapes
+  FROM competitor_rates WHERE rate_gbp_per_kg > 0 GROUP BY ALL),
+o AS (
+  SELECT flight_month_start AS month, origin_iata, destination_iata, commodity_code,
+         avg(rate_gbp_per_kg) AS our_avg_rate, count(*) AS waybills
+  FROM ({AWB_ENRICHED_SQL})
+  WHERE origin_iata IS NOT NULL AND destination_iata IS NOT NULL AND commodity_code IS NOT NULL GROUP BY ALL)
+SELECT coalesce(t.month, o.month) AS month,
+       coalesce(t.origin_iata, o.origin_iata) || '-' || coalesce(t.destination_iata, o.destination_iata) AS lane,
+       coalesce(t.origin_iata, o.origin_iata) AS origin_iata,
+       coalesce(t.destination_iata, o.destination_iata) AS destination_iata,
+       coalesce(t.commodity_code, o.commodity_code) AS commodity_code,
+       t.competitor_avg_rate, coalesce(t.scrapes, 0) AS scrapes, o.our_avg_rate, coalesce(o.waybills, 0) AS waybills,
+       CASE WHEN o.our_avg_rate = 0 THEN NULL ELSE t.competitor_avg_rate / o.our_avg_rate * 100 END AS price_index
+FROM t FULL OUTER JOIN o ON t.month = o.month AND t.origin_iata = o.origin_iata
+  AND t.destination_iata = o.destination_iata AND t.commodity_code = o.commodity_code
+"""

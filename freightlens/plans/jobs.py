@@ -133,6 +133,15 @@ def competitor_median_approx(spark: SparkSession, root: str) -> DataFrame:
     return market.competitor_median_approx(read_raw(spark, root, "competitor_rates"))
 
 
+def competitor_price_index(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    return market.competitor_price_index(d.raw.competitor_rates, d.enriched)
+
+
+def overbooked_flights(spark: SparkSession, root: str) -> DataFrame:
+    return audits.overbooked_flights(FreightData(spark, root).utilization)
+
+
 def rate_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     d = FreightData(spark, root)
     return market.rate_percentiles_approx(d.enriched, d.anchor)

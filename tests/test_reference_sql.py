@@ -59,6 +59,9 @@ MORE_CASES = {
     "competitor_latest_rates": (jobs.competitor_latest_rates, market.COMPETITOR_LATEST_RATES_SQL,
                                 ["competitor", "origin_iata", "destination_iata", "commodity_code"], {}),
     "awb_corrections": (jobs.awb_corrections, audits.AWB_CORRECTIONS_SQL, ["awb_number"], {}),
+    "overbooked_flights": (jobs.overbooked_flights, audits.OVERBOOKED_FLIGHTS_SQL, ["month", "lane"], {}),
+    "competitor_price_index": (jobs.competitor_price_index, market.COMPETITOR_PRICE_INDEX_SQL,
+                               ["month", "origin_iata", "destination_iata", "commodity_code"], {}),
     "late_waybill_audit": (jobs.late_waybill_audit, audits.LATE_WAYBILL_AUDIT_SQL, ["flight_month"], {}),
     "dimension_key_check": (jobs.dimension_key_check, audits.DIMENSION_KEY_CHECK_SQL, ["kind", "key_value"], {}),
     "awb_quarantine": (jobs.awb_quarantine, audits.AWB_QUARANTINE_SQL, None, {}),
@@ -100,7 +103,7 @@ def test_more_jobs_match_reference_sql(spark, sf001, name):
     assert_matches(job(spark, sf001), sf001, sql, keys, rounded)
 
 
-ODD_SAFE = ["awb_quarantine", "awb_corrections", "late_waybill_audit", "dimension_key_check",
+ODD_SAFE = ["overbooked_flights", "awb_quarantine", "awb_corrections", "late_waybill_audit", "dimension_key_check",
             "competitor_latest_rates", "parsed_triage", "apply_quotes", "capture_quotes", "quote_turnaround",
             "capacity_check", "booking_effect", "pending_demand_by_lane", "kb_tags", "kb_sync",
             "rules_retrieval_fallback", "similar_documents", "rfq_detail", "rfq_inbox_triaged"]
