@@ -93,14 +93,17 @@ def cosine_top_k(queries: DataFrame, docs: DataFrame, k: int, exclude_self: bool
     never match. Ties go to the smaller doc_id. With ``exclude_self`` a
     document never matches the query of the same id. Returns (qid, rank,
     doc_id, score).
+    The document vectors are checkpointed once: they are counted to size
+    the blocks and then scored, and an upstream embedding should run once.
     """
-    blocks = _block_count(docs, block_rows)
-    d = (
+    vectors = (
         docs.filter(F.col("vec").isNotNull())
         .select("doc_id", F.col("vec").cast("array<double>").alias("vec"))
         .withColumn("dim", F.size("vec"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+        .checkpoint()
     )
+    blocks = _block_count(vectors, block_rows)
+    d = vectors.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     q = (
         queries.filter(F.col("qvec").isNotNull())
         .select("qid", F.col("qvec").cast("array<double>").alias("qvec"))
