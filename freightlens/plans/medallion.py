@@ -17,7 +17,7 @@ from freightlens.operators.expectations import enforce, observed
 from freightlens.operators.gates import enforce_gates, quality_gates
 from freightlens.sources.schemas import RAW_SCHEMAS, mismatched_columns
 from freightlens.sources.storage import read_table, table_location, write_table
-from freightlens.sources.tables import table_path
+from freightlens.sources.tables import catalog_database, read_raw, table_path
 
 REPORT_SCHEMA = "layer string, table_name string, rows_written bigint"
 
@@ -36,11 +36,12 @@ def ingest_bronze(spark: SparkSession, root: str, tables: list[str] | None = Non
     report = []
     for name in tables or list(RAW_SCHEMAS):
         declared = RAW_SCHEMAS[name]
-        src = table_path(root, name)
-        bad = mismatched_columns(declared, spark.read.parquet(src).schema)
+        db = catalog_database(root)
+        found = spark.read.table(f"{db}.{name}") if db else spark.read.parquet(table_path(root, name))
+        bad = mismatched_columns(declared, found.schema)
         if bad:
             raise SchemaMismatchError(f"{name}: missing or mistyped columns {bad}")
-        df, obs = observed(spark.read.schema(declared).parquet(src), [], f"bronze_{name}")
+        df, obs = observed(read_raw(spark, root, name), [], f"bronze_{name}")
         dest = table_location(spark, root, "bronze", name)
         write_table(df, dest)
         rows = obs.get["rows"]

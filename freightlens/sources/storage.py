@@ -46,7 +46,7 @@ def dataset_key(root: str) -> str:
     Tables built from different roots never share a folder, so a quotes
     table appended from one set of inputs never mixes with another's.
     """
-    tail = re.sub(r"[^A-Za-z0-9_.-]+", "_", root.rstrip("/").split("/")[-1]) or "root"
+    tail = re.sub(r"[^A-Za-z0-9_.-]+", "_", root.rstrip("/").split("/")[-1].split(":")[-1]) or "root"
     return f"{tail}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:10]}"
 
 

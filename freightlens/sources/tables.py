@@ -1,28 +1,52 @@
-"""Reading raw tables from a folder of parquet files.
+"""Reading raw tables from a folder of parquet files or from a catalog database.
 
-A *table root* is a folder holding one ``<name>.parquet`` file (or folder)
-per raw table. Every read applies the declared schema, so column pruning and
-filter pushdown reach the parquet scan and types never drift with the data.
+A *table root* is either a folder holding one ``<name>.parquet`` file (or
+folder) per raw table, or ``catalog:<database>`` naming a database whose
+tables carry the raw table names. Parquet reads apply the declared schema,
+so column pruning and filter pushdown reach the scan and types never drift
+with the data; catalog tables are checked against it and rejected when a
+declared column is missing or typed differently.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.sources.schemas import RAW_SCHEMAS
+from freightlens.sources.schemas import RAW_SCHEMAS, mismatched_columns
+
+
+CATALOG_PREFIX = "catalog:"
+
+
+def catalog_database(root: str) -> str | None:
+    return root[len(CATALOG_PREFIX):] if root.startswith(CATALOG_PREFIX) else None
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _declared_columns(df: DataFrame, name: str) -> DataFrame:
+    declared = RAW_SCHEMAS[name]
+    bad = mismatched_columns(declared, df.schema)
+    if bad:
+        raise ValueError(f"{name}: missing or mistyped columns {bad}")
+    return df.select(*declared.fieldNames())
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table under ``root`` read with its declared schema."""
+    db = catalog_database(root)
+    if db is not None:
+        return _declared_columns(spark.read.table(f"{db}.{name}"), name)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def read_raw_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One raw table (a parquet file or a folder of them) read as a file stream."""
+    db = catalog_database(root)
+    if db is not None:
+        return _declared_columns(spark.readStream.table(f"{db}.{name}"), name)
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -158,3 +158,13 @@ def test_changelog_snapshots_keep_reads_equal(spark, monkeypatch):
     state = {r["k"]: r["v"] for r in changelog.current_state(spark, path, ["k"]).collect()}
     assert state == {"a": 5, "b": 4, "c": 3, "d": 5}
     assert os.path.isdir(f"{path}/snapshots")
+
+
+def test_catalog_database_as_table_root(spark, sf0001):
+    for name in RAW_SCHEMAS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    from_catalog = _rows(jobs.lane_monthly_summary(spark, "catalog:global_temp"))
+    assert from_catalog == _rows(jobs.lane_monthly_summary(spark, sf0001))
+    report = {r["table_name"]: r["rows_written"] for r in medallion.ingest_bronze(spark, "catalog:global_temp",
+                                                                                  ["commodities"]).collect()}
+    assert report == {"commodities": spark.read.parquet(f"{sf0001}/commodities.parquet").count()}
