@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import analytics, audits, gold, inbox, knowledge, market, model, quote, silver
 from freightlens.plans import medallion, operational
+from freightlens.plans.publish import publish, publish_awb_silver
 from freightlens.plans.context import FreightData
 from freightlens.sources.storage import read_table, table_location, write_table
 from freightlens.sources.tables import read_raw
@@ -28,11 +29,15 @@ UPSERT_CUTOFF = "2026-06-01 00:00:00"
 
 
 def flight_schedule_clean(spark: SparkSession, root: str) -> DataFrame:
-    return FreightData(spark, root).flights
+    """Write and return the schedule with one row per flight_id."""
+    return publish(spark, root, "silver", "flight_schedule_clean", FreightData(spark, root).flights)
 
 
 def awb_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return FreightData(spark, root).enriched
+    """Write the silver waybills (with expectation counts) and return them."""
+    r = FreightData(spark, root).raw
+    written = publish_awb_silver(spark, root, r.awb_raw, r.forwarders, r.commodities, r.flight_schedule)
+    return written.select(*silver.AWB_ENRICHED_COLUMNS)
 
 
 def awb_enriched_dropped(spark: SparkSession, root: str) -> DataFrame:
@@ -41,30 +46,35 @@ def awb_enriched_dropped(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return FreightData(spark, root).utilization
+    """Write the per-flight utilisation (counting load factors outside 0..1.5) and return it."""
+    return publish(spark, root, "silver", "flight_utilization", FreightData(spark, root).utilization,
+                    silver.utilization_expectations())
 
 
 # ---------------------------------------------------------------- gold
 
 
 def lane_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return FreightData(spark, root).lane_monthly
+    return publish(spark, root, "gold", "lane_monthly_summary", FreightData(spark, root).lane_monthly)
 
 
 def forwarder_performance(spark: SparkSession, root: str) -> DataFrame:
-    return FreightData(spark, root).forwarder_performance
+    return publish(spark, root, "gold", "forwarder_performance", FreightData(spark, root).forwarder_performance)
 
 
 def commodity_mix(spark: SparkSession, root: str) -> DataFrame:
-    return gold.commodity_mix(FreightData(spark, root).enriched)
+    return publish(spark, root, "gold", "commodity_mix", gold.commodity_mix(FreightData(spark, root).enriched))
 
 
 def load_factor_trends(spark: SparkSession, root: str) -> DataFrame:
-    return gold.load_factor_trends(FreightData(spark, root).utilization)
+    """Write the monthly load-factor table (counting rows without a lane) and return it."""
+    trends = gold.load_factor_trends(FreightData(spark, root).utilization)
+    return publish(spark, root, "gold", "load_factor_trends", trends,
+                    gold.load_factor_expectations())
 
 
 def competitor_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    return FreightData(spark, root).benchmark
+    return publish(spark, root, "gold", "competitor_benchmark", FreightData(spark, root).benchmark)
 
 
 def lane_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +132,9 @@ def nlq_premium_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def competitor_latest_rates(spark: SparkSession, root: str) -> DataFrame:
-    return market.competitor_latest_rates(read_raw(spark, root, "competitor_rates"))
+    """Write the latest-rate table (replacing the previous one) and return it."""
+    latest = market.competitor_latest_rates(read_raw(spark, root, "competitor_rates"))
+    return publish(spark, root, "gold", "competitor_latest_rates", latest)
 
 
 def lane_monthly_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -151,8 +163,10 @@ def rate_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def awb_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantine table (raw rows not kept as delivered, with reasons) and return it."""
     r = FreightData(spark, root).raw
-    return audits.awb_quarantine(r.awb_raw, r.forwarders, r.flight_schedule)
+    return publish(spark, root, "silver", "awb_quarantine",
+                    audits.awb_quarantine(r.awb_raw, r.forwarders, r.flight_schedule))
 
 
 def dimension_key_check(spark: SparkSession, root: str) -> DataFrame:
@@ -169,13 +183,19 @@ def late_waybill_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def awb_upsert(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
-    """Silver built from messages before ``cutoff``, then the later messages merged in."""
+    """Silver stored from messages before ``cutoff``, then the later messages merged in.
+
+    The stored table and the merged result are written as separate tables
+    (a table is never overwritten while it is being read); the merged one is
+    returned.
+    """
     r = FreightData(spark, root).raw
     before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
-    existing = silver.awb_silver(r.awb_raw.filter(before), r.forwarders, r.commodities, r.flight_schedule)
-    merged = silver.merge_awb_batch(existing, r.awb_raw.filter(~before), r.forwarders, r.commodities,
+    stored = publish(spark, root, "silver", "awb_enriched_before_cutoff",
+                      silver.awb_silver(r.awb_raw.filter(before), r.forwarders, r.commodities, r.flight_schedule))
+    merged = silver.merge_awb_batch(stored, r.awb_raw.filter(~before), r.forwarders, r.commodities,
                                     r.flight_schedule)
-    return merged.select(*silver.AWB_ENRICHED_COLUMNS)
+    return publish(spark, root, "silver", "awb_enriched_merged", merged).select(*silver.AWB_ENRICHED_COLUMNS)
 
 
 # ---------------------------------------------------------------- batch build
@@ -297,7 +317,11 @@ def kb_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kb_sync(spark: SparkSession, root: str) -> DataFrame:
-    return knowledge.kb_sync(read_raw(spark, root, "knowledge_base"), read_raw(spark, root, "kb_index"))
+    """The index changes; applying them writes the refreshed index (see kb_index_refresh)."""
+    kb, index = read_raw(spark, root, "knowledge_base"), read_raw(spark, root, "kb_index")
+    changes = publish(spark, root, "ai", "kb_changes", knowledge.kb_sync(kb, index))
+    kb_index_refresh(spark, root)
+    return changes
 
 
 def kb_index_refresh(spark: SparkSession, root: str) -> DataFrame:

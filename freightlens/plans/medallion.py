@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import gold, silver
-from freightlens.operators.expectations import enforce, observed
+from freightlens.operators.expectations import observed
 from freightlens.operators.gates import enforce_gates, quality_gates
+from freightlens.plans.publish import publish, publish_awb_silver
 from freightlens.sources.schemas import RAW_SCHEMAS, mismatched_columns
 from freightlens.sources.storage import read_table, table_location, write_table
 from freightlens.sources.tables import catalog_database, read_raw, table_path
@@ -55,26 +56,18 @@ def _bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, root: str) -> list[tuple[str, str, int]]:
-    """Write silver waybills (with expectation counts) and flight utilisation from bronze."""
+    """Write silver waybills (with expectation counts), flight utilisation and the clean schedule."""
     b = {n: _bronze(spark, root, n) for n in ("awb_raw", "forwarders", "commodities", "flight_schedule")}
-    rows = silver.awb_enriched_unfiltered(b["awb_raw"], b["forwarders"], b["commodities"], b["flight_schedule"])
-    checks = silver.awb_expectations()
-    instrumented, obs = observed(rows, checks, "awb_enriched_expectations")
-    kept = enforce(instrumented, checks).select(*silver.AWB_ENRICHED_COLUMNS, *silver.MERGE_COLUMNS)
-    write_table(kept, table_location(spark, root, "silver", "awb_enriched"))
-    metrics = obs.get
-    evaluated = metrics["rows"]
-    exp_rows = [(e.name, e.action, evaluated - metrics[e.name], metrics[e.name]) for e in checks]
-    write_table(spark.createDataFrame(exp_rows, "expectation string, action string, passed bigint, failed bigint")
-                .coalesce(1), table_location(spark, root, "silver", "awb_enriched_expectations"))
-
-    util = silver.flight_utilization(b["flight_schedule"], b["awb_raw"])
-    util_checked, util_obs = observed(util, silver.utilization_expectations(), "flight_utilization_expectations")
-    write_table(util_checked, table_location(spark, root, "silver", "flight_utilization"))
-    _ = util_obs.get
-    write_table(silver.flight_schedule_clean(b["flight_schedule"]), table_location(spark, root, "silver", "flight_schedule_clean"))
-    return [("silver", n, read_table(spark, table_location(spark, root, "silver", n)).count())
-            for n in ("awb_enriched", "flight_utilization", "flight_schedule_clean")]
+    written = [
+        ("awb_enriched", publish_awb_silver(spark, root, b["awb_raw"], b["forwarders"], b["commodities"],
+                                            b["flight_schedule"])),
+        ("flight_utilization", publish(spark, root, "silver", "flight_utilization",
+                                       silver.flight_utilization(b["flight_schedule"], b["awb_raw"]),
+                                       silver.utilization_expectations())),
+        ("flight_schedule_clean", publish(spark, root, "silver", "flight_schedule_clean",
+                                          silver.flight_schedule_clean(b["flight_schedule"]))),
+    ]
+    return [("silver", name, df.count()) for name, df in written]
 
 
 def silver_awb(spark: SparkSession, root: str) -> DataFrame:
@@ -92,12 +85,9 @@ def build_gold(spark: SparkSession, root: str) -> list[tuple[str, str, int]]:
         "load_factor_trends": gold.load_factor_trends(util),
         "competitor_benchmark": gold.competitor_benchmark(_bronze(spark, root, "competitor_rates"), enriched, anchor),
     }
-    out = []
-    for name, df in tables.items():
-        path = table_location(spark, root, "gold", name)
-        write_table(df, path)
-        out.append(("gold", name, read_table(spark, path).count()))
-    return out
+    checks = {"load_factor_trends": gold.load_factor_expectations()}
+    return [("gold", name, publish(spark, root, "gold", name, df, checks.get(name)).count())
+            for name, df in tables.items()]
 
 
 def gold_gates(spark: SparkSession, root: str) -> DataFrame:

@@ -168,3 +168,17 @@ def test_catalog_database_as_table_root(spark, sf0001):
     report = {r["table_name"]: r["rows_written"] for r in medallion.ingest_bronze(spark, "catalog:global_temp",
                                                                                   ["commodities"]).collect()}
     assert report == {"commodities": spark.read.parquet(f"{sf0001}/commodities.parquet").count()}
+
+
+def test_written_tables_record_warning_counts(spark, odd):
+    util = jobs.flight_utilization(spark, odd)
+    counts = spark.read.parquet(table_location(spark, odd, "silver", "flight_utilization_expectations")).first()
+    outside = util.filter(~((F.col("load_factor") >= 0) & (F.col("load_factor") <= 1.5))).count()
+    assert (counts["expectation"], counts["failed"], counts["passed"] + counts["failed"]) == \
+        ("load_factor_in_range", outside, util.count())
+    trends = jobs.load_factor_trends(spark, odd)
+    lanes = spark.read.parquet(table_location(spark, odd, "gold", "load_factor_trends_expectations")).first()
+    assert lanes["failed"] == trends.filter(F.col("lane").isNull()).count()
+    silver_counts = spark.read.parquet(table_location(spark, odd, "silver", "awb_enriched_expectations"))
+    jobs.awb_enriched(spark, odd)
+    assert _rows(silver_counts) == _rows(jobs.awb_enriched_dropped(spark, odd))
