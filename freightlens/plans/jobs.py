@@ -357,8 +357,12 @@ def training_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     return model.training_diagnostics(d.enriched, model.yield_features(d.enriched, d.utilization))
 
 
+# Feature layout version of the saved model: a model saved with other features is never loaded.
+MODEL_LAYOUT = "v1"
+
+
 def _model_path(spark: SparkSession, root: str) -> str:
-    return table_location(spark, root, "models", "yield_model")
+    return table_location(spark, root, "models", f"yield_model_{MODEL_LAYOUT}")
 
 
 def _training_set(spark: SparkSession, root: str) -> tuple[DataFrame, str]:

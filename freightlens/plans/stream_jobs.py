@@ -16,15 +16,20 @@ from freightlens.sources.tables import RawTables, read_raw_stream
 from freightlens.streaming import streams
 
 
+# Layout version of stream state and changelogs: a checkpoint written by another
+# state layout is never resumed; a new layout starts its own folders.
+STATE_LAYOUT = "v1"
+
+
 def _folders(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = table_location(spark, root, "streams", name)
+    base = table_location(spark, root, "streams", f"{STATE_LAYOUT}/{name}")
     return f"{base}/_checkpoint", f"{base}/changelog"
 
 
 def awb_stream_enrich(spark: SparkSession, root: str) -> DataFrame:
     r = RawTables(spark, root)
     ckpt, log = _folders(spark, root, "awb_stream_enrich")
-    metrics = table_location(spark, root, "streams", "awb_stream_enrich_expectations")
+    metrics = table_location(spark, root, "streams", f"{STATE_LAYOUT}/awb_stream_enrich_expectations")
     q = streams.start_awb_enrich(read_raw_stream(spark, root, "awb_raw"), r.forwarders, r.commodities,
                                  r.flight_schedule, ckpt, log, metrics)
     q.awaitTermination()
