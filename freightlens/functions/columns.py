@@ -43,9 +43,14 @@ def is_premium(tier: str | Column = "handling_tier") -> Column:
     return _col(tier).isin(PREMIUM_TIERS)
 
 
+def strip_space(c: str | Column) -> Column:
+    """The text without surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def normalised_name(c: str | Column) -> Column:
-    """Trimmed, lower-cased name (competitor names arrive in several spellings)."""
-    return F.lower(F.trim(_col(c)))
+    """Stripped, lower-cased name (competitor names arrive in several spellings)."""
+    return F.lower(strip_space(c))
 
 
 def _col(c: str | Column) -> Column:

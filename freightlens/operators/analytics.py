@@ -238,7 +238,8 @@ ORDER BY total_revenue_gbp DESC, forwarder_name ASC NULLS LAST, account_tier ASC
 """
 
 NLQ_LANE_POSITION_SQL = f"""
-SELECT lower(trim(competitor)) AS competitor, count(*) AS observations, min(competitor_rate) AS min_rate,
+SELECT lower(regexp_replace(competitor, '^\\s+|\\s+$', '', 'g')) AS competitor, count(*) AS observations,
+       min(competitor_rate) AS min_rate,
        avg(competitor_rate) AS avg_rate, max(competitor_rate) AS max_rate, max(our_avg_rate) AS our_avg_rate,
        CASE WHEN max(our_avg_rate) = 0 THEN NULL
             ELSE (avg(competitor_rate) - max(our_avg_rate)) / max(our_avg_rate) * 100 END AS gap_pct

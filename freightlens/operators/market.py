@@ -128,7 +128,8 @@ def lane_monthly_approx(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 COMPETITOR_LATEST_RATES_SQL = """
 WITH u AS (
-  SELECT lower(trim(competitor)) AS competitor, origin_iata, destination_iata, commodity_code, rate_gbp_per_kg,
+  SELECT lower(regexp_replace(competitor, '^\\s+|\\s+$', '', 'g')) AS competitor,
+         origin_iata, destination_iata, commodity_code, rate_gbp_per_kg,
          min_weight_kg, source, scrape_timestamp
   FROM competitor_rates WHERE rate_gbp_per_kg > 0),
 r AS (

@@ -134,3 +134,16 @@ def test_position_helper_matches_sorting(spark):
     positions = sorted(r["position"] for r in ranked.collect())
     expect = [r[0] for r in sorted(rows, key=lambda r: (-r[2], r[1] is None, r[1] or "", r[0]))]
     assert got == expect and positions == list(range(1, 501))
+
+
+def test_competitor_names_are_stripped_and_lower_cased(spark):
+    # Scrapes made up for the test: one competitor in four spellings, a zero and a NULL rate.
+    rows = [(f"2026-06-0{i} 10:00:00", name, "KVR", "NQA", "GNL", rate, 100, "api")
+            for i, (name, rate) in enumerate([("Aero Cargo", 2.0), ("AERO CARGO ", 2.5), ("\taero cargo", 3.0),
+                                              ("Aero Cargo", 0.0), ("aero cargo", None)], start=1)]
+    df = spark.createDataFrame(rows, "scrape_timestamp string, competitor string, origin_iata string, "
+                                     "destination_iata string, commodity_code string, rate_gbp_per_kg double, "
+                                     "min_weight_kg bigint, source string").withColumn(
+        "scrape_timestamp", F.col("scrape_timestamp").cast("timestamp_ntz"))
+    got = market.competitor_latest_rates(df).collect()
+    assert [(r["competitor"], r["rate_gbp_per_kg"], r["observations"]) for r in got] == [("aero cargo", 3.0, 3)]
