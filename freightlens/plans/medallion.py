@@ -56,7 +56,7 @@ def _bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, root: str) -> list[tuple[str, str, int]]:
-    """Write silver waybills (with expectation counts), flight utilisation and the clean schedule."""
+    """Write silver waybills and flight utilisation, each with its expectation counts."""
     b = {n: _bronze(spark, root, n) for n in ("awb_raw", "forwarders", "commodities", "flight_schedule")}
     written = [
         ("awb_enriched", publish_awb_silver(spark, root, b["awb_raw"], b["forwarders"], b["commodities"],
@@ -64,8 +64,6 @@ def build_silver(spark: SparkSession, root: str) -> list[tuple[str, str, int]]:
         ("flight_utilization", publish(spark, root, "silver", "flight_utilization",
                                        silver.flight_utilization(b["flight_schedule"], b["awb_raw"]),
                                        silver.utilization_expectations())),
-        ("flight_schedule_clean", publish(spark, root, "silver", "flight_schedule_clean",
-                                          silver.flight_schedule_clean(b["flight_schedule"]))),
     ]
     return [("silver", name, df.count()) for name, df in written]
 

@@ -52,6 +52,11 @@ def test_medallion_rerun_gives_same_tables(spark, sf0001):
     assert report == again
     assert gold == _rows(spark.read.parquet(table_location(spark, sf0001, "gold", "lane_monthly_summary")))
     written = dict(((r[0], r[1]), r[2]) for r in report)
+    assert sorted(written) == sorted([("bronze", t) for t in RAW_SCHEMAS]
+                                     + [("silver", "awb_enriched"), ("silver", "flight_utilization")]
+                                     + [("gold", t) for t in ("lane_monthly_summary", "forwarder_performance",
+                                                              "commodity_mix", "load_factor_trends",
+                                                              "competitor_benchmark")])
     assert written[("silver", "awb_enriched")] == jobs.awb_enriched(spark, sf0001).count()
     assert written[("bronze", "awb_raw")] == read_raw(spark, sf0001, "awb_raw").count()
     expectations = spark.read.parquet(table_location(spark, sf0001, "silver", "awb_enriched_expectations"))
