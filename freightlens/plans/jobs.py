@@ -18,7 +18,7 @@ from freightlens.operators import analytics, audits, gold, inbox, knowledge, mar
 from freightlens.plans import medallion, operational
 from freightlens.plans.publish import publish, publish_awb_silver
 from freightlens.plans.context import FreightData
-from freightlens.sources.storage import read_table, table_location, write_table
+from freightlens.sources.storage import committed_versions, new_version, read_table, table_location, write_table
 from freightlens.sources.tables import read_raw
 
 # Cut-off between the stored silver table and the newly arrived batch in awb_upsert.
@@ -377,20 +377,29 @@ def train_yield_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the GBT rate model, save it for scoring, and report hold-out error."""
     features, _ = _training_set(spark, root)
     fitted = model.fit_yield_model(features)
-    fitted.write().overwrite().save(_model_path(spark, root))
+    _save_model(spark, root, fitted)
     metrics = model.holdout_metrics(fitted, features)
     path = table_location(spark, root, "models", "yield_model_metrics")
     write_table(metrics.withColumn("params", F.lit(str(model.GBT_PARAMS))), path)
     return read_table(spark, path).drop("params")
 
 
+def _save_model(spark: SparkSession, root: str, fitted: PipelineModel) -> None:
+    """Save under a new version folder, then commit it (earlier models stay untouched)."""
+    base = _model_path(spark, root)
+    version = new_version()
+    fitted.write().save(f"{base}/data/{version}")
+    spark.createDataFrame([(version, None)], "version string, key string").coalesce(1).write.mode(
+        "append").parquet(f"{base}/commits")
+
+
 def load_yield_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The saved model for this root, trained first when none is saved yet."""
-    try:
-        return PipelineModel.load(_model_path(spark, root))
-    except Exception:
+    """The newest committed model for this root, trained first when none is saved yet."""
+    base = _model_path(spark, root)
+    if not committed_versions(spark, base):
         train_yield_model(spark, root)
-        return PipelineModel.load(_model_path(spark, root))
+    version = committed_versions(spark, base)[-1][0]
+    return PipelineModel.load(f"{base}/data/{version}")
 
 
 def _rfq_predictions(d: FreightData, fitted: PipelineModel) -> DataFrame:

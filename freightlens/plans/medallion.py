@@ -52,7 +52,7 @@ def ingest_bronze(spark: SparkSession, root: str, tables: list[str] | None = Non
 
 
 def _bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_location(spark, root, "bronze", name))
+    return read_table(spark, table_location(spark, root, "bronze", name))
 
 
 def build_silver(spark: SparkSession, root: str) -> list[tuple[str, str, int]]:

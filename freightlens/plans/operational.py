@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import inbox
-from freightlens.sources.storage import read_table, table_location, write_table
+from freightlens.sources.storage import read_appended, read_table, table_location, write_table, write_version
 from freightlens.sources.tables import read_raw
 
 OPS_COMMODITY_COLUMNS = ["commodity_code", "commodity_name", "handling_tier", "rate_multiplier", "temp_controlled"]
@@ -29,32 +29,22 @@ def publish_operational(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, rows_written bigint")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def append_new_quotes(spark: SparkSession, captured: DataFrame, path: str) -> DataFrame:
+    """Append captured quotes whose quote_id is not yet stored; returns the whole quotes table.
 
-
-def append_new_quotes(spark: SparkSession, captured: DataFrame, path: str) -> int:
-    """Append captured quotes whose quote_id is not yet in the quotes table; returns rows added."""
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).select("quote_id")
-        new = captured.join(stored, "quote_id", "left_anti")
-    else:
-        new = captured
-    before = spark.read.parquet(path).count() if _exists(spark, path) else 0
-    new.write.mode("append").parquet(path)
-    return spark.read.parquet(path).count() - before
+    Each capture adds one committed version holding only new quote ids, so
+    replaying the same submissions adds nothing.
+    """
+    stored = read_appended(spark, path)
+    new = captured if stored is None else captured.join(stored.select("quote_id"), "quote_id", "left_anti")
+    write_version(new, path)
+    return read_appended(spark, path)
 
 
 def capture_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Record submitted quotes once each in the quotes table; returns the table."""
     captured = inbox.capture_quotes(read_raw(spark, root, "quote_submissions"), read_raw(spark, root, "rfq_inbox"))
-    path = table_location(spark, root, "ops", "quotes")
-    append_new_quotes(spark, captured, path)
-    return read_table(spark, path)
+    return append_new_quotes(spark, captured, table_location(spark, root, "ops", "quotes"))
 
 
 def apply_quotes(spark: SparkSession, root: str) -> DataFrame:

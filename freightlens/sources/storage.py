@@ -13,8 +13,12 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.freightlens.warehouse"
 
@@ -54,13 +58,69 @@ def table_location(spark: SparkSession, root: str, layer: str, name: str) -> str
     return f"{warehouse_dir(spark)}/{dataset_key(root)}/{layer}/{name}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (full refresh, never append)."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+def new_version() -> str:
+    """A version id that sorts after every earlier one (driver clock, then a random tag)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{path}/commits")
+    except AnalysisException:
+        return None
+
+
+def write_version(df: DataFrame, path: str, key: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``path``, then commit it.
+
+    Data goes to ``path/data/<version>``; only after that write succeeds is a
+    commit row (version, key) appended to ``path/commits``. Readers see
+    committed versions only, so a stopped write is never visible, and
+    nothing already written is removed.
+    """
+    version = new_version()
+    df.write.mode("errorifexists").format("parquet").save(f"{path}/data/{version}")
+    spark = df.sparkSession
+    spark.createDataFrame([(version, key)], "version string, key string").coalesce(1).write.mode(
+        "append").parquet(f"{path}/commits")
+    return version
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[tuple[str, str | None]]:
+    """(version, key) of every committed version, newest last (one row per commit; small)."""
+    commits = _commits(spark, path)
+    if commits is None:
+        return []
+    return sorted((r["version"], r["key"]) for r in commits.collect())
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with ``df``: a new committed version becomes current."""
+    write_version(df, path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return _commits(spark, path) is not None
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The current (newest committed) version of the table at ``path``."""
+    commits = _commits(spark, path)
+    latest = commits.agg(F.max("version")).first()[0] if commits is not None else None
+    if latest is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    return spark.read.parquet(f"{path}/data/{latest}")
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every committed version of an append-only table, as one DataFrame (None when empty).
+
+    Versions written under the same key replace each other: the newest
+    commit of a key wins (a batch written again after a stop).
+    """
+    newest: dict[str, str] = {}
+    for version, key in committed_versions(spark, path):
+        newest[key if key is not None else version] = version
+    if not newest:
+        return None
+    return spark.read.parquet(*[f"{path}/data/{v}" for v in sorted(newest.values())])

@@ -1,11 +1,12 @@
 """Changelog tables written by streams: idempotent per batch, merged on read.
 
-Each micro-batch writes the keys it changed into partition ``_batch=<id>``
-of ``<path>/changes`` (dynamic partition overwrite, so a replayed batch
-replaces its own partition). Every ``SNAPSHOT_EVERY`` batches the current
-table is also written whole into ``<path>/snapshots/_batch=<id>``; readers
-take the newest snapshot plus the changes after it, so a read never scans
-the whole history however long the stream runs.
+Each micro-batch writes the keys it changed as one committed version of
+``<path>/changes`` under the batch id; a batch written again after a stop
+adds a newer version for the same batch id, which replaces the earlier one
+for readers (nothing is deleted). Every ``SNAPSHOT_EVERY`` batches the
+current table is also written whole to ``<path>/snapshots``; readers take
+the newest snapshot plus the changes after it, so a read never scans the
+whole history however long the stream runs.
 """
 
 from __future__ import annotations
@@ -13,25 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from freightlens.sources.storage import committed_versions, write_version
+
 BATCH_COLUMN = "_batch"
 SNAPSHOT_EVERY = 50
 
 
-def _write_partition(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+def _newest_per_batch(spark: SparkSession, path: str, upto: int | None) -> dict[int, str]:
+    newest: dict[int, str] = {}
+    for version, key in committed_versions(spark, path):
+        batch = int(key)
+        if upto is None or batch <= upto:
+            newest[batch] = version
+    return newest
 
 
 def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -39,29 +34,30 @@ def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def _state_with_batch(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
-    changes = spark.read.parquet(f"{path}/changes")
-    snaps = _read_or_none(spark, f"{path}/snapshots")
-    if upto is not None:
-        changes = changes.filter(F.col(BATCH_COLUMN) <= upto)
-        snaps = snaps.filter(F.col(BATCH_COLUMN) <= upto) if snaps is not None else None
-    start = snaps.agg(F.max(BATCH_COLUMN)).first()[0] if snaps is not None else None
-    if start is not None:
-        rows = snaps.filter(F.col(BATCH_COLUMN) == start).unionByName(
-            changes.filter(F.col(BATCH_COLUMN) > start))
-    else:
-        rows = changes
-    return _newest(rows, keys)
+def _state(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
+    snaps = _newest_per_batch(spark, f"{path}/snapshots", upto)
+    start = max(snaps) if snaps else None
+    changes = {b: v for b, v in _newest_per_batch(spark, f"{path}/changes", upto).items()
+               if start is None or b > start}
+    paths = [f"{path}/snapshots/data/{snaps[start]}"] if start is not None else []
+    paths += [f"{path}/changes/data/{v}" for _, v in sorted(changes.items())]
+    if not paths:
+        return None
+    return _newest(spark.read.parquet(*paths), keys)
 
 
 def write_changes(changes: DataFrame, batch_id: int, path: str, keys: list[str] | None = None) -> None:
     """Record the keys changed by ``batch_id``; every SNAPSHOT_EVERY batches also write a snapshot."""
-    _write_partition(changes, batch_id, f"{path}/changes")
+    write_version(changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), f"{path}/changes", str(batch_id))
     if keys and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-        state = _state_with_batch(changes.sparkSession, path, keys, upto=batch_id).drop(BATCH_COLUMN)
-        _write_partition(state, batch_id, f"{path}/snapshots")
+        state = _state(changes.sparkSession, path, keys, upto=batch_id)
+        snapshot = state.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        write_version(snapshot, f"{path}/snapshots", str(batch_id))
 
 
 def current_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row per key: newest snapshot plus the changes recorded after it."""
-    return _state_with_batch(spark, path, keys).drop(BATCH_COLUMN)
+    state = _state(spark, path, keys)
+    if state is None:
+        raise FileNotFoundError(f"no committed batch at {path}")
+    return state.drop(BATCH_COLUMN)

@@ -14,7 +14,7 @@ from freightlens.operators.gates import QualityGateError, enforce_gates, quality
 from freightlens.plans import jobs, medallion, stream_jobs
 from freightlens.plans.context import FreightData
 from freightlens.sources.schemas import RAW_SCHEMAS
-from freightlens.sources.storage import table_location
+from freightlens.sources.storage import read_table, table_location
 from freightlens.sources.tables import read_raw
 from freightlens.streaming import streams
 from tests.rows import write_root
@@ -32,7 +32,7 @@ def test_bronze_load_replaces_and_reports(spark, sf0001):
         raw = spark.read.parquet(f"{sf0001}/{name}.parquet").count()
         assert r["rows_read"] == r["rows_written"] == raw == first[name]["rows_written"]
         assert r["columns_mismatched"] == 0
-        written = spark.read.parquet(table_location(spark, sf0001, "bronze", name))
+        written = read_table(spark, table_location(spark, sf0001, "bronze", name))
         assert written.schema == RAW_SCHEMAS[name]
 
 
@@ -47,10 +47,10 @@ def test_bronze_load_rejects_mistyped_input(spark):
 
 def test_medallion_rerun_gives_same_tables(spark, sf0001):
     report = _rows(medallion.medallion_build(spark, sf0001))
-    gold = _rows(spark.read.parquet(table_location(spark, sf0001, "gold", "lane_monthly_summary")))
+    gold = _rows(read_table(spark, table_location(spark, sf0001, "gold", "lane_monthly_summary")))
     again = _rows(medallion.medallion_build(spark, sf0001))
     assert report == again
-    assert gold == _rows(spark.read.parquet(table_location(spark, sf0001, "gold", "lane_monthly_summary")))
+    assert gold == _rows(read_table(spark, table_location(spark, sf0001, "gold", "lane_monthly_summary")))
     written = dict(((r[0], r[1]), r[2]) for r in report)
     assert sorted(written) == sorted([("bronze", t) for t in RAW_SCHEMAS]
                                      + [("silver", "awb_enriched"), ("silver", "flight_utilization")]
@@ -59,7 +59,7 @@ def test_medallion_rerun_gives_same_tables(spark, sf0001):
                                                               "competitor_benchmark")])
     assert written[("silver", "awb_enriched")] == jobs.awb_enriched(spark, sf0001).count()
     assert written[("bronze", "awb_raw")] == read_raw(spark, sf0001, "awb_raw").count()
-    expectations = spark.read.parquet(table_location(spark, sf0001, "silver", "awb_enriched_expectations"))
+    expectations = read_table(spark, table_location(spark, sf0001, "silver", "awb_enriched_expectations"))
     assert _rows(expectations) == _rows(jobs.awb_enriched_dropped(spark, sf0001))
 
 
@@ -162,7 +162,7 @@ def test_changelog_snapshots_keep_reads_equal(spark, monkeypatch):
             changelog.write_changes(spark.createDataFrame(rows, "k string, v int"), i, path, ["k"])
     state = {r["k"]: r["v"] for r in changelog.current_state(spark, path, ["k"]).collect()}
     assert state == {"a": 5, "b": 4, "c": 3, "d": 5}
-    assert os.path.isdir(f"{path}/snapshots")
+    assert os.path.isdir(f"{path}/snapshots/data")
 
 
 def test_catalog_database_as_table_root(spark, sf0001):
@@ -177,13 +177,13 @@ def test_catalog_database_as_table_root(spark, sf0001):
 
 def test_written_tables_record_warning_counts(spark, odd):
     util = jobs.flight_utilization(spark, odd)
-    counts = spark.read.parquet(table_location(spark, odd, "silver", "flight_utilization_expectations")).first()
+    counts = read_table(spark, table_location(spark, odd, "silver", "flight_utilization_expectations")).first()
     outside = util.filter(~((F.col("load_factor") >= 0) & (F.col("load_factor") <= 1.5))).count()
     assert (counts["expectation"], counts["failed"], counts["passed"] + counts["failed"]) == \
         ("load_factor_in_range", outside, util.count())
     trends = jobs.load_factor_trends(spark, odd)
-    lanes = spark.read.parquet(table_location(spark, odd, "gold", "load_factor_trends_expectations")).first()
+    lanes = read_table(spark, table_location(spark, odd, "gold", "load_factor_trends_expectations")).first()
     assert lanes["failed"] == trends.filter(F.col("lane").isNull()).count()
     jobs.awb_enriched(spark, odd)
-    silver_counts = spark.read.parquet(table_location(spark, odd, "silver", "awb_enriched_expectations"))
+    silver_counts = read_table(spark, table_location(spark, odd, "silver", "awb_enriched_expectations"))
     assert _rows(silver_counts) == _rows(jobs.awb_enriched_dropped(spark, odd))
