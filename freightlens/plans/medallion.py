@@ -1,8 +1,8 @@
 """The batch build: bronze load, silver, gold, expectations and gates.
 
-Every table is replaced as a whole (overwrite), never appended to, so a run
-stopped at any point and started again ends with the same tables as one
-uninterrupted run. Gold tables are built from the *written* silver tables,
+Every table is replaced as a whole by a new committed version (never
+appended to, never half-visible), so a run stopped at any point and started
+again ends with the same tables as one uninterrupted run. Gold tables are built from the *written* silver tables,
 which cuts the lineage and lets four gold tables share one silver scan
 instead of recomputing the latest-message window.
 """
