@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions.lineage import cut
+
 from freightlens.functions.text import embed_texts, excerpt
 from freightlens.operators.neighbours import cosine_knn_self
 
@@ -100,8 +102,8 @@ def cosine_top_k(queries: DataFrame, docs: DataFrame, k: int, exclude_self: bool
         docs.filter(F.col("vec").isNotNull())
         .select("doc_id", F.col("vec").cast("array<double>").alias("vec"))
         .withColumn("dim", F.size("vec"))
-        .checkpoint()
     )
+    vectors = cut(vectors)
     blocks = _block_count(vectors, block_rows)
     d = vectors.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     q = (

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions.lineage import cut
+
 BLOCK_ROWS = 5_000
 MAX_PIVOTS = 4_096
 # Safety margin on pruning distances against floating-point rounding.
@@ -67,7 +69,7 @@ def cosine_knn_self(docs: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
     doc_id.
     """
     spark = docs.sparkSession
-    d = _normalised(docs).checkpoint()
+    d = cut(_normalised(docs))
     pivots = _pivot_table(d, k, block_rows, max_pivots)
     if not pivots:
         return spark.createDataFrame([], _EMPTY_SCHEMA)
@@ -93,8 +95,8 @@ def cosine_knn_self(docs: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    placed = d.mapInPandas(
-        assign, "doc_id string, dim int, cell int, pdist double, theta double, u array<double>").checkpoint()
+    placed = cut(d.mapInPandas(
+        assign, "doc_id string, dim int, cell int, pdist double, theta double, u array<double>"))
     stats = {r["cell"]: r for r in placed.groupBy("cell").agg(
         F.count(F.lit(1)).alias("n"), F.max("pdist").alias("reach"), F.max("theta").alias("theta")).collect()}
     cell_ids = np.array(sorted(stats), dtype=np.int64)
@@ -118,8 +120,8 @@ def cosine_knn_self(docs: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    candidates = placed.select("doc_id", "dim", "u").mapInPandas(
-        replicate, "doc_id string, cell int, u array<double>").checkpoint()
+    candidates = cut(placed.select("doc_id", "dim", "u").mapInPandas(
+        replicate, "doc_id string, cell int, u array<double>"))
     cand_counts = {r["cell"]: r["n"] for r in candidates.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     q_blocks = {c: max(1, math.ceil(stats[c]["n"] / block_rows)) for c in stats}
     c_blocks = {c: max(1, math.ceil(cand_counts.get(c, 0) / block_rows)) for c in stats}
