@@ -51,11 +51,18 @@ def test_priority_rules(spark):
         dict(rfq_id="R6", received_at=T("2026-06-10 08:00:00"), flight_date=D("2026-06-25"), ready_date=D("2026-06-24"),
              forwarder_name="Nobody", commodity_code="GNL", notes="  BITTE BIS HEUTE ABEND BESTÄTIGEN\t",
              status="pending_quote"),
+        dict(rfq_id="R7", received_at=T("2026-06-10 08:00:00"), flight_date=D("2026-06-25"), ready_date=D("2026-06-24"),
+             forwarder_name="Nobody", commodity_code="GNL", notes="Corvid Cargo offered GBP 2.40/kg, can we match?",
+             status="pending_quote"),
+        dict(rfq_id="R8", received_at=T("2026-06-10 08:00:00"), flight_date=D("2026-06-25"), ready_date=D("2026-06-24"),
+             forwarder_name="Nobody", commodity_code="GNL", notes="Oversized pieces, please check main deck door",
+             special_handling=False, status="pending_quote"),
     ]
     got = {r["rfq_id"]: r["priority"] for r in inbox.rfq_priority(
         frame(spark, "rfq_inbox", rfqs), frame(spark, "commodities", COMMODITIES),
         frame(spark, "forwarders", FORWARDERS)).collect()}
-    assert got == {"R1": "High", "R2": "High", "R3": "Medium", "R4": "Low", "R5": "High", "R6": "High"}
+    assert got == {"R1": "High", "R2": "High", "R3": "Medium", "R4": "Low", "R5": "High", "R6": "High",
+                   "R7": "High", "R8": "Medium"}
 
 
 def test_quote_capture_rounds_exactly_and_replays_once(spark):
