@@ -140,3 +140,23 @@ def test_retrieval_matches_brute_force_cosine(spark, sf0001):
         have = [r["doc_id"] for r in got.filter(F.col("query_text") == q).dropDuplicates(["rank"])
                 .orderBy("rank").collect()]
         assert have == expect
+
+
+def test_inbox_limit_applies_before_priority_order(spark):
+    # Requests and replies made up for the test.
+    rfqs = [dict(rfq_id=f"R{i}", received_at=T(f"2026-06-1{i} 08:00:00"), commodity_code="PHX",
+                 origin_iata="KVR", destination_iata=None if i == 3 else "NQA", status="pending_quote")
+            for i in range(1, 6)]
+    rfqs.append(dict(rfq_id="R0", received_at=T("2026-06-15 08:00:00"), commodity_code="XXX", status="quoted"))
+    reply = '{{"response": {{"answers": {{"priority": {{"choice": "{}", "confidence": 0.9}}}}}}}}'
+    replies = spark.createDataFrame(
+        [("R1", T("2026-06-11 09:00:00"), reply.format("High")),      # oldest: beyond the limit
+         ("R2", T("2026-06-12 09:00:00"), reply.format("Low")),
+         ("R4", T("2026-06-14 09:00:00"), reply.format("High")),
+         ("R4", T("2026-06-13 09:00:00"), reply.format("Low"))],      # older reply loses
+        "rfq_id string, replied_at timestamp_ntz, reply string")
+    got = inbox.rfq_inbox_triaged(frame(spark, "rfq_inbox", rfqs), frame(spark, "commodities", COMMODITIES),
+                                  replies, limit=4).collect()
+    assert [(r["position"], r["rfq_id"], r["priority"]) for r in got] == [
+        (1, "R4", "High"), (2, "R2", "Low"), (3, "R5", None), (4, "R3", None)]
+    assert got[0]["commodity_name"] == "Pharma" and got[3]["lane"] is None
