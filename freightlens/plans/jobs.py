@@ -36,7 +36,7 @@ def flight_schedule_clean(spark: SparkSession, root: str) -> DataFrame:
 def awb_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Write the silver waybills (with expectation counts) and return them."""
     r = FreightData(spark, root).raw
-    written = publish_awb_silver(spark, root, r.awb_raw, r.forwarders, r.commodities, r.flight_schedule)
+    written, _ = publish_awb_silver(spark, root, r.awb_raw, r.forwarders, r.commodities, r.flight_schedule)
     return written.select(*silver.AWB_ENRICHED_COLUMNS)
 
 

@@ -9,15 +9,14 @@ instead of recomputing the latest-message window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import gold, silver
-from freightlens.operators.expectations import observed
 from freightlens.operators.gates import enforce_gates, quality_gates
-from freightlens.plans.publish import publish, publish_awb_silver
+from freightlens.plans.publish import publish_awb_silver, publish_counted
 from freightlens.sources.schemas import RAW_SCHEMAS, mismatched_columns
-from freightlens.sources.storage import read_table, table_location, write_table
+from freightlens.sources.storage import read_table, table_location
 from freightlens.sources.tables import catalog_database, read_raw, table_path
 
 REPORT_SCHEMA = "layer string, table_name string, rows_written bigint"
@@ -42,11 +41,10 @@ def ingest_bronze(spark: SparkSession, root: str, tables: list[str] | None = Non
         bad = mismatched_columns(declared, found.schema)
         if bad:
             raise SchemaMismatchError(f"{name}: missing or mistyped columns {bad}")
-        df, obs = observed(read_raw(spark, root, name), [], f"bronze_{name}")
-        dest = table_location(spark, root, "bronze", name)
-        write_table(df, dest)
-        rows = obs.get["rows"]
-        report.append((name, rows, read_table(spark, dest).count(), len(bad)))
+        seen = Observation(f"bronze_{name}_read")
+        read = read_raw(spark, root, name).observe(seen, F.count(F.lit(1)).alias("n"))
+        _, written = publish_counted(spark, root, "bronze", name, read)
+        report.append((name, seen.get["n"], written, len(bad)))
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_written bigint, columns_mismatched bigint")
 
@@ -58,14 +56,11 @@ def _bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
 def build_silver(spark: SparkSession, root: str) -> list[tuple[str, str, int]]:
     """Write silver waybills and flight utilisation, each with its expectation counts."""
     b = {n: _bronze(spark, root, n) for n in ("awb_raw", "forwarders", "commodities", "flight_schedule")}
-    written = [
-        ("awb_enriched", publish_awb_silver(spark, root, b["awb_raw"], b["forwarders"], b["commodities"],
-                                            b["flight_schedule"])),
-        ("flight_utilization", publish(spark, root, "silver", "flight_utilization",
-                                       silver.flight_utilization(b["flight_schedule"], b["awb_raw"]),
-                                       silver.utilization_expectations())),
-    ]
-    return [("silver", name, df.count()) for name, df in written]
+    _, awbs = publish_awb_silver(spark, root, b["awb_raw"], b["forwarders"], b["commodities"], b["flight_schedule"])
+    _, flights = publish_counted(spark, root, "silver", "flight_utilization",
+                                 silver.flight_utilization(b["flight_schedule"], b["awb_raw"]),
+                                 silver.utilization_expectations())
+    return [("silver", "awb_enriched", awbs), ("silver", "flight_utilization", flights)]
 
 
 def silver_awb(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +79,7 @@ def build_gold(spark: SparkSession, root: str) -> list[tuple[str, str, int]]:
         "competitor_benchmark": gold.competitor_benchmark(_bronze(spark, root, "competitor_rates"), enriched, anchor),
     }
     checks = {"load_factor_trends": gold.load_factor_expectations()}
-    return [("gold", name, publish(spark, root, "gold", name, df, checks.get(name)).count())
+    return [("gold", name, publish_counted(spark, root, "gold", name, df, checks.get(name))[1])
             for name, df in tables.items()]
 
 

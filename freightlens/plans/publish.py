@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.operators import silver
 from freightlens.operators.expectations import Expectation, enforce, observed
-from freightlens.sources.storage import read_table, table_location, write_table
+from freightlens.sources.storage import read_version, table_location, write_table
 
 EXPECTATION_SCHEMA = "expectation string, action string, passed bigint, failed bigint"
 
@@ -18,28 +19,35 @@ def _write_counts(spark: SparkSession, root: str, layer: str, name: str, checks:
                 table_location(spark, root, layer, f"{name}_expectations"))
 
 
-def publish(spark: SparkSession, root: str, layer: str, name: str, df: DataFrame,
-            checks: list[Expectation] | None = None) -> DataFrame:
-    """Replace table ``layer/name`` with ``df`` and return the written table.
+def publish_counted(spark: SparkSession, root: str, layer: str, name: str, df: DataFrame,
+                    checks: list[Expectation] | None = None) -> tuple[DataFrame, int]:
+    """Replace table ``layer/name`` with ``df``; return the written table and its row count.
 
-    With ``checks``, their failure counts come from the same write (no second
-    pass over the data) and are stored in ``layer/name_expectations``;
-    ``drop`` checks also remove failing rows.
+    The count and, with ``checks``, their failure counts come from the same
+    write (no second pass over the data); the failure counts are stored in
+    ``layer/name_expectations``; ``drop`` checks also remove failing rows.
     """
     path = table_location(spark, root, layer, name)
-    if checks:
-        df, obs = observed(df, checks, f"{layer}_{name}")
-        df = enforce(df, checks)
-    write_table(df, path)
+    checks = checks or []
+    df, obs = observed(df, checks, f"{layer}_{name}")
+    kept, written = enforce(df, checks), Observation(f"{layer}_{name}_written")
+    kept = kept.observe(written, F.count(F.lit(1)).alias("rows"))
+    version = write_table(kept, path)
     if checks:
         _write_counts(spark, root, layer, name, checks, obs.get)
-    return read_table(spark, path)
+    return read_version(spark, path, version), written.get["rows"]
+
+
+def publish(spark: SparkSession, root: str, layer: str, name: str, df: DataFrame,
+            checks: list[Expectation] | None = None) -> DataFrame:
+    """Replace table ``layer/name`` with ``df`` and return the written table."""
+    return publish_counted(spark, root, layer, name, df, checks)[0]
 
 
 def publish_awb_silver(spark: SparkSession, root: str, awb_raw: DataFrame, forwarders: DataFrame,
-                       commodities: DataFrame, flight_schedule: DataFrame) -> DataFrame:
+                       commodities: DataFrame, flight_schedule: DataFrame) -> tuple[DataFrame, int]:
     """Write silver waybills (latest valid message per AWB, with merge columns) and their
-    expectation counts, evaluated before the drop; returns the written table."""
+    expectation counts, evaluated before the drop; returns the written table and its rows."""
     rows = silver.awb_enriched_unfiltered(awb_raw, forwarders, commodities, flight_schedule)
     rows = rows.select(*silver.AWB_ENRICHED_COLUMNS, *silver.MERGE_COLUMNS)
-    return publish(spark, root, "silver", "awb_enriched", rows, silver.awb_expectations())
+    return publish_counted(spark, root, "silver", "awb_enriched", rows, silver.awb_expectations())

@@ -94,9 +94,14 @@ def committed_versions(spark: SparkSession, path: str) -> list[tuple[str, str |
     return sorted((r["version"], r["key"]) for r in commits.collect())
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str) -> str:
     """Replace the table at ``path`` with ``df``: a new committed version becomes current."""
-    write_version(df, path)
+    return write_version(df, path)
+
+
+def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
+    """One committed version of the table at ``path`` (as returned by ``write_table``)."""
+    return spark.read.parquet(f"{path}/data/{version}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
