@@ -1,4 +1,4 @@
-"""Writing job results as tables: replace, record expectation counts, read back."""
+"""Writing job results as tables: replace, record counts with the commit, read back."""
 
 from __future__ import annotations
 
@@ -7,34 +7,34 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import silver
 from freightlens.operators.expectations import Expectation, enforce, observed
-from freightlens.sources.storage import read_version, table_location, write_table
+from freightlens.sources.storage import commit_metrics, read_version, table_location, write_version
 
 EXPECTATION_SCHEMA = "expectation string, action string, passed bigint, failed bigint"
 
 
-def _write_counts(spark: SparkSession, root: str, layer: str, name: str, checks: list[Expectation],
-                  metrics: dict) -> None:
-    rows = [(e.name, e.action, metrics["rows"] - metrics[e.name], metrics[e.name]) for e in checks]
-    write_table(spark.createDataFrame(rows, EXPECTATION_SCHEMA).coalesce(1),
-                table_location(spark, root, layer, f"{name}_expectations"))
-
-
 def publish_counted(spark: SparkSession, root: str, layer: str, name: str, df: DataFrame,
                     checks: list[Expectation] | None = None) -> tuple[DataFrame, int]:
     """Replace table ``layer/name`` with ``df``; return the written table and its row count.
 
-    The count and, with ``checks``, their failure counts come from the same
-    write (no second pass over the data); the failure counts are stored in
-    ``layer/name_expectations``; ``drop`` checks also remove failing rows.
+    The row count and, with ``checks``, the passed/failed counts of each
+    check come from the same write (no second pass over the data) and are
+    stored with the version's commit; ``drop`` checks also remove failing
+    rows (counts are taken before the drop).
     """
     path = table_location(spark, root, layer, name)
     checks = checks or []
-    df, obs = observed(df, checks, f"{layer}_{name}")
-    kept, written = enforce(df, checks), Observation(f"{layer}_{name}_written")
-    kept = kept.observe(written, F.count(F.lit(1)).alias("rows"))
-    version = write_table(kept, path)
-    if checks:
-        _write_counts(spark, root, layer, name, checks, obs.get)
+    df, evaluated = observed(df, checks, f"{layer}_{name}")
+    written = Observation(f"{layer}_{name}_written")
+    kept = enforce(df, checks).observe(written, F.count(F.lit(1)).alias("rows"))
+
+    def facts() -> dict:
+        m = evaluated.get
+        return {
+            "rows_written": written.get["rows"],
+            "expectations": [[e.name, e.action, m["rows"] - m[e.name], m[e.name]] for e in checks],
+        }
+
+    version = write_version(kept, path, metrics=facts)
     return read_version(spark, path, version), written.get["rows"]
 
 
@@ -44,10 +44,16 @@ def publish(spark: SparkSession, root: str, layer: str, name: str, df: DataFrame
     return publish_counted(spark, root, layer, name, df, checks)[0]
 
 
+def expectation_counts(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """Passed and failed counts of the checks recorded with the current version of a table."""
+    rows = commit_metrics(spark, table_location(spark, root, layer, name)).get("expectations", [])
+    return spark.createDataFrame([tuple(r) for r in rows], EXPECTATION_SCHEMA)
+
+
 def publish_awb_silver(spark: SparkSession, root: str, awb_raw: DataFrame, forwarders: DataFrame,
                        commodities: DataFrame, flight_schedule: DataFrame) -> tuple[DataFrame, int]:
-    """Write silver waybills (latest valid message per AWB, with merge columns) and their
-    expectation counts, evaluated before the drop; returns the written table and its rows."""
+    """Write silver waybills (latest valid message per AWB, with merge columns) with the counts
+    of their expectations, evaluated before the drop; returns the written table and its rows."""
     rows = silver.awb_enriched_unfiltered(awb_raw, forwarders, commodities, flight_schedule)
     rows = rows.select(*silver.AWB_ENRICHED_COLUMNS, *silver.MERGE_COLUMNS)
     return publish_counted(spark, root, "silver", "awb_enriched", rows, silver.awb_expectations())

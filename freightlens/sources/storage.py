@@ -11,6 +11,7 @@ stops and asks for the setting instead of writing to a machine-local disk.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import tempfile
 import time
@@ -70,22 +71,40 @@ def _commits(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_version(df: DataFrame, path: str, key: str | None = None) -> str:
+def write_version(df: DataFrame, path: str, key: str | None = None, metrics: dict | None = None) -> str:
     """Write ``df`` as a new version of the table at ``path``, then commit it.
 
     Data goes to ``path/data/<version>``; only after that write succeeds is a
-    commit row (version, key) appended to ``path/commits``. Readers see
-    committed versions only, so a stopped write is never visible, and
-    nothing already written is removed.
+    commit row (version, key, metrics as JSON) appended to ``path/commits``.
+    Readers see committed versions only, so a stopped write is never
+    visible, and nothing already written is removed. ``metrics`` may be a
+    callable returning the dict once the data is written (for instance
+    observation results of the write itself).
     """
     version = new_version()
     df.write.mode("errorifexists").format("parquet").save(f"{path}/data/{version}")
     spark = df.sparkSession
-    spark.createDataFrame([(version, key)], "version string, key string").coalesce(1).write.mode(
-        "append").parquet(f"{path}/commits")
+    facts = metrics() if callable(metrics) else metrics
+    row = spark.range(1).select(
+        F.lit(version).alias("version"),
+        F.lit(key).cast("string").alias("key"),
+        F.lit(json.dumps(facts or {}, sort_keys=True)).alias("metrics"),
+    )
+    row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
     return version
 
 
+def commit_metrics(spark: SparkSession, path: str, version: str | None = None) -> dict:
+    """The metrics recorded with a committed version (default: the current one)."""
+    commits = _commits(spark, path)
+    if commits is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    if version is None:
+        version = commits.agg(F.max("version")).first()[0]
+    row = commits.filter(F.col("version") == version).select("metrics").first()
+    return json.loads(row["metrics"]) if row and row["metrics"] else {}
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[tuple[str, str | None]]:
     """(version, key) of every committed version, newest last (one row per commit; small)."""
     commits = _commits(spark, path)

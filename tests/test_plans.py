@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from freightlens.operators.gates import QualityGateError, enforce_gates, quality_gates
 from freightlens.plans import jobs, medallion, stream_jobs
+from freightlens.plans.publish import expectation_counts
 from freightlens.plans.context import FreightData
 from freightlens.sources.schemas import RAW_SCHEMAS
 from freightlens.sources.storage import read_table, table_location
@@ -59,7 +60,7 @@ def test_medallion_rerun_gives_same_tables(spark, sf0001):
                                                               "competitor_benchmark")])
     assert written[("silver", "awb_enriched")] == jobs.awb_enriched(spark, sf0001).count()
     assert written[("bronze", "awb_raw")] == read_raw(spark, sf0001, "awb_raw").count()
-    expectations = read_table(spark, table_location(spark, sf0001, "silver", "awb_enriched_expectations"))
+    expectations = expectation_counts(spark, sf0001, "silver", "awb_enriched")
     assert _rows(expectations) == _rows(jobs.awb_enriched_dropped(spark, sf0001))
 
 
@@ -177,13 +178,13 @@ def test_catalog_database_as_table_root(spark, sf0001):
 
 def test_written_tables_record_warning_counts(spark, odd):
     util = jobs.flight_utilization(spark, odd)
-    counts = read_table(spark, table_location(spark, odd, "silver", "flight_utilization_expectations")).first()
+    counts = expectation_counts(spark, odd, "silver", "flight_utilization").first()
     outside = util.filter(~((F.col("load_factor") >= 0) & (F.col("load_factor") <= 1.5))).count()
     assert (counts["expectation"], counts["failed"], counts["passed"] + counts["failed"]) == \
         ("load_factor_in_range", outside, util.count())
     trends = jobs.load_factor_trends(spark, odd)
-    lanes = read_table(spark, table_location(spark, odd, "gold", "load_factor_trends_expectations")).first()
+    lanes = expectation_counts(spark, odd, "gold", "load_factor_trends").first()
     assert lanes["failed"] == trends.filter(F.col("lane").isNull()).count()
     jobs.awb_enriched(spark, odd)
-    silver_counts = read_table(spark, table_location(spark, odd, "silver", "awb_enriched_expectations"))
+    silver_counts = expectation_counts(spark, odd, "silver", "awb_enriched")
     assert _rows(silver_counts) == _rows(jobs.awb_enriched_dropped(spark, odd))
