@@ -1,24 +1,26 @@
 """One function per job, each taking ``(spark, root)``.
 
-``root`` is a folder with one parquet file per raw table. Every job returns
-a DataFrame; jobs that also maintain tables (bronze load, medallion build,
-quote capture, snapshots, streams) write under the session's warehouse
-folder (see ``freightlens.sources.storage``) and return a report of what they
-wrote.
+``root`` is a table root (a folder with one parquet file per raw table, or
+``catalog:<database>``). Every job returns a DataFrame. Jobs whose result is
+a maintained table (silver and gold tables, clean schedule, quarantine,
+latest rates, merged silver, quotes, inbox status, snapshots, index, model,
+quote drafts) write it as a new committed version under the session's
+warehouse folder (see ``freightlens.sources.storage``) and return the
+written table; the bronze load and the medallion build return a report of
+what they wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import analytics, audits, gold, inbox, knowledge, market, model, quote, silver
 from freightlens.plans import medallion, operational
-from freightlens.plans.publish import publish, publish_awb_silver
 from freightlens.plans.context import FreightData
-from freightlens.sources.storage import committed_versions, new_version, read_table, table_location, write_table
+from freightlens.plans.publish import publish, publish_awb_silver
+from freightlens.sources.storage import commit_version, committed_versions, new_version, table_location
 from freightlens.sources.tables import read_raw
 
 # Cut-off between the stored silver table and the newly arrived batch in awb_upsert.
@@ -285,9 +287,7 @@ def quote_rfqs(spark: SparkSession, root: str, yield_model: PipelineModel | None
         predictions = _rfq_predictions(d, yield_model)
     quotes = quote.quote_rfqs(d.raw.rfq_inbox, d.flights, d.raw.awb_raw, d.enriched, d.anchor,
                               d.raw.competitor_rates, predictions)
-    path = table_location(spark, root, "gold", "quote_drafts")
-    write_table(quotes, path)
-    return read_table(spark, path)
+    return publish(spark, root, "gold", "quote_drafts", quotes)
 
 
 def quote_context_text(spark: SparkSession, root: str) -> DataFrame:
@@ -327,9 +327,7 @@ def kb_sync(spark: SparkSession, root: str) -> DataFrame:
 def kb_index_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Apply the sync to the index: write the refreshed index table and return it."""
     refreshed = knowledge.kb_index_refresh(read_raw(spark, root, "knowledge_base"), read_raw(spark, root, "kb_index"))
-    path = table_location(spark, root, "ai", "kb_index")
-    write_table(refreshed, path)
-    return read_table(spark, path)
+    return publish(spark, root, "ai", "kb_index", refreshed)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -365,23 +363,21 @@ def _model_path(spark: SparkSession, root: str) -> str:
     return table_location(spark, root, "models", f"yield_model_{MODEL_LAYOUT}")
 
 
-def _training_set(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+def _training_set(spark: SparkSession, root: str) -> DataFrame:
     """Yield features written once per run (cuts lineage for the many GBT passes)."""
     d = FreightData(spark, root)
-    path = table_location(spark, root, "silver", "yield_features")
-    write_table(model.yield_features(d.enriched, d.utilization), path)
-    return read_table(spark, path), path
+    return publish(spark, root, "silver", "yield_features", model.yield_features(d.enriched, d.utilization))
 
 
 def train_yield_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the GBT rate model, save it for scoring, and report hold-out error."""
-    features, _ = _training_set(spark, root)
+    features = _training_set(spark, root)
     fitted = model.fit_yield_model(features)
     _save_model(spark, root, fitted)
     metrics = model.holdout_metrics(fitted, features)
-    path = table_location(spark, root, "models", "yield_model_metrics")
-    write_table(metrics.withColumn("params", F.lit(str(model.GBT_PARAMS))), path)
-    return read_table(spark, path).drop("params")
+    written = publish(spark, root, "models", "yield_model_metrics",
+                      metrics.withColumn("params", F.lit(str(model.GBT_PARAMS))))
+    return written.drop("params")
 
 
 def _save_model(spark: SparkSession, root: str, fitted: PipelineModel) -> None:
@@ -389,8 +385,7 @@ def _save_model(spark: SparkSession, root: str, fitted: PipelineModel) -> None:
     base = _model_path(spark, root)
     version = new_version()
     fitted.write().save(f"{base}/data/{version}")
-    spark.createDataFrame([(version, None)], "version string, key string").coalesce(1).write.mode(
-        "append").parquet(f"{base}/commits")
+    commit_version(spark, base, version, metrics={"params": model.GBT_PARAMS})
 
 
 def load_yield_model(spark: SparkSession, root: str) -> PipelineModel:

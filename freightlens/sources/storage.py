@@ -71,26 +71,30 @@ def _commits(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_version(df: DataFrame, path: str, key: str | None = None, metrics: dict | None = None) -> str:
+def commit_version(spark: SparkSession, path: str, version: str, key: str | None = None,
+                   metrics: dict | None = None) -> None:
+    """Append the commit row that makes ``path/data/<version>`` visible to readers."""
+    row = spark.range(1).select(
+        F.lit(version).alias("version"),
+        F.lit(key).cast("string").alias("key"),
+        F.lit(json.dumps(metrics or {}, sort_keys=True)).alias("metrics"),
+    )
+    row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def write_version(df: DataFrame, path: str, key: str | None = None, metrics=None) -> str:
     """Write ``df`` as a new version of the table at ``path``, then commit it.
 
     Data goes to ``path/data/<version>``; only after that write succeeds is a
     commit row (version, key, metrics as JSON) appended to ``path/commits``.
     Readers see committed versions only, so a stopped write is never
-    visible, and nothing already written is removed. ``metrics`` may be a
-    callable returning the dict once the data is written (for instance
+    visible, and nothing already written is removed. ``metrics`` is a dict,
+    or a callable returning one once the data is written (for instance
     observation results of the write itself).
     """
     version = new_version()
     df.write.mode("errorifexists").format("parquet").save(f"{path}/data/{version}")
-    spark = df.sparkSession
-    facts = metrics() if callable(metrics) else metrics
-    row = spark.range(1).select(
-        F.lit(version).alias("version"),
-        F.lit(key).cast("string").alias("key"),
-        F.lit(json.dumps(facts or {}, sort_keys=True)).alias("metrics"),
-    )
-    row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    commit_version(df.sparkSession, path, version, key, metrics() if callable(metrics) else metrics)
     return version
 
 
