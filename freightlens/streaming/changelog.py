@@ -1,12 +1,13 @@
 """Changelog tables written by streams: idempotent per batch, merged on read.
 
 Each micro-batch writes the keys it changed as one committed version of
-``<path>/changes`` under the batch id; a batch written again after a stop
-adds a newer version for the same batch id, which replaces the earlier one
-for readers (nothing is deleted). Every ``SNAPSHOT_EVERY`` batches the
-current table is also written whole to ``<path>/snapshots``; readers take
-the newest snapshot plus the changes after it, so a read never scans the
-whole history however long the stream runs.
+``<path>/changes/<epoch>`` under the batch id (an epoch is a run of
+``SNAPSHOT_EVERY`` batches); a batch written again after a stop adds a
+newer version for the same batch id, which replaces the earlier one for
+readers (nothing is deleted). At the end of every epoch the current table
+is also written whole to ``<path>/snapshots``. Readers take the newest
+snapshot plus the changes of the epochs after it, so neither the data read
+nor the commit logs listed grow with the age of the stream.
 """
 
 from __future__ import annotations
@@ -34,21 +35,31 @@ def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def _epoch_path(path: str, epoch: int) -> str:
+    return f"{path}/changes/{epoch:010d}"
+
+
 def _state(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
     snaps = _newest_per_batch(spark, f"{path}/snapshots", upto)
     start = max(snaps) if snaps else None
-    changes = {b: v for b, v in _newest_per_batch(spark, f"{path}/changes", upto).items()
-               if start is None or b > start}
     paths = [f"{path}/snapshots/data/{snaps[start]}"] if start is not None else []
-    paths += [f"{path}/changes/data/{v}" for _, v in sorted(changes.items())]
+    epoch = 0 if start is None else (start + 1) // SNAPSHOT_EVERY
+    while True:
+        changes = _newest_per_batch(spark, _epoch_path(path, epoch), upto)
+        if not changes:
+            break
+        paths += [f"{_epoch_path(path, epoch)}/data/{v}" for b, v in sorted(changes.items())
+                  if start is None or b > start]
+        epoch += 1
     if not paths:
         return None
     return _newest(spark.read.parquet(*paths), keys)
 
 
 def write_changes(changes: DataFrame, batch_id: int, path: str, keys: list[str] | None = None) -> None:
-    """Record the keys changed by ``batch_id``; every SNAPSHOT_EVERY batches also write a snapshot."""
-    write_version(changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), f"{path}/changes", str(batch_id))
+    """Record the keys changed by ``batch_id``; at the end of each epoch also write a snapshot."""
+    rows = changes.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    write_version(rows, _epoch_path(path, batch_id // SNAPSHOT_EVERY), str(batch_id))
     if keys and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
         state = _state(changes.sparkSession, path, keys, upto=batch_id)
         snapshot = state.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))

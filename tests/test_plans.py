@@ -164,6 +164,7 @@ def test_changelog_snapshots_keep_reads_equal(spark, monkeypatch):
     state = {r["k"]: r["v"] for r in changelog.current_state(spark, path, ["k"]).collect()}
     assert state == {"a": 5, "b": 4, "c": 3, "d": 5}
     assert os.path.isdir(f"{path}/snapshots/data")
+    assert sorted(os.listdir(f"{path}/changes")) == [f"{e:010d}" for e in range(3)]   # epochs of 2 batches
 
 
 def test_catalog_database_as_table_root(spark, sf0001):
