@@ -181,7 +181,7 @@ def nlq_premium_growth(enriched: DataFrame, anchor: Column, n: int = 10) -> Data
     )
 
 
-# Reference SQL (DuckDB) of the reports; the test suite compares the operators with it.
+# The same results of the reports stated as DuckDB SQL; the test suite compares the operators with it.
 
 _E = f"e AS ({AWB_ENRICHED_SQL}), anchor AS (SELECT max(flight_date) AS d FROM e)"
 

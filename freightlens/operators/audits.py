@@ -129,7 +129,7 @@ def dimension_key_check(forwarders: DataFrame, flight_schedule: DataFrame, awb_r
     )
 
 
-# Reference SQL (DuckDB) of the audits; the test suite compares the operators with it.
+# The same results of the audits stated as DuckDB SQL; the test suite compares the operators with it.
 
 AWB_CORRECTIONS_SQL = """
 WITH v AS (SELECT awb_number, count(*) AS distinct_versions FROM (SELECT DISTINCT * FROM awb_raw) GROUP BY awb_number),

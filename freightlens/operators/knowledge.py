@@ -199,7 +199,7 @@ def rules_retrieval_fallback(knowledge_base: DataFrame, n: int = 4) -> DataFrame
                        excerpt("content").alias("excerpt"))
 
 
-# Reference SQL (DuckDB); the test suite compares the operators with it.
+# The same results stated as DuckDB SQL; the test suite compares the operators with it.
 
 KB_TAGS_SQL = """
 SELECT tag, count(DISTINCT doc_id) AS doc_count

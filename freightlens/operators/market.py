@@ -124,7 +124,7 @@ def lane_monthly_approx(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB); the test suite compares the operators with it.
+# The same results stated as DuckDB SQL; the test suite compares the operators with it.
 
 COMPETITOR_LATEST_RATES_SQL = """
 WITH u AS (

@@ -194,7 +194,7 @@ def merge_awb_batch(existing: DataFrame, batch_raw: DataFrame, forwarders: DataF
     )
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) stating what
+# The same results stated as DuckDB SQL (over views named after the raw tables): what
 # the silver tables hold; the test suite compares the operators with it.
 
 LATEST_AWB_SQL = """

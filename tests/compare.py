@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL over the same parquet files."""
+"""Comparing a Spark result with a DuckDB SQL statement over the same parquet files."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job's result equals its reference SQL run by DuckDB over the same tables."""
+"""Each job's result equals its DuckDB SQL statement run over the same tables."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_sql(spark, sf001, name):
     job, sql, keys, rounded = CASES[name]
     assert_matches(job(spark, sf001), sf001, sql, keys, rounded)
 
@@ -50,7 +50,7 @@ def test_matches_reference_sql(spark, sf001, name):
 # either message may be kept; only jobs that do not depend on that choice
 # are compared row for row there (the laws in test_laws cover the rest).
 @pytest.mark.parametrize("name", ["flight_schedule_clean", "flight_utilization", "load_factor_trends"])
-def test_odd_rows_match_reference_sql(spark, odd, name):
+def test_odd_rows_match_duckdb_sql(spark, odd, name):
     job, sql, keys, rounded = CASES[name]
     assert_matches(job(spark, odd), odd, sql, keys, rounded)
 
@@ -98,7 +98,7 @@ MORE_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(MORE_CASES))
-def test_more_jobs_match_reference_sql(spark, sf001, name):
+def test_more_jobs_match_duckdb_sql(spark, sf001, name):
     job, sql, keys, rounded = MORE_CASES[name]
     assert_matches(job(spark, sf001), sf001, sql, keys, rounded)
 
