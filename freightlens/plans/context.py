@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from freightlens.functions.anchors import as_of
 from freightlens.functions.memo import remembered
 from freightlens.operators import gold, silver
+from freightlens.sources.storage import read_table, table_location
 from freightlens.sources.tables import RawTables
 
 
@@ -23,9 +24,26 @@ class FreightData:
 
     def __init__(self, spark: SparkSession, root: str, as_of_date=None):
         self.spark = spark
+        self.root = root
         self.raw = RawTables(spark, root)
         self.as_of_date = as_of_date
 
+    @classmethod
+    def from_written_silver(cls, spark: SparkSession, root: str, as_of_date=None) -> "FreightData":
+        """Inputs whose silver tables are the ones the batch build last committed.
+
+        Reports then scan the written silver (pruned, filtered at the scan)
+        instead of recomputing the latest-message window over all raw
+        waybills; the anchor is the newest flight date of that table.
+        """
+        data = cls(spark, root, as_of_date)
+        data.__dict__["enriched"] = read_table(
+            spark, table_location(spark, root, "silver", "awb_enriched")).select(*silver.AWB_ENRICHED_COLUMNS)
+        data.__dict__["utilization"] = read_table(spark, table_location(spark, root, "silver", "flight_utilization"))
+        if as_of_date is None:
+            data.__dict__["anchor"] = F.lit(data.enriched.agg(F.max("flight_date")).first()[0]).cast("date")
+        return data
+
     @cached_property
     def flights(self) -> DataFrame:
         return silver.flight_schedule_clean(self.raw.flight_schedule)

@@ -189,3 +189,16 @@ def test_written_tables_record_warning_counts(spark, odd):
     jobs.awb_enriched(spark, odd)
     silver_counts = expectation_counts(spark, odd, "silver", "awb_enriched")
     assert _rows(silver_counts) == _rows(jobs.awb_enriched_dropped(spark, odd))
+
+
+def test_reports_from_written_silver_equal_reports_from_raw(spark, sf0001):
+    from freightlens.operators import analytics
+    medallion.medallion_build(spark, sf0001)
+    written = FreightData.from_written_silver(spark, sf0001)
+    fresh = FreightData(spark, sf0001)
+    for report in (lambda d: analytics.kpi_summary(d.enriched, d.utilization, d.anchor),
+                   lambda d: analytics.monthly_trend(d.enriched, d.anchor),
+                   lambda d: analytics.nlq_soft_lanes(d.utilization, d.anchor)):
+        def rounded(df):
+            return _rows(df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]))
+        assert rounded(report(written)) == rounded(report(fresh))
