@@ -114,8 +114,9 @@ def nlq_top_forwarders(spark: SparkSession, root: str) -> DataFrame:
     return analytics.nlq_top_forwarders(FreightData(spark, root).forwarder_performance)
 
 
-def nlq_lane_position(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.nlq_lane_position(FreightData(spark, root).benchmark)
+def nlq_lane_position(spark: SparkSession, root: str, origin: str = "KVR", destination: str = "NQA",
+                      commodity: str = "PHX") -> DataFrame:
+    return analytics.nlq_lane_position(FreightData(spark, root).benchmark, origin, destination, commodity)
 
 
 def nlq_soft_lanes(spark: SparkSession, root: str) -> DataFrame:
@@ -224,14 +225,14 @@ def parsed_triage(spark: SparkSession, root: str) -> DataFrame:
     return inbox.parsed_triage(read_raw(spark, root, "triage_replies"))
 
 
-def rfq_inbox_triaged(spark: SparkSession, root: str) -> DataFrame:
+def rfq_inbox_triaged(spark: SparkSession, root: str, status: str = "pending_quote", limit: int = 50) -> DataFrame:
     r = FreightData(spark, root).raw
-    return inbox.rfq_inbox_triaged(r.rfq_inbox, r.commodities, r.triage_replies)
+    return inbox.rfq_inbox_triaged(r.rfq_inbox, r.commodities, r.triage_replies, status, limit)
 
 
-def rfq_detail(spark: SparkSession, root: str) -> DataFrame:
+def rfq_detail(spark: SparkSession, root: str, rfq_ids: list[str] | None = None) -> DataFrame:
     r = FreightData(spark, root).raw
-    return inbox.rfq_detail(r.rfq_inbox, r.commodities)
+    return inbox.rfq_detail(r.rfq_inbox, r.commodities, rfq_ids)
 
 
 def rfq_priority(spark: SparkSession, root: str) -> DataFrame:
