@@ -18,7 +18,7 @@ from freightlens.streaming import streams
 
 # Layout version of stream state and changelogs: a checkpoint written by another
 # state layout is never resumed; a new layout starts its own folders.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _folders(spark: SparkSession, root: str, name: str) -> tuple[str, str]:

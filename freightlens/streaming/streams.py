@@ -37,28 +37,33 @@ def _start(updates: DataFrame, handle, checkpoint: str, trigger: dict, name: str
 
 def start_awb_enrich(stream: DataFrame, forwarders: DataFrame, commodities: DataFrame, flight_schedule: DataFrame,
                      checkpoint: str, changelog: str, metrics: str, trigger: dict | None = None) -> StreamingQuery:
-    """Latest message per AWB kept in state; each batch enriches and checks the AWBs it changed."""
-    cols = [c for c in stream.columns]
+    """Latest message per AWB kept in state; each batch enriches and checks the AWBs it changed.
+
+    The state holds only the message columns that reach silver (plus arrival
+    time and tie-break hash), never the free-text ones.
+    """
+    carried = [c for c in silver.SILVER_RAW_COLUMNS if c != "awb_number"]
     latest = (
         silver.with_message_hash(stream)
         .groupBy("awb_number")
-        .agg(F.max(F.struct("ingested_at", "message_hash", *[c for c in cols if c not in ("awb_number",
-                                                                                           "ingested_at")]))
-             .alias("m"))
+        .agg(F.max(F.struct("ingested_at", "message_hash", *carried)).alias("m"))
         .select("awb_number", "m.*")
     )
     flights = silver.flight_schedule_clean(flight_schedule)
     checks = silver.awb_expectations()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = silver.enrich(batch, forwarders, commodities, flights)
-        valid = F.lit(True)
-        for e in checks:
-            if e.action == "drop":
-                valid = valid & e.holds()
-        write_changes(rows.select(*silver.AWB_ENRICHED_COLUMNS, *silver.MERGE_COLUMNS, valid.alias("_valid")),
-                      batch_id, changelog, ["awb_number"])
-        write_changes(expectation_report(rows, checks), batch_id, metrics)
+        rows = silver.enrich(batch, forwarders, commodities, flights).persist()
+        try:
+            valid = F.lit(True)
+            for e in checks:
+                if e.action == "drop":
+                    valid = valid & e.holds()
+            write_changes(rows.select(*silver.AWB_ENRICHED_COLUMNS, *silver.MERGE_COLUMNS, valid.alias("_valid")),
+                          batch_id, changelog, ["awb_number"])
+            write_changes(expectation_report(rows, checks), batch_id, metrics)
+        finally:
+            rows.unpersist()
 
     return _start(latest, handle, checkpoint, trigger or {"availableNow": True}, "awb_stream_enrich")
 
