@@ -3,20 +3,30 @@
 ``Window.orderBy`` with no partition moves every row into a single task.
 ``with_position`` instead range-partitions the rows on the sort keys, numbers
 rows inside each partition, and adds the row counts of all earlier
-partitions (one small aggregate, one row per partition).
+partitions (one small aggregate, one row per partition). The input is
+checkpointed first, so the partition sizes and the numbered rows come from
+the same materialised rows, and the number of ranges follows the row count
+(about ``ROWS_PER_RANGE`` rows each) rather than the cluster size.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions.lineage import cut
+
+ROWS_PER_RANGE = 1_000_000
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1-based place of each row in ``order`` (a total order)."""
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    rows = cut(df)
+    parts = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_RANGE)))
     ranged = (
-        df.repartitionByRange(parts, *order)
+        rows.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

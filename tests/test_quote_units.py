@@ -124,8 +124,10 @@ def test_approximate_median_and_percentiles_within_tolerance(spark):
         assert any(abs(p - target) <= max(1, 0.01 * n) for p in positions)
 
 
-def test_position_helper_matches_sorting(spark):
+def test_position_helper_matches_sorting(spark, monkeypatch):
+    from freightlens.functions import ordering
     from freightlens.functions.ordering import with_position
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 50)       # several ranges for 500 rows
     rng = random.Random(5)
     rows = [(i, rng.choice([None, "a", "b", "c"]), float(rng.randint(0, 20))) for i in range(500)]
     df = spark.createDataFrame(rows, "id int, name string, v double").repartition(7)
