@@ -202,3 +202,12 @@ def test_reports_from_written_silver_equal_reports_from_raw(spark, sf0001):
         def rounded(df):
             return _rows(df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]))
         assert rounded(report(written)) == rounded(report(fresh))
+
+
+def test_kb_sync_applies_its_changes_to_the_index(spark, sf0001):
+    from freightlens.operators import knowledge
+    changes = {r["change"] for r in jobs.kb_sync(spark, sf0001).collect()}
+    assert changes - {"unchanged"}                       # the sample has work to do
+    index = read_table(spark, table_location(spark, sf0001, "ai", "kb_index"))
+    kb = read_raw(spark, sf0001, "knowledge_base")
+    assert {r["change"] for r in knowledge.kb_sync(kb, index).collect()} == {"unchanged"}
