@@ -2,12 +2,61 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freightlens.llm import toxicity
+from freightlens.llm.bpe import WordBpe, decoded, encoded
+from freightlens.llm.decontamination import leaked_items
+from freightlens.llm.language import held_out, identified_languages
+from freightlens.llm.licenses import license_statements
 from freightlens.llm.near_duplicates import near_duplicates
 from freightlens.llm.tables import read
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The word-level BPE file in ``folder``, by default the one named by TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return leaked_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encodes and decodes every document; token count and digests of ids and decoded text."""
+    bpe = WordBpe(tokenizer_file(tokenizers))
+    docs = decoded(encoded(read(spark, folder, "documents").select("doc_id", "text"), bpe).drop("text"), bpe)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return docs.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose three-word shingles overlap by 85 % or more, grouped."""
     return near_duplicates(read(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Fits on the labelled documents outside the held-out fifth and scores every document."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.scored(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents state."""
+    return license_statements(read(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from labelled ones."""
+    return identified_languages(read(spark, folder, "documents"))
