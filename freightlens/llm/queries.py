@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,12 @@ from freightlens.llm.language import held_out, identified_languages
 from freightlens.llm.licenses import license_statements
 from freightlens.llm.near_duplicates import near_duplicates
 from freightlens.llm.tables import read
+from freightlens.llm.url_filters import ALLOW, BLOCK, judged
+from freightlens.llm.warc import read_archives, write_archives
+from freightlens.sources.storage import shared_dir
 
+#: Hosts and paths that are decided by hand; everything else is left to mined rules.
+HOST_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -23,6 +29,18 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is blocked or allowed, and by which rule."""
+    return judged(read(spark, folder, "pages").select("page_id", "url"), HOST_RULES).drop("url")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages into web archives in the shared folder and returns what reading them back gives."""
+    path = f"{shared_dir(spark)}/llm/archives-{uuid.uuid4().hex}"
+    write_archives(read(spark, folder, "pages"), path)
+    return read_archives(spark, path).drop("url", "payload")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the items."""
     return leaked_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
