@@ -14,6 +14,7 @@ from freightlens.llm.decontamination import leaked_items
 from freightlens.llm.language import held_out, identified_languages
 from freightlens.llm.licenses import license_statements
 from freightlens.llm.near_duplicates import near_duplicates
+from freightlens.llm.nearest import nearest
 from freightlens.llm.tables import read
 from freightlens.llm.url_filters import ALLOW, BLOCK, judged
 from freightlens.llm.warc import read_archives, write_archives
@@ -75,6 +76,12 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return license_statements(read(spark, folder, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from labelled ones."""
     return identified_languages(read(spark, folder, "documents"))
