@@ -31,6 +31,8 @@ RIDGE = 1e-3
 FLAGS = 8192
 LONGEST = 3
 UNKNOWN = "und"
+#: Below this score of the best language a text resembles none of them.
+LEAST_SCORE = 0.4
 _ROWS = 512
 
 _LETTERS = np.full(256, 32, np.uint8)
@@ -167,3 +169,19 @@ def identified_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ids = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     return identified(ids, model, "text").select(
         id_col, held_out(F.col(id_col)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def with_language(docs: DataFrame, text_col: str = "text", language_col: str = "lang") -> DataFrame:
+    """``docs`` without the texts that hold no letter or resemble no language of the corpus.
+
+    The languages are those that label ``docs``; without any label only
+    texts without a letter go. The label of a text never decides about it.
+    """
+    model = fit(docs, text_col, language_col)
+    if model is None:
+        return docs.filter(F.col(text_col).cast("string").rlike(r"\p{L}"))
+    score, language = "lang_score", "lang_pred"
+    clash = {c: f"kept_{c}" for c in docs.columns if c in (score, language)}
+    found = identified(docs.withColumnsRenamed(clash), model, text_col)
+    found = found.filter((F.col(language) != UNKNOWN) & (F.col(score) >= LEAST_SCORE)).drop(score, language)
+    return found.withColumnsRenamed({v: k for k, v in clash.items()})

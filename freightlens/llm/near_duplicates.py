@@ -282,3 +282,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.col("id").alias(id_col), "n_shingles",
         F.when(F.col("id").isNull(), None).otherwise(F.coalesce("root", "id")).alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("root", "id"), F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the first document of each group of near-duplicates; all columns stay.
+
+    Documents without text or without an id are in no group and stay.
+    """
+    gone = near_duplicates(docs, shingle_words, percent, id_col, text_col).filter("NOT kept").select(F.col(id_col).alias("_gone"))
+    return docs.join(gone, docs[id_col].cast("long") == F.col("_gone"), "left_anti")

@@ -13,6 +13,7 @@ from freightlens.llm.bpe import WordBpe, decoded, encoded
 from freightlens.llm.decontamination import leaked_items
 from freightlens.llm.language import held_out, identified_languages
 from freightlens.llm.licenses import license_statements
+from freightlens.llm.lines import repeated_lines
 from freightlens.llm.near_duplicates import near_duplicates
 from freightlens.llm.nearest import nearest
 from freightlens.llm.tables import read
@@ -62,6 +63,11 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read(spark, folder, "documents"), shingle_words=3, percent=85)
 
 
+def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of the repeated lines of each document that has some."""
+    return repeated_lines(read(spark, folder, "documents")).drop("copy")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fits on the labelled documents outside the held-out fifth and scores every document."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
