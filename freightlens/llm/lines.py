@@ -249,9 +249,11 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Documents without a repeat stay as they are, byte for byte, also when
     their text is null or empty. All columns stay.
     """
-    found = repeated_lines(docs, id_col, text_col).toDF("_id", "_copy", "_repeated")
-    text = F.col(text_col).cast("string")
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_repeated", i))
-    cut = F.when(F.col("_repeated").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(found, docs[id_col].eqNullSafe(F.col("_id")) & (_copy(text) == F.col("_copy")), "left")
-    return joined.withColumn(text_col, cut).filter(F.col("_repeated").isNull() | F.col(text_col).rlike(r"\S")).select(*docs.columns)
+    found = repeated_lines(docs, id_col, text_col).toDF("id", "copy", "repeated")
+    # The row is packed so that no column of it can clash with those joined to it.
+    row = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
+    joined = row.join(found, row["row"][id_col].eqNullSafe(found["id"]) & (_copy(row["text"]) == found["copy"]), "left")
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("repeated", i))
+    joined = joined.withColumn("cut", F.when(F.col("repeated").isNotNull(), F.array_join(kept, "\n")))
+    joined = joined.filter(r"repeated IS NULL OR cut RLIKE '\\S'")
+    return joined.select(*(F.coalesce("cut", "text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

@@ -290,5 +290,6 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
 
     Documents without text or without an id are in no group and stay.
     """
-    gone = near_duplicates(docs, shingle_words, percent, id_col, text_col).filter("NOT kept").select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col].cast("long") == F.col("_gone"), "left_anti")
+    gone = near_duplicates(docs, shingle_words, percent, id_col, text_col).filter("NOT kept").select(F.col(id_col).alias("gone"))
+    row = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
+    return row.join(gone, row["id"] == gone["gone"], "left_anti").select("row.*")

@@ -101,17 +101,16 @@ def judged(pages: DataFrame, rules: dict[str, str], url_col: str = "url", otherw
     replaced.
     """
     url = F.col(url_col).cast("string")
-    parts = pages.withColumns({"_host": host(url), "_path": path(url)})
-    rule, verdict = curated(rules, F.col("_host"), F.col("_path"))
-    parts = parts.withColumns({"_rule": rule, "_label": verdict, "_words": words(F.col("_host"), F.col("_path"))})
-    labelled = parts.filter("_label IS NOT NULL").select(F.col("_words").alias("words"), F.col("_label").alias("verdict"))
-    sets = parts.filter("_label IS NULL").select(F.col("_words").alias("words")).distinct()
-    found = stored(matched(sets, mined_rules(labelled)))
     new = ["host", "path", "rule", "verdict", "mined_rule", "confidence"]
-    kept = [c for c in pages.columns if c not in new]
-    mined = F.col("_rule").isNull()
-    return parts.join(found.withColumnRenamed("words", "_words").withColumnsRenamed(
-        {"mined_rule": "_mined", "confidence": "_sure"}), "_words", "left").select(
-        *kept, F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_rule").alias("rule"),
-        F.coalesce("_label", "mined_verdict", F.lit(otherwise)).alias("verdict"),
-        F.when(mined, F.col("_mined")).alias("mined_rule"), F.when(mined, F.col("_sure")).alias("confidence"))
+    # The row is packed so that its columns cannot clash with the new ones.
+    parts = pages.select(F.struct(*[c for c in pages.columns if c not in new], F.lit(0).alias("packed")).alias("row"),
+                         host(url).alias("host"), path(url).alias("path"))
+    rule, verdict = curated(rules, F.col("host"), F.col("path"))
+    parts = parts.select("*", rule.alias("rule"), verdict.alias("label"), words(F.col("host"), F.col("path")).alias("words"))
+    labelled = parts.filter("label IS NOT NULL").select("words", F.col("label").alias("verdict"))
+    found = stored(matched(parts.filter("label IS NULL").select("words").distinct(), mined_rules(labelled)))
+    mined = F.col("rule").isNull()
+    return parts.join(found, "words", "left").select(
+        *(F.col("row")[c].alias(c) for c in pages.columns if c not in new), "host", "path", "rule",
+        F.coalesce("label", "mined_verdict", F.lit(otherwise)).alias("verdict"),
+        F.when(mined, F.col("mined_rule")).alias("mined_rule"), F.when(mined, F.col("confidence")).alias("confidence"))
