@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+MONTH_COLUMN = "flight_month_start"
+
+
 def as_of(df: DataFrame, column: str = "flight_date", as_of_date: str | dt.date | None = None) -> Column:
     """The anchor date as a column: an explicit date, or ``max(column)`` of ``df``."""
     if as_of_date is not None:
@@ -22,5 +25,13 @@ def as_of(df: DataFrame, column: str = "flight_date", as_of_date: str | dt.date
 
 
 def trailing(df: DataFrame, anchor: Column, days: int, column: str = "flight_date") -> DataFrame:
-    """Rows of ``df`` with ``column >= anchor - days``."""
-    return df.filter(F.col(column) >= F.date_sub(anchor, days))
+    """Rows of ``df`` with ``column >= anchor - days``.
+
+    Silver tables are stored by month of flight; the month is filtered too,
+    so older months are not read.
+    """
+    since = F.date_sub(anchor, days)
+    rows = df.filter(F.col(column) >= since)
+    if column == "flight_date" and MONTH_COLUMN in df.columns:
+        rows = rows.filter(F.col(MONTH_COLUMN) >= F.trunc(since, "month"))
+    return rows

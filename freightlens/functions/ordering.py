@@ -3,10 +3,10 @@
 ``Window.orderBy`` with no partition moves every row into a single task.
 ``with_position`` instead range-partitions the rows on the sort keys, numbers
 rows inside each partition, and adds the row counts of all earlier
-partitions (one small aggregate, one row per partition). The input is
-checkpointed first, so the partition sizes and the numbered rows come from
-the same materialised rows, and the number of ranges follows the row count
-(about ``ROWS_PER_RANGE`` rows each) rather than the cluster size.
+partitions (one small aggregate, one row per partition). The numbered rows
+are checkpointed, so partition sizes and result come from the same ranges,
+and the number of ranges follows the row count (about ``ROWS_PER_RANGE`` rows
+each) rather than the cluster size.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     """Add ``name`` = 1-based place of each row in ``order`` (a total order)."""
     rows = cut(df)
     parts = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_RANGE)))
-    ranged = (
+    # The numbered rows are kept: ranges come from a sample of the rows, so computing them
+    # once for the sizes and once more for the result could cut them at different places.
+    ranged = cut(
         rows.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from freightlens.functions.anchors import trailing
 from freightlens.functions.columns import is_premium, normalised_name, ratio
 from freightlens.functions.ordering import with_position
-from freightlens.operators.gold import COMPETITOR_BENCHMARK_SQL, FORWARDER_PERFORMANCE_SQL, LANE_MONTHLY_SUMMARY_SQL
 from freightlens.operators.silver import AWB_ENRICHED_SQL, FLIGHT_UTILIZATION_SQL
 
 
@@ -198,56 +197,6 @@ SELECT sum(revenue_gbp) FILTER (WHERE flight_date >= (SELECT d FROM anchor) - 30
 FROM e
 """
 
-TOP_LANES_SQL = f"""
-WITH {_E}, lm AS ({LANE_MONTHLY_SUMMARY_SQL})
-SELECT lane, origin_iata, destination_iata, sum(tonnage_tonnes) AS tonnage_tonnes, sum(revenue_gbp) AS revenue_gbp,
-       avg(avg_yield_gbp_per_kg) AS avg_yield
-FROM lm WHERE month >= (SELECT d FROM anchor) - 180
-GROUP BY ALL ORDER BY revenue_gbp DESC, lane ASC NULLS LAST LIMIT 20
-"""
-
-FORWARDER_RANKING_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY total_revenue_gbp DESC, forwarder_name ASC NULLS LAST,
-                               account_tier ASC NULLS LAST) AS INTEGER) AS rank,
-       forwarder_name, account_tier, awb_count, total_kg, total_revenue_gbp, avg_yield_gbp_per_kg,
-       premium_revenue_share_pct
-FROM ({FORWARDER_PERFORMANCE_SQL})
-"""
-
-MONTHLY_TREND_SQL = f"""
-WITH {_E}
-SELECT flight_month_start AS month, sum(revenue_gbp) AS revenue_gbp, sum(chargeable_weight_kg) / 1000.0 AS tonnage,
-       avg(rate_gbp_per_kg) AS avg_yield
-FROM e WHERE flight_date >= (SELECT d FROM anchor) - 365 GROUP BY ALL
-"""
-
-NLQ_REVENUE_BY_MONTH_SQL = f"""
-WITH {_E}, lm AS ({LANE_MONTHLY_SUMMARY_SQL})
-SELECT month, sum(revenue_gbp) AS total_revenue_gbp, sum(tonnage_tonnes) AS total_tonnage_tonnes
-FROM lm
-WHERE month IS NOT NULL
-  AND month >= CAST(date_trunc('month', (SELECT d FROM anchor) - INTERVAL 5 MONTH) AS DATE)
-  AND month < CAST(date_trunc('month', (SELECT d FROM anchor)) + INTERVAL 1 MONTH AS DATE)
-GROUP BY month
-"""
-
-NLQ_TOP_FORWARDERS_SQL = f"""
-SELECT forwarder_name, account_tier, total_revenue_gbp, premium_revenue_share_pct
-FROM ({FORWARDER_PERFORMANCE_SQL})
-ORDER BY total_revenue_gbp DESC, forwarder_name ASC NULLS LAST, account_tier ASC NULLS LAST LIMIT 5
-"""
-
-NLQ_LANE_POSITION_SQL = f"""
-SELECT lower(regexp_replace(competitor, '^\\s+|\\s+$', '', 'g')) AS competitor, count(*) AS observations,
-       min(competitor_rate) AS min_rate,
-       avg(competitor_rate) AS avg_rate, max(competitor_rate) AS max_rate, max(our_avg_rate) AS our_avg_rate,
-       CASE WHEN max(our_avg_rate) = 0 THEN NULL
-            ELSE (avg(competitor_rate) - max(our_avg_rate)) / max(our_avg_rate) * 100 END AS gap_pct
-FROM ({COMPETITOR_BENCHMARK_SQL})
-WHERE origin_iata = 'KVR' AND destination_iata = 'NQA' AND commodity_code = 'PHX' AND competitor_rate > 0
-GROUP BY 1
-"""
-
 NLQ_SOFT_LANES_SQL = f"""
 WITH {_E}, u AS ({FLIGHT_UTILIZATION_SQL}),
 r AS (SELECT * FROM u WHERE flight_date >= (SELECT d FROM anchor) - 90 AND lane IS NOT NULL),

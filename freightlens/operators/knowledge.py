@@ -1,29 +1,17 @@
-"""Handling-rule documents: tags, index sync, nearest-neighbour retrieval.
-
-Similarity search is exact cosine top-k. Documents are split into blocks of
-bounded size; the (small, bounded) set of query vectors is copied to every
-block; one pandas task per block scores its documents against the queries
-with a matrix product and keeps only its local top-k per query; a final
-window keeps the global top-k. No task ever holds more than one block, and
-no (query, document) pair is materialised as a row.
+"""Handling-rule documents: tags, index sync and refresh, similar documents, fallback rules.
+
+The rules relevant to a request are found in ``operators/relevance.py``.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlens.functions.lineage import cut
-
 from freightlens.functions.text import embed_texts, excerpt
 from freightlens.operators.neighbours import cosine_knn_self
 
 DOC_COLUMNS = ["doc_id", "category", "title", "content"]
-BLOCK_ROWS = 20_000
 FALLBACK_CATEGORIES = ["special_cargo", "pricing_strategy", "lanes"]
 
 
@@ -79,82 +67,6 @@ def kb_index_refresh(knowledge_base: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- exact cosine top-k
-
-
-def _block_count(docs: DataFrame, block_rows: int) -> int:
-    return max(1, math.ceil(docs.count() / block_rows))
-
-
-def cosine_top_k(queries: DataFrame, docs: DataFrame, k: int, exclude_self: bool = False,
-                 block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Exact top-``k`` documents per query by cosine similarity.
-
-    ``queries``: (qid STRING, qvec ARRAY<FLOAT|DOUBLE>); ``docs``: (doc_id
-    STRING, vec ARRAY<...>). Vectors of different lengths or zero length
-    never match. Ties go to the smaller doc_id. With ``exclude_self`` a
-    document never matches the query of the same id. Returns (qid, rank,
-    doc_id, score).
-    The document vectors are checkpointed once: they are counted to size
-    the blocks and then scored, and an upstream embedding should run once.
-    """
-    vectors = (
-        docs.filter(F.col("vec").isNotNull())
-        .select("doc_id", F.col("vec").cast("array<double>").alias("vec"))
-        .withColumn("dim", F.size("vec"))
-    )
-    vectors = cut(vectors)
-    blocks = _block_count(vectors, block_rows)
-    d = vectors.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-    q = (
-        queries.filter(F.col("qvec").isNotNull())
-        .select("qid", F.col("qvec").cast("array<double>").alias("qvec"))
-        .withColumn("dim", F.size("qvec"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    )
-
-    def score_block(doc_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"qid": pd.Series([], dtype=object), "doc_id": pd.Series([], dtype=object),
-                              "score": pd.Series([], dtype="float64")})
-        if doc_pdf.empty or query_pdf.empty:
-            return empty
-        dm = np.vstack(doc_pdf["vec"].to_numpy()).astype(np.float64)
-        qm = np.vstack(query_pdf["qvec"].to_numpy()).astype(np.float64)
-        dn, qn = np.linalg.norm(dm, axis=1), np.linalg.norm(qm, axis=1)
-        dkeep, qkeep = dn > 0, qn > 0
-        if not dkeep.any() or not qkeep.any():
-            return empty
-        dm, dn = dm[dkeep], dn[dkeep]
-        qm, qn = qm[qkeep], qn[qkeep]
-        doc_ids = doc_pdf["doc_id"].to_numpy()[dkeep]
-        qids = query_pdf["qid"].to_numpy()[qkeep]
-        scores = (qm @ dm.T) / np.outer(qn, dn)
-        order_ids = np.argsort(np.argsort(doc_ids.astype(str)))  # rank of each doc_id
-        out_q, out_d, out_s = [], [], []
-        for i, qid in enumerate(qids):
-            s = scores[i]
-            valid = np.ones(len(s), dtype=bool)
-            if exclude_self:
-                valid &= doc_ids != qid
-            idx = np.nonzero(valid)[0]
-            if idx.size == 0:
-                continue
-            best = idx[np.lexsort((order_ids[idx], -s[idx]))][:k]
-            out_q.extend([qid] * len(best))
-            out_d.extend(doc_ids[best].tolist())
-            out_s.extend(s[best].tolist())
-        return pd.DataFrame({"qid": out_q, "doc_id": out_d, "score": out_s})
-
-    local = (
-        d.groupBy("dim", "block")
-        .cogroup(q.groupBy("dim", "block"))
-        .applyInPandas(score_block, "qid string, doc_id string, score double")
-    )
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    return local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-        "qid", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
-
-
 def similar_documents(index: DataFrame, k: int = 4) -> DataFrame:
     """For every indexed document, its ``k`` nearest other documents by stored embedding."""
     docs = index.select("doc_id", F.col("embedding").alias("vec"))
@@ -162,31 +74,6 @@ def similar_documents(index: DataFrame, k: int = 4) -> DataFrame:
         F.col("qid").alias("doc_id"), "rank", F.col("doc_id").alias("neighbour_id"), "score")
 
 
-def retrieval_query_text(rfqs: DataFrame) -> Column:
-    return F.format_string("%s %s-%s handling rate pricing", F.col("commodity_code"), F.col("origin_iata"),
-                           F.col("destination_iata"))
-
-
-def rules_retrieval(rfqs: DataFrame, documents: DataFrame, k: int = 4) -> DataFrame:
-    """For each pending RFQ, the ``k`` rule documents nearest to its query text.
-
-    Documents and query texts are embedded by the same hashed-token
-    embedding. Distinct query texts (one per commodity and lane) are scored
-    once and joined back to the RFQs.
-    """
-    pending = rfqs.filter(F.col("status") == "pending_quote").select("rfq_id", retrieval_query_text(rfqs).alias("q"))
-    texts = pending.select("q").distinct()
-    queries = embed_texts(texts, "q", F.col("q"), "qvec").withColumnRenamed("q", "qid")
-    docs = document_embeddings(documents, "vec")
-    top = cosine_top_k(queries, docs, k)
-    meta = documents.select("doc_id", "title", "category", excerpt("content").alias("excerpt"))
-    return (
-        pending.join(top, pending["q"] == top["qid"])
-        .join(meta, "doc_id")
-        .select("rfq_id", F.col("q").alias("query_text"), "rank", "doc_id", "title", "category", "score", "excerpt")
-    )
-
-
 def rules_retrieval_fallback(knowledge_base: DataFrame, n: int = 4) -> DataFrame:
     """The fixed fallback set: the first ``n`` documents (by doc_id) of the fallback categories."""
     rows = (

@@ -111,17 +111,22 @@ def awb_enriched_unfiltered(awb_raw: DataFrame, forwarders: DataFrame, commoditi
     return enrich(latest_messages(awb_raw), forwarders, commodities, flights)
 
 
-def awb_silver(awb_raw: DataFrame, forwarders: DataFrame, commodities: DataFrame,
+def awb_latest(awb_raw: DataFrame, forwarders: DataFrame, commodities: DataFrame,
                flight_schedule: DataFrame) -> DataFrame:
-    """Silver waybills with the merge columns (ingested_at, message_hash) kept."""
+    """The latest message per AWB, enriched, with the merge columns and ``valid``: whether silver shows it."""
     rows = awb_enriched_unfiltered(awb_raw, forwarders, commodities, flight_schedule)
-    return enforce(rows, awb_expectations()).select(*AWB_ENRICHED_COLUMNS, *MERGE_COLUMNS)
+    valid = F.lit(True)
+    for e in awb_expectations():
+        if e.action == "drop":
+            valid = valid & e.holds()
+    return rows.select(*AWB_ENRICHED_COLUMNS, *MERGE_COLUMNS, valid.alias("valid"))
 
 
 def awb_enriched(awb_raw: DataFrame, forwarders: DataFrame, commodities: DataFrame,
                  flight_schedule: DataFrame) -> DataFrame:
     """Silver waybills: one row per AWB number from its latest valid message."""
-    return awb_silver(awb_raw, forwarders, commodities, flight_schedule).select(*AWB_ENRICHED_COLUMNS)
+    rows = awb_enriched_unfiltered(awb_raw, forwarders, commodities, flight_schedule)
+    return enforce(rows, awb_expectations()).select(*AWB_ENRICHED_COLUMNS)
 
 
 def awb_enriched_dropped(awb_raw: DataFrame, forwarders: DataFrame, commodities: DataFrame,
@@ -169,53 +174,20 @@ def utilization_expectations() -> list[Expectation]:
 
 def merge_awb_batch(existing: DataFrame, batch_raw: DataFrame, forwarders: DataFrame, commodities: DataFrame,
                     flight_schedule: DataFrame) -> DataFrame:
-    """Merge newly arrived waybill messages into stored silver rows by awb_number.
-
-    ``existing`` is a silver table with the merge columns. Per AWB the
-    message with the latest ingested_at wins, whether stored or new; when the
-    winner fails the weight or rate rule the AWB is removed. Only the batch
-    is enriched; applying the same batch again returns the same rows.
-    """
-    incoming = enrich(latest_messages(batch_raw), forwarders, commodities, flight_schedule_clean(flight_schedule))
-    rules = [e for e in awb_expectations() if e.action == "drop"]
-    valid = F.lit(True)
-    for e in rules:
-        valid = valid & e.holds()
-    candidates = (
-        existing.select(*AWB_ENRICHED_COLUMNS, *MERGE_COLUMNS).withColumn("_valid", F.lit(True))
-        .unionByName(incoming.select(*AWB_ENRICHED_COLUMNS, *MERGE_COLUMNS).withColumn("_valid", valid))
-    )
-    w = Window.partitionBy("awb_number").orderBy(F.col("ingested_at").desc(), F.col("message_hash").desc(),
-                                                F.col("_valid").desc())
-    return (
-        candidates.withColumn("_rn", F.row_number().over(w))
-        .filter((F.col("_rn") == 1) & F.col("_valid"))
-        .drop("_rn", "_valid")
-    )
-
-
-def silver_anchor(awb_raw: DataFrame, forwarders: DataFrame, commodities: DataFrame,
-                  flight_schedule: DataFrame):
-    """The newest flight date of silver waybills, resolved without a full shuffle when possible.
+    """Merge newly arrived waybill messages into the latest messages stored before.
 
-    Every silver row is a valid raw message, so the newest valid raw flight
-    date D bounds the answer; D is found by a scan with pushed-down filters.
-    The answer is D exactly when some AWB with a valid message on D keeps a
-    valid latest message on D, which is checked on those AWBs only (one
-    day's waybills). Otherwise the full silver table decides.
+    ``existing`` holds ``awb_latest`` rows. Per AWB the message with the
+    latest ingested_at wins, whether stored or new, valid or not: an AWB whose
+    latest message is invalid stays in the table, flagged, so an older batch
+    delivered again cannot bring it back. Only AWBs of the batch are resolved;
+    all others pass through.
     """
-    valid = (F.col("chargeable_weight_kg") > 0) & (F.col("rate_gbp_per_kg") > 0)
-    top = awb_raw.filter(valid).agg(F.max("flight_date")).first()[0]
-    if top is None:
-        return None
-    day = F.lit(top).cast("date")
-    candidates = awb_raw.filter(valid & (F.col("flight_date") == day)).select("awb_number").distinct()
-    latest = latest_messages(awb_raw.join(candidates, "awb_number", "left_semi"))
-    confirmed = latest.filter(valid & (F.col("flight_date") == day)).limit(1).count() > 0
-    if confirmed:
-        return top
-    rows = awb_enriched(awb_raw, forwarders, commodities, flight_schedule)
-    return rows.agg(F.max("flight_date")).first()[0]
+    incoming = awb_latest(batch_raw, forwarders, commodities, flight_schedule)
+    named = incoming.select("awb_number")
+    candidates = existing.join(named, "awb_number", "left_semi").unionByName(incoming)
+    newest = Window.partitionBy("awb_number").orderBy(F.col("ingested_at").desc(), F.col("message_hash").desc())
+    resolved = candidates.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
+    return existing.join(named, "awb_number", "left_anti").unionByName(resolved)
 
 
 # The same results stated as DuckDB SQL (over views named after the raw tables): what

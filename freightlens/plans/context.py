@@ -7,19 +7,20 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.functions.anchors import as_of
-from freightlens.functions.memo import remembered
+from freightlens.functions.anchors import MONTH_COLUMN, as_of
 from freightlens.operators import gold, silver
-from freightlens.sources.storage import read_table, table_location
+from freightlens.plans.publish import built_once
 from freightlens.sources.tables import RawTables
 
 
 class FreightData:
     """Raw tables of a root plus the silver and gold frames derived from them.
 
-    Frames are plain lazy DataFrames; each job builds one plan from them and
-    Spark executes it once. ``as_of_date`` pins the anchor; by default it is
-    the newest flight date of silver waybills.
+    The silver frames are built and stored by the first job that needs them;
+    later jobs over the same input files, in this or another session, scan the
+    stored tables. A changed input is built anew. Gold frames are lazy.
+    ``as_of_date`` pins the anchor; by default it is the newest flight date of
+    silver waybills.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of_date=None):
@@ -28,44 +29,31 @@ class FreightData:
         self.raw = RawTables(spark, root)
         self.as_of_date = as_of_date
 
-    @classmethod
-    def from_written_silver(cls, spark: SparkSession, root: str, as_of_date=None) -> "FreightData":
-        """Inputs whose silver tables are the ones the batch build last committed.
-
-        Reports then scan the written silver (pruned, filtered at the scan)
-        instead of recomputing the latest-message window over all raw
-        waybills; the anchor is the newest flight date of that table.
-        """
-        data = cls(spark, root, as_of_date)
-        data.__dict__["enriched"] = read_table(
-            spark, table_location(spark, root, "silver", "awb_enriched")).select(*silver.AWB_ENRICHED_COLUMNS)
-        data.__dict__["utilization"] = read_table(spark, table_location(spark, root, "silver", "flight_utilization"))
-        if as_of_date is None:
-            data.__dict__["anchor"] = F.lit(data.enriched.agg(F.max("flight_date")).first()[0]).cast("date")
-        return data
-
     @cached_property
     def flights(self) -> DataFrame:
         return silver.flight_schedule_clean(self.raw.flight_schedule)
 
     @cached_property
     def enriched(self) -> DataFrame:
+        """Silver waybills, stored by month of flight."""
         r = self.raw
-        return silver.awb_enriched(r.awb_raw, r.forwarders, r.commodities, r.flight_schedule)
+        rows = built_once(
+            self.spark, self.root, "waybills_by_month", ["awb_raw", "forwarders", "commodities", "flight_schedule"],
+            lambda: silver.awb_enriched(r.awb_raw, r.forwarders, r.commodities, r.flight_schedule), MONTH_COLUMN)
+        return rows.select(*silver.AWB_ENRICHED_COLUMNS)
 
     @cached_property
     def utilization(self) -> DataFrame:
-        return silver.flight_utilization(self.raw.flight_schedule, self.raw.awb_raw)
+        r = self.raw
+        return built_once(self.spark, self.root, "utilization", ["flight_schedule", "awb_raw"],
+                          lambda: silver.flight_utilization(r.flight_schedule, r.awb_raw))
 
     @cached_property
     def anchor(self) -> Column:
         """The anchor date as a literal (resolved once, so filters on it reach the parquet scans)."""
         if self.as_of_date is not None:
             return as_of(self.enriched, "flight_date", self.as_of_date)
-        r = self.raw
-        inputs = [r.awb_raw, r.forwarders, r.commodities, r.flight_schedule]
-        value = remembered("silver_anchor", inputs, lambda: silver.silver_anchor(*inputs))
-        return F.lit(value).cast("date")
+        return F.lit(self.enriched.agg(F.max("flight_date")).first()[0]).cast("date")
 
     @cached_property
     def lane_monthly(self) -> DataFrame:

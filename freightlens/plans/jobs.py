@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import analytics, audits, gold, inbox, knowledge, market, model, quote, silver
+from freightlens.operators.relevance import relevant_rules
 from freightlens.plans import medallion, operational
 from freightlens.plans.context import FreightData
 from freightlens.plans.publish import publish, publish_awb_silver
-from freightlens.sources.storage import commit_version, committed_versions, new_version, table_location
-from freightlens.sources.tables import read_raw
+from freightlens.sources.storage import commit_version, new_version, read_table, table_exists, table_location, version_of
+from freightlens.sources.tables import input_identity, read_raw
 
 # Cut-off between the stored silver table and the newly arrived batch in awb_upsert.
 UPSERT_CUTOFF = "2026-06-01 00:00:00"
@@ -186,19 +187,19 @@ def late_waybill_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def awb_upsert(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
-    """Silver stored from messages before ``cutoff``, then the later messages merged in.
+    """Latest messages stored from before ``cutoff``, then the later messages merged in; returns the valid ones.
 
     The stored table and the merged result are written as separate tables
-    (a table is never overwritten while it is being read); the merged one is
-    returned.
+    (a table is never overwritten while it is being read).
     """
     r = FreightData(spark, root).raw
     before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
     stored = publish(spark, root, "silver", "awb_enriched_before_cutoff",
-                      silver.awb_silver(r.awb_raw.filter(before), r.forwarders, r.commodities, r.flight_schedule))
+                      silver.awb_latest(r.awb_raw.filter(before), r.forwarders, r.commodities, r.flight_schedule))
     merged = silver.merge_awb_batch(stored, r.awb_raw.filter(~before), r.forwarders, r.commodities,
                                     r.flight_schedule)
-    return publish(spark, root, "silver", "awb_enriched_merged", merged).select(*silver.AWB_ENRICHED_COLUMNS)
+    merged = publish(spark, root, "silver", "awb_enriched_merged", merged)
+    return merged.filter("valid").select(*silver.AWB_ENRICHED_COLUMNS)
 
 
 # ---------------------------------------------------------------- batch build
@@ -230,6 +231,12 @@ def rfq_inbox_triaged(spark: SparkSession, root: str, status: str = "pending_quo
     return inbox.rfq_inbox_triaged(r.rfq_inbox, r.commodities, r.triage_replies, status, limit)
 
 
+def open_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """All RFQs that still await a quote after the submitted ones are applied."""
+    r = FreightData(spark, root).raw
+    return inbox.open_inbox(r.rfq_inbox, r.commodities, r.triage_replies, r.quote_submissions)
+
+
 def rfq_detail(spark: SparkSession, root: str, rfq_ids: list[str] | None = None) -> DataFrame:
     r = FreightData(spark, root).raw
     return inbox.rfq_detail(r.rfq_inbox, r.commodities, rfq_ids)
@@ -291,12 +298,27 @@ def quote_rfqs(spark: SparkSession, root: str, yield_model: PipelineModel | None
     return publish(spark, root, "gold", "quote_drafts", quotes)
 
 
+def model_quote_run(spark: SparkSession, root: str) -> DataFrame:
+    """Price every RFQ still open after the submitted quotes from the trained yield model; write the quotes.
+
+    The quotes of a run replace those of the run before, so each open RFQ has one.
+    """
+    d = FreightData(spark, root)
+    r = d.raw
+    waiting = inbox.apply_quotes(r.rfq_inbox, r.quote_submissions).filter(F.col("status") == "pending_quote")
+    rfqs = r.rfq_inbox.join(waiting.select("rfq_id"), "rfq_id", "left_semi")
+    predictions = _rfq_predictions(d, load_yield_model(spark, root), rfqs)
+    priced = quote.priced_rfqs(rfqs, d.flights, r.awb_raw, d.enriched, d.anchor, r.competitor_rates, predictions)
+    quotes = priced.join(predictions, "rfq_id", "left").select(*quote.MODEL_QUOTE_COLUMNS)
+    return publish(spark, root, "gold", "model_quotes", quotes)
+
+
 def quote_context_text(spark: SparkSession, root: str) -> DataFrame:
     from freightlens.operators.briefing import quote_context_text as briefing
     d = FreightData(spark, root)
     priced = quote.priced_rfqs(d.raw.rfq_inbox, d.flights, d.raw.awb_raw, d.enriched, d.anchor,
                                d.raw.competitor_rates)
-    rules = knowledge.rules_retrieval(d.raw.rfq_inbox, d.raw.knowledge_base)
+    rules = relevant_rules(d.raw.rfq_inbox, d.raw.commodities, d.raw.knowledge_base)
     return briefing(priced, rules)
 
 
@@ -336,7 +358,24 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rules_retrieval(spark: SparkSession, root: str) -> DataFrame:
-    return knowledge.rules_retrieval(read_raw(spark, root, "rfq_inbox"), read_raw(spark, root, "kb_index"))
+    """The rules most relevant to each pending RFQ, from the delivered index."""
+    r = FreightData(spark, root).raw
+    pending = r.rfq_inbox.filter(F.col("status") == "pending_quote")
+    return relevant_rules(pending, r.commodities, r.kb_index)
+
+
+def rules_after_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Sync the index with the rule corpus, then find the rules for each pending RFQ in the index just written.
+
+    The sync starts from the index of the last run where there is one, so
+    only documents that changed since are embedded.
+    """
+    r = FreightData(spark, root).raw
+    path = table_location(spark, root, "ai", "current_index")
+    before = read_table(spark, path) if table_exists(spark, path) else r.kb_index
+    index = publish(spark, root, "ai", "current_index", knowledge.kb_index_refresh(r.knowledge_base, before))
+    pending = r.rfq_inbox.filter(F.col("status") == "pending_quote")
+    return relevant_rules(pending, r.commodities, index).select("rfq_id", "rank", "doc_id", "title", "category", "excerpt")
 
 
 def rules_retrieval_fallback(spark: SparkSession, root: str) -> DataFrame:
@@ -386,21 +425,26 @@ def _save_model(spark: SparkSession, root: str, fitted: PipelineModel) -> None:
     base = _model_path(spark, root)
     version = new_version()
     fitted.write().save(f"{base}/data/{version}")
-    commit_version(spark, base, version, metrics={"params": model.GBT_PARAMS})
+    commit_version(spark, base, version, _training_input(spark, root), metrics={"params": model.GBT_PARAMS})
+
+
+def _training_input(spark: SparkSession, root: str) -> str:
+    return input_identity(spark, root, ["awb_raw", "forwarders", "commodities", "flight_schedule"])
 
 
 def load_yield_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The newest committed model for this root, trained first when none is saved yet."""
+    """The newest model trained on the current input of this root, trained first when there is none."""
     base = _model_path(spark, root)
-    if not committed_versions(spark, base):
+    trained_on = _training_input(spark, root)
+    if version_of(spark, base, trained_on) is None:
         train_yield_model(spark, root)
-    version = committed_versions(spark, base)[-1][0]
-    return PipelineModel.load(f"{base}/data/{version}")
+    return PipelineModel.load(f"{base}/data/{version_of(spark, base, trained_on)}")
 
 
-def _rfq_predictions(d: FreightData, fitted: PipelineModel) -> DataFrame:
+def _rfq_predictions(d: FreightData, fitted: PipelineModel, rfqs: DataFrame | None = None) -> DataFrame:
+    """Model rates of ``rfqs``, by default those with status pending."""
     r = d.raw
-    pending = r.rfq_inbox.filter(F.col("status") == "pending_quote")
+    pending = r.rfq_inbox.filter(F.col("status") == "pending_quote") if rfqs is None else rfqs
     cap = quote.capacity_check(pending, d.flights, r.awb_raw)
     feats = model.rfq_features(pending, r.forwarders, r.commodities, cap, d.anchor)
     return model.score_yield(fitted, feats)

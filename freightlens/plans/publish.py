@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import silver
 from freightlens.operators.expectations import Expectation, enforce, observed
-from freightlens.sources.storage import commit_metrics, read_version, table_location, write_version
+from freightlens.sources.storage import commit_metrics, read_version, table_location, version_of, write_version
+from freightlens.sources.tables import input_identity
 
 EXPECTATION_SCHEMA = "expectation string, action string, passed bigint, failed bigint"
 
@@ -44,6 +47,23 @@ def publish(spark: SparkSession, root: str, layer: str, name: str, df: DataFrame
     return publish_counted(spark, root, layer, name, df, checks)[0]
 
 
+def built_once(spark: SparkSession, root: str, name: str, inputs: list[str], build: Callable[[], DataFrame],
+               partition_by: str | None = None) -> DataFrame:
+    """The silver table ``shared/name`` for the current files of the raw tables ``inputs``.
+
+    Built and committed by the first caller and read by all later ones; the
+    commit names the input files, so a replaced file leads to a new build.
+    """
+    path = table_location(spark, root, "shared", name)
+    identity = input_identity(spark, root, inputs)
+    version = version_of(spark, path, identity)
+    if version is None:
+        rows = build()
+        version = write_version(rows.hint("rebalance", partition_by) if partition_by else rows, path, identity,
+                                partition_by=partition_by)
+    return read_version(spark, path, version)
+
+
 def expectation_counts(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """Passed and failed counts of the checks recorded with the current version of a table."""
     rows = commit_metrics(spark, table_location(spark, root, layer, name)).get("expectations", [])

@@ -19,6 +19,8 @@ from freightlens.streaming import streams
 # Layout version of stream state and changelogs: a checkpoint written by another
 # state layout is never resumed; a new layout starts its own folders.
 STATE_LAYOUT = "v3"
+# A backlog is read in batches of this many files, so no batch grows with the pause before it.
+FILES_PER_BATCH = 500
 
 
 def _folders(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
@@ -30,7 +32,7 @@ def awb_stream_enrich(spark: SparkSession, root: str) -> DataFrame:
     r = RawTables(spark, root)
     ckpt, log = _folders(spark, root, "awb_stream_enrich")
     metrics = table_location(spark, root, "streams", f"{STATE_LAYOUT}/awb_stream_enrich_expectations")
-    q = streams.start_awb_enrich(read_raw_stream(spark, root, "awb_raw"), r.forwarders, r.commodities,
+    q = streams.start_awb_enrich(read_raw_stream(spark, root, "awb_raw", FILES_PER_BATCH), r.forwarders, r.commodities,
                                  r.flight_schedule, ckpt, log, metrics)
     q.awaitTermination()
     return streams.awb_enrich_state(spark, log)
@@ -39,25 +41,25 @@ def awb_stream_enrich(spark: SparkSession, root: str) -> DataFrame:
 def flight_utilization_stream(spark: SparkSession, root: str) -> DataFrame:
     r = RawTables(spark, root)
     ckpt, log = _folders(spark, root, "flight_utilization_stream")
-    streams.start_flight_totals(read_raw_stream(spark, root, "awb_raw"), ckpt, log).awaitTermination()
+    streams.start_flight_totals(read_raw_stream(spark, root, "awb_raw", FILES_PER_BATCH), ckpt, log).awaitTermination()
     return streams.flight_utilization_state(spark, log, r.flight_schedule)
 
 
 def rfq_stream_triage(spark: SparkSession, root: str) -> DataFrame:
     r = RawTables(spark, root)
     ckpt, log = _folders(spark, root, "rfq_stream_triage")
-    streams.start_triage(read_raw_stream(spark, root, "triage_replies"), ckpt, log).awaitTermination()
+    streams.start_triage(read_raw_stream(spark, root, "triage_replies", FILES_PER_BATCH), ckpt, log).awaitTermination()
     return streams.triage_state(spark, log, r.rfq_inbox)
 
 
 def competitor_rate_stream(spark: SparkSession, root: str) -> DataFrame:
     ckpt, log = _folders(spark, root, "competitor_rate_stream")
-    streams.start_competitor_rates(read_raw_stream(spark, root, "competitor_rates"), ckpt, log).awaitTermination()
+    streams.start_competitor_rates(read_raw_stream(spark, root, "competitor_rates", FILES_PER_BATCH), ckpt, log).awaitTermination()
     return streams.competitor_rates_state(spark, log)
 
 
 def quote_stream_apply(spark: SparkSession, root: str) -> DataFrame:
     r = RawTables(spark, root)
     ckpt, log = _folders(spark, root, "quote_stream_apply")
-    streams.start_quotes(read_raw_stream(spark, root, "quote_submissions"), ckpt, log).awaitTermination()
+    streams.start_quotes(read_raw_stream(spark, root, "quote_submissions", FILES_PER_BATCH), ckpt, log).awaitTermination()
     return streams.quotes_state(spark, log, r.rfq_inbox)

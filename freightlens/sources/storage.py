@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMMIT_SCHEMA = "version string, key string, metrics string"
 WAREHOUSE_CONF = "spark.freightlens.warehouse"
 
 
@@ -65,8 +66,12 @@ def new_version() -> str:
 
 
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    """The commit rows of a table, or None; looks first, because Spark logs each failed read as an error."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/commits")
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
     try:
-        return spark.read.parquet(f"{path}/commits")
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits")
     except AnalysisException:
         return None
 
@@ -82,7 +87,8 @@ def commit_version(spark: SparkSession, path: str, version: str, key: str | None
     row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def write_version(df: DataFrame, path: str, key: str | None = None, metrics=None) -> str:
+def write_version(df: DataFrame, path: str, key: str | None = None, metrics=None,
+                  partition_by: str | None = None) -> str:
     """Write ``df`` as a new version of the table at ``path``, then commit it.
 
     Data goes to ``path/data/<version>``; only after that write succeeds is a
@@ -93,7 +99,8 @@ def write_version(df: DataFrame, path: str, key: str | None = None, metrics=None
     observation results of the write itself).
     """
     version = new_version()
-    df.write.mode("errorifexists").format("parquet").save(f"{path}/data/{version}")
+    writer = df.write.mode("errorifexists").format("parquet")
+    (writer.partitionBy(partition_by) if partition_by else writer).save(f"{path}/data/{version}")
     commit_version(df.sparkSession, path, version, key, metrics() if callable(metrics) else metrics)
     return version
 
@@ -117,6 +124,12 @@ def committed_versions(spark: SparkSession, path: str) -> list[tuple[str, str |
     return sorted((r["version"], r["key"]) for r in commits.collect())
 
 
+def version_of(spark: SparkSession, path: str, key: str) -> str | None:
+    """The newest version committed under ``key``, if any."""
+    commits = _commits(spark, path)
+    return None if commits is None else commits.filter(F.col("key") == key).agg(F.max("version")).first()[0]
+
+
 def write_table(df: DataFrame, path: str) -> str:
     """Replace the table at ``path`` with ``df``: a new committed version becomes current."""
     return write_version(df, path)

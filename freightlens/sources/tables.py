@@ -11,6 +11,7 @@ declared column is missing or typed differently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.sources.schemas import RAW_SCHEMAS, mismatched_columns
 
@@ -42,6 +43,26 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def input_identity(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A text that changes when a file of the named tables is added, removed or replaced.
+
+    A Spark job reduces each file's path, length and modification time to one
+    hash per table; file contents are not read.
+    """
+    parts = []
+    for name in names:
+        db = catalog_database(root)
+        paths = spark.read.table(f"{db}.{name}").inputFiles() if db else [table_path(root, name)]
+        if not paths:
+            parts.append("empty")
+            continue
+        files = spark.read.format("binaryFile").load(paths).select(
+            F.xxhash64("path", "length", "modificationTime").alias("h"))
+        found = files.agg(F.count("h").alias("n"), F.bit_xor("h").alias("h")).first()
+        parts.append(f"{found['n']}-{(found['h'] or 0) & (2**64 - 1):016x}")
+    return "/".join(parts)
+
+
 def read_raw_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One raw table (a parquet file or a folder of them) read as a file stream."""
     db = catalog_database(root)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightlens.sources.storage import committed_versions, write_version
 
@@ -66,9 +67,10 @@ def write_changes(changes: DataFrame, batch_id: int, path: str, keys: list[str]
         write_version(snapshot, f"{path}/snapshots", str(batch_id))
 
 
-def current_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row per key: newest snapshot plus the changes recorded after it."""
+def current_state(spark: SparkSession, path: str, keys: list[str], schema: StructType | str) -> DataFrame:
+    """The newest row per key: newest snapshot plus the changes recorded after it.
+
+    Before any input has arrived the table is empty, with ``schema``.
+    """
     state = _state(spark, path, keys)
-    if state is None:
-        raise FileNotFoundError(f"no committed batch at {path}")
-    return state.drop(BATCH_COLUMN)
+    return spark.createDataFrame([], schema) if state is None else state.drop(BATCH_COLUMN)

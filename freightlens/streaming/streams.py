@@ -21,6 +21,17 @@ from freightlens.operators.market import RATE_KEY
 from freightlens.streaming.changelog import current_state, write_changes
 
 
+# Silver waybills as the stream stores them.
+AWB_STATE = (
+    "awb_number string, flight_id string, flight_date date, booking_date date, lead_time_days int, origin_iata string, "
+    "destination_iata string, lane string, forwarder_name string, account_tier string, negotiation_strength double, "
+    "commodity_code string, commodity_name string, handling_tier string, rate_multiplier double, temp_controlled boolean, "
+    "chargeable_weight_kg long, volume_m3 double, pieces long, rate_gbp_per_kg double, revenue_gbp double, "
+    "special_handling boolean, status string, flight_capacity_kg long, aircraft_type string, flight_year int, "
+    "flight_month int, flight_month_start date, flight_week_start date, ingested_at timestamp_ntz, message_hash long, "
+    "_valid boolean")
+
+
 def _start(updates: DataFrame, handle, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
     return (
         updates.writeStream.outputMode("update")
@@ -69,7 +80,7 @@ def start_awb_enrich(stream: DataFrame, forwarders: DataFrame, commodities: Data
 
 
 def awb_enrich_state(spark: SparkSession, changelog: str) -> DataFrame:
-    state = current_state(spark, changelog, ["awb_number"])
+    state = current_state(spark, changelog, ["awb_number"], AWB_STATE)
     return state.filter(F.col("_valid")).select(*silver.AWB_ENRICHED_COLUMNS)
 
 
@@ -93,7 +104,7 @@ def start_flight_totals(stream: DataFrame, checkpoint: str, changelog: str,
 
 def flight_utilization_state(spark: SparkSession, changelog: str, flight_schedule: DataFrame) -> DataFrame:
     """Utilisation of operated flights from the streamed per-flight totals."""
-    totals = current_state(spark, changelog, ["flight_id"])
+    totals = current_state(spark, changelog, ["flight_id"], "flight_id string, _kg long, _rev double, _n long")
     return silver.utilization_from_totals(flight_schedule, totals)
 
 
@@ -114,7 +125,8 @@ def start_triage(stream: DataFrame, checkpoint: str, changelog: str, trigger: di
 
 
 def triage_state(spark: SparkSession, changelog: str, rfqs: DataFrame) -> DataFrame:
-    state = current_state(spark, changelog, ["rfq_id"])
+    state = current_state(spark, changelog, ["rfq_id"],
+                          "rfq_id string, priority string, confidence double, replied_at timestamp_ntz")
     return state.join(rfqs.select("rfq_id"), "rfq_id", "left_semi").select("rfq_id", "priority", "confidence",
                                                                             "replied_at")
 
@@ -140,7 +152,10 @@ def start_competitor_rates(stream: DataFrame, checkpoint: str, changelog: str,
 
 
 def competitor_rates_state(spark: SparkSession, changelog: str) -> DataFrame:
-    return current_state(spark, changelog, ["competitor", *RATE_KEY])
+    return current_state(
+        spark, changelog, ["competitor", *RATE_KEY],
+        "competitor string, origin_iata string, destination_iata string, commodity_code string, rate_gbp_per_kg double, "
+        "min_weight_kg long, source string, scrape_timestamp timestamp_ntz, observations long")
 
 
 # ---------------------------------------------------------------- quotes
@@ -163,7 +178,8 @@ def start_quotes(stream: DataFrame, checkpoint: str, changelog: str, trigger: di
 
 
 def quotes_state(spark: SparkSession, changelog: str, rfqs: DataFrame) -> DataFrame:
-    q = current_state(spark, changelog, ["rfq_id"])
+    q = current_state(spark, changelog, ["rfq_id"],
+                      "rfq_id string, quote_count long, last_quote_rate double, last_quoted_at timestamp_ntz")
     return (
         rfqs.select("rfq_id", "status")
         .join(q, "rfq_id", "left")

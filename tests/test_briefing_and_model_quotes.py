@@ -4,30 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from freightlens.operators import inbox, knowledge, model, quote
+from freightlens.operators import inbox, model, quote
 from freightlens.plans import jobs
 from freightlens.plans.context import FreightData
 
 
-def test_briefing_carries_the_quote_numbers_and_three_rule_excerpts(spark, sf0001):
+def test_every_request_gets_a_briefing_with_its_numbers(spark, sf0001):
     text = {r["rfq_id"]: r["context_text"] for r in jobs.quote_context_text(spark, sf0001).collect()}
-    priced = {r["rfq_id"]: r for r in jobs.competitive_check(spark, sf0001).collect()}
-    rates = {r["rfq_id"]: r for r in jobs.recommended_rate(spark, sf0001).collect()}
-    retrieved = {}
-    for r in knowledge.rules_retrieval(spark.read.parquet(f"{sf0001}/rfq_inbox.parquet"),
-                                       spark.read.parquet(f"{sf0001}/knowledge_base.parquet")).collect():
-        retrieved.setdefault(r["rfq_id"], []).append((r["rank"], r["title"], r["excerpt"]))
-    pending = {r["rfq_id"] for r in spark.read.parquet(f"{sf0001}/rfq_inbox.parquet")
-               .filter(F.col("status") == "pending_quote").collect()}
-    assert set(text) == pending
+    rates = {r["rfq_id"]: r["recommended_rate_gbp_per_kg"] for r in jobs.recommended_rate(spark, sf0001).collect()}
+    rfqs = {r["rfq_id"]: r for r in spark.read.parquet(f"{sf0001}/rfq_inbox.parquet").collect()}
+    assert set(text) == set(rfqs)
     for rfq_id, t in text.items():
-        assert t.startswith(f"REQUEST {rfq_id}\n")
-        assert f"Our position: {priced[rfq_id]['our_position']}" in t
-        assert f"Recommended rate: GBP {rates[rfq_id]['recommended_rate_gbp_per_kg']}/kg" in t
-        top = sorted(retrieved.get(rfq_id, []))[:3]
-        expect = "\n\n".join(f"[{title or 'untitled'}]\n{excerpt or ''}" for _, title, excerpt in top)
-        assert t.endswith("RULES\n" + (expect or "none retrieved"))
-        assert all(len(excerpt or "") <= 400 for _, _, excerpt in top)
+        assert t.startswith(f"{rfq_id} for ") and f"GBP {rates[rfq_id]:,.3f} a kg" in t.split("\n")[0]
+        assert ("Already quoted" in t) == (rfqs[rfq_id]["status"] == "quoted")
+        assert t.count("\n- ") >= 3 and "Rules that apply:" in t
+
+
+def test_open_requests_are_priced_by_the_model_once(spark, sf0001, monkeypatch):
+    monkeypatch.setitem(model.GBT_PARAMS, "maxIter", 5)
+    run = jobs.model_quote_run(spark, sf0001).toPandas().set_index("rfq_id")
+    waiting = {r["rfq_id"] for r in jobs.apply_quotes(spark, sf0001).filter("status = 'pending_quote'").collect()}
+    assert set(run.index) == waiting and run.index.is_unique and set(run["ml_source"]) == {"yield_model"}
+    offer = run["base_rate"] * (1 + run["capacity_premium_pct"] / 100)
+    offer = offer.clip(run["base_rate"] - 1.5 * run["rate_std_used"], run["base_rate"] + 2 * run["rate_std_used"])
+    assert (run["base_rate"] == run["predicted_rate"]).all() and (offer - run["recommended_rate_gbp_per_kg"]).abs().max() < 0.00051
 
 
 def test_model_base_rate_replaces_history_where_predicted(spark, sf0001):

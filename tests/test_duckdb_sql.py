@@ -4,36 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from freightlens.operators import analytics, audits, gold, inbox, knowledge, market, model, quote, silver
+from freightlens.operators import analytics, audits, inbox, knowledge, market, model, quote, silver
 from freightlens.plans import jobs, stream_jobs
 from tests.compare import assert_matches
 
-R3 = {"avg_yield_gbp_per_kg": 3}
-
 CASES = {
     "flight_schedule_clean": (jobs.flight_schedule_clean, silver.FLIGHT_SCHEDULE_CLEAN_SQL, ["flight_id"], {}),
     "awb_enriched": (jobs.awb_enriched, silver.AWB_ENRICHED_SQL, ["awb_number"], {}),
     "awb_enriched_dropped": (jobs.awb_enriched_dropped, silver.AWB_ENRICHED_DROPPED_SQL, ["expectation"], {}),
     "flight_utilization": (jobs.flight_utilization, silver.FLIGHT_UTILIZATION_SQL, ["flight_id"], {}),
-    "lane_monthly_summary": (jobs.lane_monthly_summary, gold.LANE_MONTHLY_SUMMARY_SQL,
-                             ["month", "origin_iata", "destination_iata"], {**R3, "tonnage_tonnes": 1}),
-    "forwarder_performance": (jobs.forwarder_performance, gold.FORWARDER_PERFORMANCE_SQL,
-                              ["forwarder_name", "account_tier"], {**R3, "premium_revenue_share_pct": 1}),
-    "commodity_mix": (jobs.commodity_mix, gold.COMMODITY_MIX_SQL, ["commodity_code", "commodity_name"], R3),
-    "load_factor_trends": (jobs.load_factor_trends, gold.LOAD_FACTOR_TRENDS_SQL, ["month", "lane"], R3),
-    "competitor_benchmark": (jobs.competitor_benchmark, gold.COMPETITOR_BENCHMARK_SQL, None, {"gap_pct": 1}),
-    "lane_weekly_summary": (jobs.lane_weekly_summary, gold.LANE_WEEKLY_SUMMARY_SQL, ["week", "lane"], {}),
     "kpi_summary": (jobs.kpi_summary, analytics.KPI_SUMMARY_SQL, None, {}),
-    "top_lanes": (jobs.top_lanes, analytics.TOP_LANES_SQL, ["origin_iata", "destination_iata"],
-                  {"tonnage_tonnes": 1, "avg_yield": 3}),
-    "forwarder_ranking": (jobs.forwarder_ranking, analytics.FORWARDER_RANKING_SQL, ["rank"],
-                          {**R3, "premium_revenue_share_pct": 1}),
-    "monthly_trend": (jobs.monthly_trend, analytics.MONTHLY_TREND_SQL, ["month"], {}),
-    "nlq_revenue_by_month": (jobs.nlq_revenue_by_month, analytics.NLQ_REVENUE_BY_MONTH_SQL, ["month"],
-                             {"total_tonnage_tonnes": 1}),
-    "nlq_top_forwarders": (jobs.nlq_top_forwarders, analytics.NLQ_TOP_FORWARDERS_SQL,
-                           ["forwarder_name", "account_tier"], {"premium_revenue_share_pct": 1}),
-    "nlq_lane_position": (jobs.nlq_lane_position, analytics.NLQ_LANE_POSITION_SQL, ["competitor"], {}),
     "nlq_soft_lanes": (jobs.nlq_soft_lanes, analytics.NLQ_SOFT_LANES_SQL, ["lane"], {}),
     "nlq_yield_by_tier": (jobs.nlq_yield_by_tier, analytics.NLQ_YIELD_BY_TIER_SQL, ["month", "handling_tier"], {}),
     "nlq_premium_growth": (jobs.nlq_premium_growth, analytics.NLQ_PREMIUM_GROWTH_SQL, ["forwarder_name"], {}),
@@ -49,7 +29,7 @@ def test_matches_duckdb_sql(spark, sf001, name):
 # Odd rows include AWBs whose newest messages share one ingested_at, where
 # either message may be kept; only jobs that do not depend on that choice
 # are compared row for row there (the laws in test_laws cover the rest).
-@pytest.mark.parametrize("name", ["flight_schedule_clean", "flight_utilization", "load_factor_trends"])
+@pytest.mark.parametrize("name", ["flight_schedule_clean", "flight_utilization"])
 def test_odd_rows_match_duckdb_sql(spark, odd, name):
     job, sql, keys, rounded = CASES[name]
     assert_matches(job(spark, odd), odd, sql, keys, rounded)

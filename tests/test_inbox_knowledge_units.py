@@ -5,10 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from freightlens.functions.text import embed_texts
 from freightlens.operators import inbox, knowledge
+from freightlens.operators.relevance import relevant_rules
 from freightlens.plans import jobs
 from tests.rows import COMMODITIES, FORWARDERS, D, T, frame, write_root
 
@@ -125,21 +124,67 @@ def test_index_refresh_round_trip(spark):
         assert rows[d]["synced_at"] is not None
 
 
-def test_retrieval_matches_brute_force_cosine(spark, sf0001):
-    rfqs = spark.read.parquet(f"{sf0001}/rfq_inbox.parquet")
-    docs = spark.read.parquet(f"{sf0001}/kb_index.parquet")
-    got = knowledge.rules_retrieval(rfqs, docs, k=4)
-    vecs = {r["doc_id"]: np.array(r["embedding"], dtype=float)
-            for r in knowledge.document_embeddings(docs).collect()}
-    queries = {r["q"]: np.array(r["qvec"], dtype=float) for r in embed_texts(
-        got.select(F.col("query_text").alias("q")).distinct(), "q", F.col("q"), "qvec").collect()}
-    ids = sorted(vecs)
-    for q, qv in queries.items():
-        scores = sorted(((-float(qv @ vecs[d] / (np.linalg.norm(qv) * np.linalg.norm(vecs[d]))), d) for d in ids))
-        expect = [d for _, d in scores[:4]]
-        have = [r["doc_id"] for r in got.filter(F.col("query_text") == q).dropDuplicates(["rank"])
-                .orderBy("rank").collect()]
-        assert have == expect
+def test_rules_for_the_lane_and_the_cargo_come_first(spark):
+    docs = [dict(doc_id="D1", title="Pharmaceuticals", content="Keep PHX cool.", category="a"),
+            dict(doc_id="D2", title="Lane note (KVR-NQA)", content="Night departures. " * 40, category="b"),
+            dict(doc_id="D3", title=None, content="Handling and pricing of rates: pricing, handling.", category="c"),
+            dict(doc_id="D4", title="KVR-ZZZ", content="Another lane", category="d"),
+            dict(doc_id="D5", title="Empty", content="", category="e"),
+            dict(doc_id="D6", title="Empty", content=None, category="f")]
+    rfqs = [dict(rfq_id="R1", commodity_code="PHX", origin_iata="KVR", destination_iata="NQA"),
+            dict(rfq_id="R2", commodity_code="PHX", origin_iata="KVR", destination_iata="NQA"),
+            dict(rfq_id="R3", commodity_code=None, origin_iata=None, destination_iata="NQA")]
+    commodities = [dict(commodity_code="PHX", commodity_name="Pharmaceuticals, cold chain")]
+    got = relevant_rules(frame(spark, "rfq_inbox", rfqs), frame(spark, "commodities", commodities),
+                         frame(spark, "knowledge_base", docs)).collect()
+    ranked = {q: [r["doc_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["rfq_id"] == q] for q in ("R1", "R2", "R3")}
+    assert set(ranked["R1"][:3]) == {"D1", "D2", "D3"} and ranked["R1"][3] == "D4"
+    assert ranked["R1"] == ranked["R2"] and ranked["R3"] == ["D3", "D1", "D2", "D4"]
+
+
+def test_a_rule_naming_the_lane_is_found_for_nearly_every_request(spark, sf0001):
+    found = jobs.rules_after_sync(spark, sf0001).toPandas()
+    kb = spark.read.parquet(f"{sf0001}/knowledge_base.parquet").toPandas()
+    rfqs = spark.read.parquet(f"{sf0001}/rfq_inbox.parquet").toPandas().set_index("rfq_id")
+    text = dict(zip(kb["doc_id"], kb["title"].fillna("") + " " + kb["content"].fillna("")))
+    hits = []
+    for rfq_id, docs in found.groupby("rfq_id")["doc_id"]:
+        lane = f"{rfqs.loc[rfq_id, 'origin_iata']}-{rfqs.loc[rfq_id, 'destination_iata']}"
+        if any(lane in t for t in text.values()):
+            hits.append(any(lane in text[d] for d in docs))
+    assert hits and sum(hits) >= 0.95 * len(hits)
+    again = jobs.rules_after_sync(spark, sf0001).toPandas()
+    assert sorted(map(tuple, again[["rfq_id", "rank", "doc_id"]].to_numpy())) == sorted(map(tuple, found[["rfq_id", "rank", "doc_id"]].to_numpy()))
+
+
+def test_a_flown_flight_is_no_deadline(spark):
+    # Requests made up for the test.
+    rfqs = [dict(rfq_id="flown", flight_date=D("2026-06-01"), notes=None),
+            dict(rfq_id="flown, urgent", flight_date=D("2026-06-01"), notes="Urgent, please"),
+            dict(rfq_id="flown, bid", flight_date=D("2026-06-01"), notes="can we match their offer"),
+            dict(rfq_id="tomorrow", flight_date=D("2026-06-11"), notes=None),
+            dict(rfq_id="next week", flight_date=D("2026-06-15"), notes=None),
+            dict(rfq_id="later", flight_date=D("2026-07-15"), notes=None)]
+    rfqs = [dict(received_at=T("2026-06-10 09:00:00"), commodity_code="GNL", **r) for r in rfqs]
+    got = inbox.rfq_priority(frame(spark, "rfq_inbox", rfqs), frame(spark, "commodities", COMMODITIES),
+                             frame(spark, "forwarders", []))
+    assert {r["rfq_id"]: (r["priority"], r["reason"]) for r in got.collect()} == {
+        "flown": ("Low", "flight_departed"), "flown, urgent": ("High", "deadline_today"),
+        "flown, bid": ("High", "competitive_bid"), "tomorrow": ("High", "deadline_today"),
+        "next week": ("Medium", "deadline_this_week"), "later": ("Low", "routine")}
+
+
+def test_open_inbox_drops_exactly_the_quoted_request(spark):
+    rfqs = frame(spark, "rfq_inbox", [dict(rfq_id=f"R{i}", received_at=T(f"2026-06-1{i} 08:00:00"), status=s)
+                                      for i, s in enumerate(["pending_quote", "pending_quote", "quoted", "pending_quote"])])
+    rest = frame(spark, "commodities", COMMODITIES), spark.createDataFrame([], "rfq_id string, replied_at timestamp_ntz, reply string")
+    none = frame(spark, "quote_submissions", [])
+    one = frame(spark, "quote_submissions", [dict(quote_id="Q1", rfq_id="R1", submitted_at=T("2026-06-15 08:00:00"))])
+
+    def listed(quotes):
+        return [(r["position"], r["rfq_id"]) for r in inbox.open_inbox(rfqs, *rest, quotes).orderBy("position").collect()]
+
+    assert listed(none) == [(1, "R3"), (2, "R1"), (3, "R0")] and listed(one) == [(1, "R3"), (2, "R0")]
 
 
 def test_inbox_limit_applies_before_priority_order(spark):

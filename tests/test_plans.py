@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
 import tempfile
 
@@ -18,7 +19,7 @@ from freightlens.sources.schemas import RAW_SCHEMAS
 from freightlens.sources.storage import read_table, table_location
 from freightlens.sources.tables import read_raw
 from freightlens.streaming import streams
-from tests.rows import write_root
+from tests.rows import awb, flight, frame, write_root
 
 
 def _rows(df):
@@ -161,7 +162,7 @@ def test_changelog_snapshots_keep_reads_equal(spark, monkeypatch):
         changelog.write_changes(spark.createDataFrame(rows, "k string, v int"), i, path, ["k"])
         if i == 3:   # the newest batch is replayed after a stop, snapshot included
             changelog.write_changes(spark.createDataFrame(rows, "k string, v int"), i, path, ["k"])
-    state = {r["k"]: r["v"] for r in changelog.current_state(spark, path, ["k"]).collect()}
+    state = {r["k"]: r["v"] for r in changelog.current_state(spark, path, ["k"], "k string, v long").collect()}
     assert state == {"a": 5, "b": 4, "c": 3, "d": 5}
     assert os.path.isdir(f"{path}/snapshots/data")
     assert sorted(os.listdir(f"{path}/changes")) == [f"{e:010d}" for e in range(3)]   # epochs of 2 batches
@@ -191,17 +192,35 @@ def test_written_tables_record_warning_counts(spark, odd):
     assert _rows(silver_counts) == _rows(jobs.awb_enriched_dropped(spark, odd))
 
 
-def test_reports_from_written_silver_equal_reports_from_raw(spark, sf0001):
-    from freightlens.operators import analytics
-    medallion.medallion_build(spark, sf0001)
-    written = FreightData.from_written_silver(spark, sf0001)
-    fresh = FreightData(spark, sf0001)
-    for report in (lambda d: analytics.kpi_summary(d.enriched, d.utilization, d.anchor),
-                   lambda d: analytics.monthly_trend(d.enriched, d.anchor),
-                   lambda d: analytics.nlq_soft_lanes(d.utilization, d.anchor)):
-        def rounded(df):
-            return _rows(df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]))
-        assert rounded(report(written)) == rounded(report(fresh))
+def test_reports_share_stored_silver_and_notice_a_replaced_file(spark):
+    old = [awb(i, revenue_gbp=100.0) for i in range(3)]
+    root = write_root(spark, {"awb_raw": old, "flight_schedule": [flight("F1")]})
+    assert jobs.kpi_summary(spark, root).first()["awbs_30d"] == 3
+    trend = jobs.monthly_trend(spark, root)
+    assert trend.inputFiles() and all("waybills_by_month" in f for f in trend.inputFiles())
+    assert "PartitionFilters: [isnotnull(flight_month_start" in trend._jdf.queryExecution().toString()
+    shutil.rmtree(f"{root}/awb_raw.parquet")
+    frame(spark, "awb_raw", old + [awb(9)]).write.parquet(f"{root}/awb_raw.parquet")
+    assert jobs.kpi_summary(spark, root).first()["awbs_30d"] == 4
+
+
+def test_streams_before_any_input(spark):
+    root = write_root(spark, {"flight_schedule": [flight("F1")], "rfq_inbox": [dict(rfq_id="R1", status="pending_quote")]})
+    assert [tuple(r)[:3] for r in stream_jobs.quote_stream_apply(spark, root).collect()] == [("R1", "pending_quote", 0)]
+    assert stream_jobs.flight_utilization_stream(spark, root).first()["booked_kg"] == 0
+    for job in (stream_jobs.awb_stream_enrich, stream_jobs.rfq_stream_triage, stream_jobs.competitor_rate_stream):
+        assert job(spark, root).count() == 0
+
+
+def test_same_model_on_any_number_of_partitions(spark):
+    from freightlens.operators import model
+    rng = random.Random(4)
+    rows = [(f"A{i}", rng.choice("xyz"), "c", "Gold", "Standard", "B789", rng.random(), rng.randrange(9), 1.0, 0.5, rng.random(),
+             2 + rng.random()) for i in range(400)]
+    features = spark.createDataFrame(rows, ["awb_number", *model.CATEGORICAL, *model.NUMERIC, model.TARGET])
+    once, again = (model.fit_yield_model(features.repartition(n), max_iter=4).transform(features).select("awb_number", "prediction")
+                   for n in (3, 8))
+    assert once.join(again.withColumnRenamed("prediction", "p"), "awb_number").filter("abs(prediction - p) > 1e-9").count() == 0
 
 
 def test_kb_sync_applies_its_changes_to_the_index(spark, sf0001):

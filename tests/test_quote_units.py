@@ -138,6 +138,14 @@ def test_position_helper_matches_sorting(spark, monkeypatch):
     assert got == expect and positions == list(range(1, 501))
 
 
+def test_positions_of_millions_of_rows_have_no_gap(spark):
+    from freightlens.functions.ordering import with_position
+    n = 3_200_000
+    df = spark.range(n).select("id", F.xxhash64("id").alias("v"))
+    got = with_position(df, [F.col("v").desc(), F.col("id").asc()])
+    assert tuple(got.agg(F.count("position"), F.min("position"), F.max("position"), F.count_distinct("position")).first()) == (n, 1, n, n)
+
+
 def test_competitor_names_are_stripped_and_lower_cased(spark):
     # Scrapes made up for the test: one competitor in four spellings, a zero and a NULL rate.
     rows = [(f"2026-06-0{i} 10:00:00", name, "KVR", "NQA", "GNL", rate, 100, "api")

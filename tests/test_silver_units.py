@@ -78,13 +78,16 @@ def test_merge_batch_replay_is_a_no_op(spark):
             awb(3, ingested_at=T("2026-06-05 00:00:00"))]
     dims = (frame(spark, "forwarders", FORWARDERS), frame(spark, "commodities", COMMODITIES),
             frame(spark, "flight_schedule", [flight("F1")]))
-    existing = silver.awb_silver(frame(spark, "awb_raw", early), *dims)
+    existing = silver.awb_latest(frame(spark, "awb_raw", early), *dims)
     batch = frame(spark, "awb_raw", late)
     once = silver.merge_awb_batch(existing, batch, *dims)
     twice = silver.merge_awb_batch(once, batch, *dims)
-    whole = silver.awb_silver(frame(spark, "awb_raw", early + late), *dims)
+    late_again = silver.merge_awb_batch(once, frame(spark, "awb_raw", early), *dims)   # an older batch comes again
+    whole = silver.awb_latest(frame(spark, "awb_raw", early + late), *dims)
+
     def rows_of(df):
-        return sorted(tuple(r) for r in df.select(*silver.AWB_ENRICHED_COLUMNS).collect())
+        return sorted((tuple(r) for r in df.select(*silver.AWB_ENRICHED_COLUMNS, "valid").collect()), key=repr)
 
-    assert rows_of(once) == rows_of(twice) == rows_of(whole)
+    assert rows_of(once) == rows_of(twice) == rows_of(late_again) == rows_of(whole)
+    once = once.filter("valid")
     assert [r["awb_number"] for r in once.orderBy("awb_number").collect()] == ["618-00000001", "618-00000003"]
