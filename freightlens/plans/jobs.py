@@ -16,9 +16,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators import analytics, audits, gold, inbox, knowledge, market, model, quote, silver
+from freightlens.operators import analytics, audits, gold, inbox, knowledge, market, model, outcomes, quote, silver
 from freightlens.operators.relevance import relevant_rules
-from freightlens.plans import medallion, operational
+from freightlens.plans import keyed, medallion, operational
 from freightlens.plans.context import FreightData
 from freightlens.plans.publish import publish, publish_awb_silver
 from freightlens.sources.storage import commit_version, new_version, read_table, table_exists, table_location, version_of
@@ -209,6 +209,10 @@ def ingest_bronze(spark: SparkSession, root: str) -> DataFrame:
     return medallion.ingest_bronze(spark, root)
 
 
+def load_with_keys(spark: SparkSession, root: str) -> DataFrame:
+    return keyed.load_with_keys(spark, root)
+
+
 def medallion_build(spark: SparkSession, root: str) -> DataFrame:
     return medallion.medallion_build(spark, root)
 
@@ -332,6 +336,32 @@ def pending_demand_by_lane(spark: SparkSession, root: str) -> DataFrame:
     return quote.pending_demand_by_lane(d.flights, d.raw.rfq_inbox)
 
 
+def flight_acceptance_plan(spark: SparkSession, root: str) -> DataFrame:
+    d = FreightData(spark, root)
+    pending = d.raw.rfq_inbox.filter(F.col("status") == "pending_quote")
+    priced = quote.priced_rfqs(pending, d.flights, d.raw.awb_raw, d.enriched, d.anchor)
+    today = d.raw.rfq_inbox.agg(F.max(F.to_date("received_at"))).scalar()
+    return outcomes.flight_acceptance_plan(priced, d.flights, today)
+
+
+def forwarder_quote_conversion(spark: SparkSession, root: str) -> DataFrame:
+    closed, links = read_raw(spark, root, "closed_rfqs"), read_raw(spark, root, "awb_rfq_links")
+    return outcomes.forwarder_quote_conversion(closed, links, read_raw(spark, root, "awb_raw"))
+
+
+def quote_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    closed, links = read_raw(spark, root, "closed_rfqs"), read_raw(spark, root, "awb_rfq_links")
+    return outcomes.quote_accuracy(closed, links, FreightData(spark, root).enriched)
+
+
+def competitor_price_cuts(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.competitor_price_cuts(read_raw(spark, root, "competitor_rates"))
+
+
+def booking_curve(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.booking_curve(FreightData(spark, root).enriched)
+
+
 # ---------------------------------------------------------------- rule documents
 
 

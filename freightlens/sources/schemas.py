@@ -83,6 +83,17 @@ RAW_SCHEMAS = {
 }
 
 
+# Requests whose flight has left, and the waybills they led to. Delivered for analysis, not part of the bronze load.
+CLOSED_RFQS = _schema(
+    ("rfq_id", S), ("received_at", TS_NTZ), ("flight_id", S), ("flight_date", D), ("origin_iata", S), ("destination_iata", S),
+    ("forwarder_name", S), ("commodity_code", S), ("requested_weight_kg", L), ("quoted_rate_gbp_per_kg", DB),
+    ("quoted_weight_kg", DB), ("quoted_at", TS_NTZ),
+)
+AWB_RFQ_LINKS = _schema(("awb_number", S), ("rfq_id", S), ("linked_at", TS_NTZ))
+
+READABLE_SCHEMAS = RAW_SCHEMAS | {"closed_rfqs": CLOSED_RFQS, "awb_rfq_links": AWB_RFQ_LINKS}
+
+
 def mismatched_columns(declared: T.StructType, actual: T.StructType) -> list[str]:
     """Declared columns that are absent from ``actual`` or carry another type."""
     found = {f.name: f.dataType for f in actual.fields}

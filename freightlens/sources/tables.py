@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.sources.schemas import RAW_SCHEMAS, mismatched_columns
+from freightlens.sources.schemas import READABLE_SCHEMAS, mismatched_columns
 
 
 CATALOG_PREFIX = "catalog:"
@@ -28,7 +28,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def _declared_columns(df: DataFrame, name: str) -> DataFrame:
-    declared = RAW_SCHEMAS[name]
+    declared = READABLE_SCHEMAS[name]
     bad = mismatched_columns(declared, df.schema)
     if bad:
         raise ValueError(f"{name}: missing or mistyped columns {bad}")
@@ -40,7 +40,7 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     db = catalog_database(root)
     if db is not None:
         return _declared_columns(spark.read.table(f"{db}.{name}"), name)
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(READABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def input_identity(spark: SparkSession, root: str, names: list[str]) -> str:
@@ -68,7 +68,7 @@ def read_raw_stream(spark: SparkSession, root: str, name: str, max_files_per_tri
     db = catalog_database(root)
     if db is not None:
         return _declared_columns(spark.readStream.table(f"{db}.{name}"), name)
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    reader = spark.readStream.schema(READABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A glob (here one that matches exactly this name) accepts a single file as well as a folder.
@@ -88,7 +88,7 @@ class RawTables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_SCHEMAS:
+        if name.startswith("_") or name not in READABLE_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_raw(self.spark, self.root, name)

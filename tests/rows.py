@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from freightlens.sources.schemas import RAW_SCHEMAS
+from freightlens.sources.schemas import RAW_SCHEMAS, READABLE_SCHEMAS
 
 
 def D(s: str) -> dt.date:
@@ -18,14 +18,14 @@ def T(s: str) -> dt.datetime:
 
 def frame(spark, name: str, rows: list[dict]):
     """A DataFrame of raw table ``name`` from dicts; missing columns are NULL."""
-    schema = RAW_SCHEMAS[name]
+    schema = READABLE_SCHEMAS[name]
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
 
 
 def write_root(spark, tables: dict[str, list[dict]]) -> str:
     """A fresh table root holding the given raw tables (absent tables are written empty)."""
     root = tempfile.mkdtemp(prefix="freightlens-rows-")
-    for name in RAW_SCHEMAS:
+    for name in [*RAW_SCHEMAS, *(tables.keys() - RAW_SCHEMAS.keys())]:
         frame(spark, name, tables.get(name, [])).coalesce(1).write.parquet(f"{root}/{name}.parquet")
     return root
 
