@@ -4,8 +4,9 @@ Every line and every paragraph of a text is normalised (lower case, letters and
 digits only) and compared with licence templates: twice the shared bigrams over
 the sum of both counts. A similarity of at least t allows sizes between
 t / (2 - t) and (2 - t) / t of a template's size only; passages outside the range
-of all templates are dropped before their bigrams are looked up, and templates
-outside a passage's range never become candidates.
+of all templates, or without any of the words that a match needs, are dropped before
+their bigrams are looked up, and templates outside a passage's range never become
+candidates.
 
 Only built-in functions: bigrams are looked up in a hash table of the templates'
 bigrams, which come from the code and not from the data.
@@ -13,7 +14,9 @@ bigrams, which come from the code and not from the data.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,22 @@ def _bigrams(text: str) -> set[str]:
     return {f"{a} {b}" for a, b in zip(words, words[1:])}
 
 
+def _telling_words(templates: list[set[str]], similarity: float) -> list[str]:
+    """Words of which every passage that is similar enough to a template holds at least one.
+
+    Such a passage shares at least t / (2 - t) of the template's bigrams, so
+    it cannot lack all words that take part in more than the rest of them.
+    Long words are preferred: prose rarely holds them.
+    """
+    chosen: set[str] = set()
+    for bigrams in sorted(templates, key=lambda b: (len(b), sorted(b))):
+        spare = len(bigrams) - math.ceil(len(bigrams) * similarity / (2 - similarity) - 1e-9)
+        while len(missed := [b.split(" ") for b in bigrams if not chosen & set(b.split(" "))]) >= len(bigrams) - spare:
+            found = Counter(w for pair in missed for w in set(pair))
+            chosen.add(max(found, key=lambda w: (len(w) > 5, found[w], w)))
+    return sorted(chosen)
+
+
 def license_statements(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per document and licence that a passage of it states: id, ``license``, ``similarity``, ``passages``.
@@ -55,7 +74,9 @@ def license_statements(docs: DataFrame, similarity: float = SIMILARITY, id_col:
         F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1),
         lambda a, b: F.concat_ws(" ", a, b)))
     # explode_outer: a filter on the exploded array would be pushed down and compute the bigrams twice.
-    pairs = F.when(F.size("words") > low * least, pairs).otherwise(F.array().cast("array<string>"))
+    telling = F.array(*map(F.lit, _telling_words([own for *_, own in templates], similarity)))
+    worthwhile = (F.size("words") > low * least) & F.arrays_overlap("words", telling)
+    pairs = F.when(worthwhile, pairs).otherwise(F.array().cast("array<string>"))
     paired = words.select("id", F.xxhash64("words").alias("passage"), pairs.alias("pairs"))
     bounded = F.when(F.size("pairs").between(low * least, high * most), F.col("pairs"))
     found = paired.select("id", "passage", F.size("pairs").alias("size"), F.explode_outer(bounded).alias("bigram"))
