@@ -188,27 +188,34 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
             "id", "vector")
 
     def score(candidates: pa.Table, asking: pa.Table) -> pa.Table:
+        """One row per query of the block, with its k best candidates there."""
         out = []
         if len(candidates) and len(asking):
             ids, theirs = candidates["id"].to_numpy(), _matrix(candidates["vector"], width)
-            order = np.argsort(ids, kind="stable")
-            ids, theirs = ids[order], theirs[order]
             names, mine = asking["id"].to_numpy(), _matrix(asking["vector"], width)
             for s in range(0, len(names), 256):
                 found = mine[s:s + 256] @ theirs.T
                 found[names[s:s + 256, None] == ids] = -np.inf
-                for name, line in zip(names[s:s + 256], found):
+                for name, own, line in zip(names[s:s + 256], mine[s:s + 256], found):
                     least = np.partition(line, len(line) - k)[len(line) - k] if len(line) > k else -np.inf
-                    at = np.flatnonzero((line >= least) & (line > -np.inf))
-                    at = at[np.argsort(-line[at], kind="stable")[:k]]  # ids ascend, so ties keep the smaller
-                    out.append((np.full(len(at), name), ids[at], line[at]))
-        parts = [np.concatenate(p) for p in zip(*out)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table({"query_id": parts[0], "id": parts[1], "score": parts[2]})
+                    # A matrix product may round equal vectors differently by their place. So near ties are
+                    # kept, and scored one by one: the same pair gets the same score in every leaf.
+                    slack = 1e-9 * abs(least) if least > -np.inf else 0.0
+                    at = np.flatnonzero((line >= least - slack) & (line > -np.inf))
+                    exact = (theirs[at] * own).sum(axis=1)
+                    first = np.lexsort((ids[at], -exact))[:k]
+                    out.append((name, ids[at][first], -exact[first]))
+        names, ids, far = zip(*out) if out else ((), (), ())
+        ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+        best = pa.StructArray.from_arrays(
+            [pa.array(np.concatenate([np.zeros(0), *far])), pa.array(np.concatenate([np.zeros(0, np.int64), *ids]))], ["far", "id"])
+        return pa.table({"query_id": pa.array(names, pa.int64()), "best": pa.ListArray.from_arrays(pa.array(ends), best)})
 
     keys = ["leaf", "parts", "ask_parts"]
     found = blocks(inside, "parts", "ask_parts").groupBy(*keys).cogroup(
-        blocks(opening, "ask_parts", "parts").groupBy(*keys)).applyInArrow(score, "query_id long, id long, score double")
-    best = found.distinct().groupBy("query_id").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "id"))), 1, k).alias("best"))
+        blocks(opening, "ask_parts", "parts").groupBy(*keys)).applyInArrow(score, "query_id long, best array<struct<far:double,id:long>>")
+    # Trees share vectors, so one may come from several leaves.
+    best = found.groupBy("query_id").agg(
+        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("at", "b")).select(
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("b.id").alias(id_col), (-F.col("b.far")).alias("score"))
