@@ -33,7 +33,7 @@ LONGEST = 3
 UNKNOWN = "und"
 #: Below this score of the best language a text resembles none of them.
 LEAST_SCORE = 0.4
-_ROWS = 512
+_ROWS = 256
 
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[97:123] = np.arange(97, 123)
@@ -64,7 +64,9 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    """Scales rows of flags to length 1, in place: they are the largest arrays here."""
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
 
 
 @dataclass

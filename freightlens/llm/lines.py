@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.components import components
 from freightlens.llm.tables import stored
-from freightlens.llm.textarrays import _powers, byte_table, chunks, mix
+from freightlens.llm.textarrays import powers, byte_table, chunks, mix
 
 EDITS = 2
 LEAST_BYTES = 24
@@ -79,7 +79,7 @@ class Lines:
         self.length = end - self.start
         long = self.length >= LEAST_BYTES
         self.doc, self.number, self.start, self.length = (x[long] for x in (self.doc, self.number, self.start, self.length))
-        power, self.inverse = _powers(len(text) + 1)
+        power, self.inverse = powers(len(text) + 1)
         self.total = np.zeros(len(text) + 1, np.uint64)
         np.cumsum((text + np.uint64(1)) * power[:-1], out=self.total[1:])
         self.text = text

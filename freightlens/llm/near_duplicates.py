@@ -43,7 +43,7 @@ BAND_PLACES = 5
 PAIRED_MEMBERS = 50
 BLOCK = 1000
 _SLICE = 4096
-#: Places of a signature whose lowest bits may differ in a pair worth an exact check (see ``_plausible``).
+#: Standard deviations that a signature may lie off before a pair is given up unchecked (see ``_plausible``).
 SPREAD = 6.0
 #: Documents in one chunk fit 12 bits; a shingle keeps 52 bits of its hash.
 _DOC_BITS = 12

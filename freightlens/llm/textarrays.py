@@ -18,13 +18,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
 _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """``_BASE**i`` and its modular inverse for i < n (kept and grown as needed)."""
     if len(_POWERS[0]) < n:
         size = 1 << (n - 1).bit_length()
@@ -98,7 +98,7 @@ class Words:
         self.doc = np.searchsorted(offsets, self.start, side="right") - 1
         #: Index of each document's first word, and one past the last document's.
         self.first = np.searchsorted(self.start, offsets)
-        power, inverse = _powers(len(text) + 1)
+        power, inverse = powers(len(text) + 1)
         total = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(text * power[:-1], out=total[1:])
         self.hash = mix((total[self.end] - total[self.start]) * inverse[self.start] + np.uint64(1))
