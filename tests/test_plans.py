@@ -71,6 +71,8 @@ def test_gates_report_every_failure(spark, sf0001):
     gates = quality_gates(empty, d.lane_monthly.limit(0), d.forwarder_performance, d.benchmark.limit(0))
     rows = {r["check"]: (r["n"], r["passed"]) for r in gates.collect()}
     assert rows["awb_count > 0"] == (0, False) and rows["at least 10 distinct forwarders"][1] is True
+    strict = quality_gates(empty, d.lane_monthly, d.forwarder_performance, d.benchmark, least_forwarders=10_000)
+    assert not {r["check"]: r["passed"] for r in strict.collect()}["at least 10 distinct forwarders"]
     with pytest.raises(QualityGateError) as err:
         enforce_gates(gates)
     for name in ("awb_count > 0", "gold lane_monthly_summary not empty", "at least 1 month of recent revenue",
