@@ -8,6 +8,10 @@ so long and short texts compare fairly. A kernel ridge regression per language
 small: texts are compared with ``LANDMARKS`` sample texts only, and scoring a
 batch is two matrix products.
 
+These scores only tell languages apart. Whether a text is in any of them is asked
+first: enough of its byte sequences must be usual in one language. What is enough is
+measured on labelled texts that were left out when usual sequences were counted.
+
 The model is fitted on at most about ``FIT_TEXTS`` labelled texts, drawn evenly
 over the languages by a hash; every text is scored, in full.
 """
@@ -31,8 +35,10 @@ RIDGE = 1e-3
 FLAGS = 8192
 LONGEST = 3
 UNKNOWN = "und"
-#: Below this score of the best language a text resembles none of them.
-LEAST_SCORE = 0.4
+#: A byte sequence is usual in a language when this share of its texts hold it.
+USUAL = 0.05
+#: A text is in a known language with at least this part of the median text's share of usual sequences.
+LEAST_SHARE = 0.5
 _ROWS = 256
 
 _LETTERS = np.full(256, 32, np.uint8)
@@ -69,13 +75,24 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _usual_share(rows: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """The share of each text's sequences that are usual in the language where most of them are."""
+    return (rows @ usual).max(axis=1) / np.maximum(rows.sum(axis=1), 1)
+
+
 @dataclass
 class LanguageModel:
-    """Landmark rows (scaled) and one column of weights per language."""
+    """Landmark rows (scaled), and one column of weights and one of flags for usual sequences per language."""
 
     languages: list[str]
     landmarks: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
+    least_usual: float
+
+    def known(self, rows: np.ndarray) -> np.ndarray:
+        """Which rows of flags are in one of the languages at all."""
+        return _usual_share(rows, self.usual) >= self.least_usual
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         return (_unit(rows) @ self.landmarks.T) @ self.weights
@@ -109,9 +126,14 @@ def fit(labelled: DataFrame, text_col: str = "text", language_col: str = "lang")
     if not len(drawn):
         return None
     drawn = drawn.sort_values(["language", "flags"], ignore_index=True)  # the same rows give the same model
-    flags = _unit(np.unpackbits(np.stack([np.frombuffer(f, np.uint8) for f in drawn["flags"]]), axis=1).astype(np.float32))
+    flags = np.unpackbits(np.stack([np.frombuffer(f, np.uint8) for f in drawn["flags"]]), axis=1).astype(np.float32)
     languages = sorted(set(drawn["language"]))
     place = drawn.groupby("language").cumcount().to_numpy()
+    left_out = place % 5 == 4
+    usual = np.stack([flags[(drawn["language"] == k).to_numpy() & ~left_out].mean(axis=0) >= USUAL for k in languages], axis=1)
+    usual = usual.astype(np.float32)
+    least_usual = LEAST_SHARE * float(np.median(_usual_share(flags[left_out] if left_out.any() else flags, usual)))
+    flags = _unit(flags)
     size = drawn.groupby("language")["flags"].transform("size").to_numpy()
     per_language = max(1, LANDMARKS // len(languages))
     landmarks = flags[(place * per_language) // size != ((place - 1) * per_language) // size]
@@ -119,14 +141,15 @@ def fit(labelled: DataFrame, text_col: str = "text", language_col: str = "lang")
     target = np.where(drawn["language"].to_numpy()[:, None] == np.array(languages, object), 1.0, -1.0)
     weight = 1 / size[:, None]  # every language counts alike
     left = near.T @ (near * weight) + RIDGE * own + 1e-8 * np.eye(len(own))
-    return LanguageModel(languages, landmarks, np.linalg.solve(left, near.T @ (target * weight)).astype(np.float32))
+    return LanguageModel(languages, landmarks, np.linalg.solve(left, near.T @ (target * weight)).astype(np.float32),
+                         usual, least_usual)
 
 
 def identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
     """``docs`` with two more columns at the end: ``lang_pred`` and ``lang_score`` (0 to 1).
 
-    Texts that are null or hold no letter, and all texts when there is no
-    model, get ``und`` and 0. All rows and columns stay; columns with these
+    Texts that are null, hold no letter or are in none of the model's
+    languages, and all texts when there is no model, get ``und`` and 0. All rows and columns stay; columns with these
     two names are replaced.
     """
     docs = docs.drop("lang_pred", "lang_score")
@@ -141,14 +164,15 @@ def identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "te
         model = shared.value
         languages = pa.array([*model.languages, UNKNOWN])
         for batch in batches:
-            known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+            letters = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
             for first, end, data, at in chunks(batch.column(batch.num_columns - 2)):
                 for s in range(0, end - first, _ROWS):
                     e = min(end - first, s + _ROWS)
-                    found = model.scores(presence(data[at[s]:at[e]], at[s:e + 1] - at[s]))
-                    letters = known[first + s:first + e].astype(np.bool_)
-                    best = np.where(letters, found.argmax(axis=1), len(model.languages))
-                    score = np.where(letters, np.clip((found.max(axis=1) + 1.0) / 2, 0, 1), 0.0)
+                    rows = presence(data[at[s]:at[e]], at[s:e + 1] - at[s])
+                    known = letters[first + s:first + e].astype(np.bool_) & model.known(rows)
+                    found = model.scores(rows)
+                    best = np.where(known, found.argmax(axis=1), len(model.languages))
+                    score = np.where(known, np.clip((found.max(axis=1) + 1.0) / 2, 0, 1), 0.0)
                     part = batch.slice(first + s, e - s)
                     yield pa.RecordBatch.from_arrays(
                         [*part.columns[:-2], languages.take(pa.array(best)), pa.array(score.astype(np.float64))],
@@ -174,7 +198,7 @@ def identified_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def with_language(docs: DataFrame, text_col: str = "text", language_col: str = "lang") -> DataFrame:
-    """``docs`` without the texts that hold no letter or resemble no language of the corpus.
+    """``docs`` without the texts that hold no letter or are in no language of the corpus.
 
     The languages are those that label ``docs``; without any label only
     texts without a letter go. The label of a text never decides about it.
@@ -185,5 +209,5 @@ def with_language(docs: DataFrame, text_col: str = "text", language_col: str = "
     score, language = "lang_score", "lang_pred"
     clash = {c: f"kept_{c}" for c in docs.columns if c in (score, language)}
     found = identified(docs.withColumnsRenamed(clash), model, text_col)
-    found = found.filter((F.col(language) != UNKNOWN) & (F.col(score) >= LEAST_SCORE)).drop(score, language)
+    found = found.filter(F.col(language) != UNKNOWN).drop(score, language)
     return found.withColumnsRenamed({v: k for k, v in clash.items()})

@@ -27,6 +27,21 @@ def test_accuracy_on_held_out_rows(spark):
     assert set(labels) <= ids and not ids & {1000, 1001, 1002}
 
 
+def test_texts_in_no_known_language_go(spark):
+    r = random.Random(8)
+    words = {k: vocabulary(k, r) for k in SYLLABLES}
+    rows = [(i, text(words[k], r.choice([4, 20, 300]), r), k) for i, k in enumerate(r.choices(list(SYLLABLES), k=600))]
+    clean = [(1000 + i, text(words[k], n, r), None) for i, (k, n) in enumerate((k, n) for k in SYLLABLES for n in (4, 40, 2000))]
+    # Sentences and letter noise made up for this test.
+    noise = " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randint(2, 9))) for _ in range(500))
+    foreign = ["Сегодня хорошая погода, и люди идут домой.", "今天天气很好人们都回家了", "الطقس جميل اليوم والناس يعودون إلى البيت",
+               "今日は天気がいいので人々は家に帰ります", "日本語", noise, noise[:60]]
+    strange = [(2000 + i, t, None) for i, t in enumerate(foreign)]
+    docs = spark.createDataFrame(rows + clean + strange, "doc_id long, text string, lang string")
+    assert {x["doc_id"] for x in with_language(docs).collect()} == {i for i, _, _ in rows + clean}
+    assert {x["lang_pred"] for x in identified_languages(docs).collect() if x["doc_id"] >= 2000} == {"und"}
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "7", None)], "doc_id long, text string, lang string")
     assert [x["lang_pred"] for x in identified_languages(docs).collect()] == ["und", "und"]
