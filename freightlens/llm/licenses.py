@@ -1,12 +1,16 @@
 """Licence statements in texts, by the Dice coefficient over word bigrams.
 
-Every line and every paragraph of a text is normalised (lower case, letters and
-digits only) and compared with licence templates: twice the shared bigrams over
-the sum of both counts. A similarity of at least t allows sizes between
-t / (2 - t) and (2 - t) / t of a template's size only; passages outside the range
-of all templates, or without any of the words that a match needs, are dropped before
-their bigrams are looked up, and templates outside a passage's range never become
-candidates.
+A text is read as one run of normalised words (lower case, letters and digits only), so
+a statement is found inside a longer sentence and across line breaks. Every stretch
+of words that begins and ends with a bigram of a licence template is compared with
+that template: twice the shared bigrams over the sum of both counts. A similarity of
+at least t allows stretches of up to (2 - t) / t of the template's size only. Where
+stretches overlap, each word goes to the most similar one, and a stretch that keeps
+more than half of its words is a statement.
+
+Texts without any of the words that a match needs are dropped before their bigrams
+are looked up. The others are cut into blocks as long as the longest stretch, each
+taken together with the next, so the work grows with the length of a text only.
 
 Only built-in functions: bigrams are looked up in a hash table of the templates'
 bigrams, which come from the code and not from the data.
@@ -49,7 +53,7 @@ def _telling_words(templates: list[set[str]], similarity: float) -> list[str]:
 
 def license_statements(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """One row per document and licence that a passage of it states: id, ``license``, ``similarity``, ``passages``.
+    """One row per document and licence that it states: id, ``license``, ``similarity``, ``passages``.
 
     ``similarity`` is that of the best passage and ``passages`` counts the
     distinct ones. A passage states the licence it resembles most; of equally
@@ -61,29 +65,40 @@ def license_statements(docs: DataFrame, similarity: float = SIMILARITY, id_col:
     low, high = similarity / (2 - similarity), (2 - similarity) / similarity
     templates = [(k, name, _bigrams(text)) for k, (name, text) in enumerate(wordings())]
     index = F.broadcast(spark.createDataFrame(
-        [(b, k, name, len(own), low * len(own), high * len(own)) for k, name, own in templates for b in sorted(own)],
-        "bigram string, template int, license string, template_size int, least double, most double"))
-    least, most = (f(len(own) for *_, own in templates) for f in (min, max))
+        [(b, part, k, name, len(own), math.ceil(high * len(own))) for k, name, own in templates for part, b in enumerate(sorted(own))],
+        "bigram string, part int, template int, license string, template_size int, reach int"))
 
     text = F.col(text_col).cast("string")
-    lines = F.split(text, "\n")
-    paragraphs = F.when(text.rlike(r"\n\s*\n"), F.split(text, r"\n\s*\n")).otherwise(F.array().cast("array<string>"))
-    passages = docs.select(F.col(id_col).alias("id"), F.explode(F.concat(lines, paragraphs)).alias("passage"))
-    words = passages.select("id", F.array_remove(F.split(F.lower("passage"), r"[^\p{L}\p{N}]+"), "").alias("words"))
-    pairs = F.array_distinct(F.zip_with(
+    words = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("copy"),
+                        F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "").alias("words"))
+    pairs = F.zip_with(
         F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1),
-        lambda a, b: F.concat_ws(" ", a, b)))
-    # explode_outer: a filter on the exploded array would be pushed down and compute the bigrams twice.
+        lambda a, b: F.concat_ws(" ", a, b))
+    # posexplode_outer: a filter on the exploded array would be pushed down and compute the bigrams twice.
     telling = F.array(*map(F.lit, _telling_words([own for *_, own in templates], similarity)))
-    worthwhile = (F.size("words") > low * least) & F.arrays_overlap("words", telling)
+    worthwhile = (F.size("words") > 1) & F.arrays_overlap("words", telling)
     pairs = F.when(worthwhile, pairs).otherwise(F.array().cast("array<string>"))
-    paired = words.select("id", F.xxhash64("words").alias("passage"), pairs.alias("pairs"))
-    bounded = F.when(F.size("pairs").between(low * least, high * most), F.col("pairs"))
-    found = paired.select("id", "passage", F.size("pairs").alias("size"), F.explode_outer(bounded).alias("bigram"))
-    shared = found.join(index, "bigram").filter("size >= least AND size <= most")
-    alike = shared.groupBy("id", "passage", "size", "template", "license", "template_size").agg(
-        (2.0 * F.size(F.collect_set("bigram")) / (F.col("size") + F.col("template_size"))).alias("similarity"))
-    best = alike.filter(F.col("similarity") >= similarity).groupBy("id", "passage").agg(
-        F.max(F.struct("similarity", "license")).alias("b")).select("id", "passage", "b.*")
-    return best.groupBy(F.col("id").alias(id_col), "license").agg(
-        F.max("similarity").alias("similarity"), F.count(F.lit(1)).alias("passages"))
+    found = words.select("id", "copy", F.posexplode_outer(pairs).alias("at", "bigram")).join(index, "bigram")
+
+    block = F.floor(F.col("at") / F.col("reach"))
+    template = ["id", "copy", "template", "license", "template_size", "reach", "block"]
+    blocks = found.withColumn("block", F.explode(F.array(block, block - 1))).groupBy(*template).agg(
+        F.array_sort(F.collect_list(F.struct("at", "part"))).alias("hits"))
+    blocks = blocks.filter(F.size(F.array_distinct("hits.part")) >= low * F.col("template_size") - 1e-9)
+    starts = blocks.select("*", F.posexplode("hits").alias("i", "first")).filter(F.floor(F.col("first.at") / F.col("reach")) == F.col("block"))
+    starts = starts.withColumn("hits", F.slice("hits", F.col("i") + 1, F.size("hits")))
+
+    def stretch(last, i):
+        shared = F.size(F.array_distinct(F.slice("hits.part", 1, i + 1)))
+        size = last["at"] - F.col("first.at") - i + shared  # a repeated bigram counts once
+        return F.struct((2.0 * shared / (size + F.col("template_size"))).alias("similarity"), last["at"].alias("end"), (i + 1).alias("n"))
+
+    stretches = starts.withColumn("best", F.array_max(F.transform("hits", stretch))).filter(F.col("best.similarity") >= similarity)
+    stretches = stretches.select("id", "copy", F.struct(
+        "best.similarity", "license", (F.col("best.end") - F.col("first.at") + 2).alias("n_words"), F.col("first.at").alias("start"),
+        F.xxhash64("template", F.slice("hits.part", 1, F.col("best.n"))).alias("passage")).alias("s"))
+    covered = stretches.select("id", "copy", "s", F.explode(F.sequence("s.start", F.col("s.start") + F.col("s.n_words") - 1)).alias("word"))
+    owners = covered.groupBy("id", "copy", "word").agg(F.max("s").alias("s"))
+    statements = owners.groupBy("id", "copy", "s").agg(F.count(F.lit(1)).alias("own")).filter(2 * F.col("own") > F.col("s.n_words"))
+    return statements.groupBy(F.col("id").alias(id_col), F.col("s.license").alias("license")).agg(
+        F.max("s.similarity").alias("similarity"), F.count_distinct("s.passage").alias("passages"))
