@@ -1,21 +1,30 @@
-"""Repeated and nearly repeated lines, found with a segment-partition edit join.
+"""Repeated and nearly repeated lines, found with segment-partition edit joins.
 
 A line is a repeat when an earlier document, or an earlier place of the same one,
-holds a line within ``EDITS`` edits of it. Exact repeats share a hash. For the
-others every distinct line is cut into ``EDITS + 1`` segments: of two lines within
+holds a line within ``EDITS`` edits of it, or one in which few of the words were
+replaced, added or left out: one word from 21 on and another for every 11 more
+(``word_edits``). Exact repeats share a hash. For lines within a few bytes, every distinct line is cut into ``EDITS + 1`` segments: of two lines within
 ``EDITS`` edits, at least one segment of the shorter occurs unchanged in the longer,
 near the same place. Segments are indexed by hash, number and line length; a line
 probes the index with those of its substrings that such an alignment allows. Pairs
 that meet are compared by banded bit-parallel edit distance, and groups of linked
 lines keep their first line.
 
+Edited words cut a line into segments too, and one of them has at least ``RUN`` words.
+Of all sequences of ``GRAM`` words in each run of that length the one with the smallest
+hash is indexed, so two such lines always meet, wherever the edits are. Lines that
+meet are compared with a few of their bucket first; only those that this leaves in
+different groups are compared with each other, so many versions of one line cost few pairs.
+
 Lines are compared as UTF-8 bytes with A-Z lower-cased and outer white space
 removed. Short lines are left alone: a heading or a greeting is no copy. A few edits
-in a line below ``NEAR_BYTES`` make another line, so those only match exactly.
+in a line below ``NEAR_BYTES`` make another line, so those only match exactly. Characters
+of three bytes and more count as words, because many of their scripts have no spaces.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,16 +34,28 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.components import components
 from freightlens.llm.tables import stored
-from freightlens.llm.textarrays import powers, byte_table, chunks, mix
+from freightlens.llm.textarrays import byte_table, chunks, combined, mix, powers
 
 EDITS = 2
 LEAST_BYTES = 24
 NEAR_BYTES = 40
+RUN = 10
+GRAM = 4
+#: Lines of a bucket that all others in it are compared with first.
+HUBS = 4
+#: From this many words on, a line within ``EDITS`` bytes is also within its edited words: a byte changes two words at most.
+_WORDY = (2 * EDITS + 1) * (RUN + 1) + 2 * EDITS
+_WORD = re.compile(rb"[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf7][\x80-\xbf]{3}|[^ \t\n\v\f\r\xe0-\xf7]+")
 _TABLE = byte_table(separators=b"")
 #: Bits of the filter that keeps other lines' texts from being shuffled; 16 MB whatever the input.
 _FILTER_BITS = 27
 
 
+def word_edits(words):
+    """How many words of a line may differ: so few that ``RUN`` words in a row are left unchanged."""
+    return np.maximum((words + 1) // (RUN + 1) - 1, 0)
+
+
 def segments(length: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """(start, size) of each of a line's segments: equal parts, the last ones a byte longer."""
     base, longer = length // (EDITS + 1), length % (EDITS + 1)
@@ -90,6 +111,25 @@ class Lines:
         plain = (self.total[start + size] - self.total[start]) * self.inverse[start]
         return mix(plain + np.asarray(size, np.uint64) * np.uint64(0x632BE59BD9B4E019) + np.asarray(salt, np.uint64))
 
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """(line, hash) of every word, in order."""
+        space = np.append((self.text == 32) | ((self.text >= 9) & (self.text <= 13)), True)
+        begins = np.append(~space[:-1], False)
+        begins[1:] &= space[:-1]
+        wide = np.flatnonzero(self.text >= 0xE0)
+        begins[wide] = True
+        begins[wide + np.where(self.text[wide] < 0xF0, 3, 4)] = True
+        begins[self.start] = True
+        begins &= ~space
+        at, gaps = np.flatnonzero(begins), np.flatnonzero(space)
+        line = np.searchsorted(self.start, at, side="right") - 1
+        stop = self.start + self.length
+        inside = (line >= 0) & (at < stop[line]) if len(stop) else np.zeros(len(at), np.bool_)
+        end = np.minimum(np.append(at[1:], len(self.text)), gaps[np.searchsorted(gaps, at)])
+        at, end, line = at[inside], end[inside], line[inside]
+        end = np.minimum(end, stop[line])
+        return line, self.part(at, end - at)
+
     def letters(self) -> np.ndarray:
         """Which of 64 letter classes occur an odd number of times; an edit changes at most two."""
         bits = np.append(np.uint64(1) << (self.text & 63).astype(np.uint64), np.uint64(0))
@@ -118,7 +158,7 @@ def _index(probing: bool):
             for _, _, data, at in chunks(batch.column(0)):
                 lines = Lines(data, at)
                 own = np.unique(lines.key, return_index=True)[1]
-                own = own[lines.length[own] >= NEAR_BYTES]
+                own = own[(lines.length[own] >= NEAR_BYTES) & (np.bincount(lines.words()[0], minlength=len(lines.key))[own] < _WORDY)]
                 key, start, length, letters = lines.key[own], lines.start[own], lines.length[own], lines.letters()[own]
                 found = []
                 for less in range(EDITS + 1) if probing else [0]:
@@ -133,8 +173,46 @@ def _index(probing: bool):
     return run
 
 
-def distance_within(a: bytes, b: bytes, most: int) -> bool:
-    """Whether the edit distance of ``a`` and ``b`` is at most ``most`` (below 32).
+def _runs(shared=None):
+    """Index entries of the distinct lines in which words may differ: (entry, line, letters, edits).
+
+    Here the letters are 64 classes of words. With ``shared`` flags, entries
+    that they rule out are left out.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, at in chunks(batch.column(0)):
+                lines = Lines(data, at)
+                line, word = lines.words()
+                edits = word_edits(np.bincount(line, minlength=len(lines.key)))
+                own = np.zeros(len(lines.key), np.bool_)
+                own[np.unique(lines.key, return_index=True)[1]] = True
+                used = (own & (edits > 0))[line]
+                line, word = line[used], word[used]
+                letters = np.zeros(len(lines.key), np.uint64)
+                np.bitwise_xor.at(letters, line, np.uint64(1) << (word & np.uint64(63)))
+                gram = combined(word, tuple(range(GRAM)))
+                least = gram[:max(0, len(word) - RUN + 1)]
+                for k in range(1, RUN - GRAM + 1):
+                    least = np.minimum(least, gram[k:k + len(least)])
+                inside = line[:len(least)] == line[RUN - 1:RUN - 1 + len(least)]
+                line, least = line[:len(least)][inside], least[inside]
+                order = np.lexsort((least, line))
+                line, least = line[order], least[order]
+                new = np.ones(len(line), np.bool_)
+                new[1:] = (line[1:] != line[:-1]) | (least[1:] != least[:-1])
+                line, least = line[new], least[new]
+                if shared is not None:
+                    flagged = _flagged(shared.value, least)
+                    line, least = line[flagged], least[flagged]
+                yield pa.RecordBatch.from_arrays(
+                    [_signed(least), _signed(lines.key[line]), _signed(letters[line]), pa.array(edits[line].astype(np.int32))],
+                    ["entry", "line", "letters", "edits"])
+    return run
+
+
+def distance_within(a: bytes | list[bytes], b: bytes | list[bytes], most: int) -> bool:
+    """Whether the edit distance of ``a`` and ``b``, in bytes or in words, is at most ``most``.
 
     Follows a diagonal band of the distance table, one column of ``b`` a step;
     the differences between neighbouring cells of the column are bits.
@@ -145,14 +223,15 @@ def distance_within(a: bytes, b: bytes, most: int) -> bool:
         return False
     if len(a) <= most:
         return True
-    places: dict[int, int] = {}
+    places: dict[int | bytes, int] = {}
+    low = max(63, 2 * most + 1)  # the band's lowest bit
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << i
-    word, top = (1 << 64) - 1, 1 << 63
-    up, down = word & (word << (63 - most)), 0  # rises and falls from row to row
+    word, top = (2 << low) - 1, 1 << low
+    up, down = word & (word << (low - most)), 0  # rises and falls from row to row
     far, edge = most, top >> 1
     for j, c in enumerate(b):
-        shift = j + most - 63  # the band's lowest row is j + most
+        shift = j + most - low  # the band's lowest row is j + most
         equal = places.get(c, 0)
         equal = (equal >> shift if shift >= 0 else equal << -shift) & word
         flat = ((((equal & up) + up) & word) ^ up) | equal | down
@@ -166,10 +245,17 @@ def distance_within(a: bytes, b: bytes, most: int) -> bool:
     return far <= most
 
 
+def _alike(a: bytes, b: bytes) -> bool:
+    words_a, words_b = _WORD.findall(a), _WORD.findall(b)
+    fewer = min(len(words_a), len(words_b))
+    most = int(word_edits(fewer))
+    return most > 0 and distance_within(words_a, words_b, most) or fewer < _WORDY and distance_within(a, b, EDITS)
+
+
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-        yield batch.filter(pa.array([distance_within(a, b, EDITS) for a, b in texts], pa.bool_())).select([0, 1])
+        yield batch.filter(pa.array([_alike(a, b) for a, b in texts], pa.bool_())).select([0, 1])
 
 
 def _bitmap(lines: DataFrame) -> np.ndarray:
@@ -184,6 +270,11 @@ def _bitmap(lines: DataFrame) -> np.ndarray:
     return flags
 
 
+def _flagged(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = (hashes & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
+    return np.flatnonzero(flags[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+
+
 def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """(line, bytes) of the distinct lines named in ``lines``."""
     shared = texts.sparkSession.sparkContext.broadcast(_bitmap(lines))
@@ -193,8 +284,7 @@ def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
         for batch in batches:
             for _, _, data, at in chunks(batch.column(0)):
                 found = Lines(data, at)
-                place = (found.key & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
-                own = np.flatnonzero(flags[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                own = _flagged(flags, found.key)
                 own = own[np.unique(found.key[own], return_index=True)[1]]
                 raw = [found.text[s:s + n].tobytes() for s, n in zip(found.start[own], found.length[own])]
                 yield pa.RecordBatch.from_arrays([_signed(found.key[own]), pa.array(raw, pa.binary())], ["line", "bytes"])
@@ -202,18 +292,50 @@ def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "line long, bytes binary").groupBy("line").agg(F.first("bytes").alias("bytes"))
 
 
+def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line hashes whose lines are near each other."""
+    named = stored(_texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("line"))))
+    return stored(pairs.join(named.toDF("a", "text_a"), "a").join(named.toDF("b", "text_b"), "b").select(
+        "a", "b", "text_a", "text_b").mapInArrow(_near, "a long, b long"))
+
+
+def _pair(left: str, right: str) -> list[Column]:
+    return [F.greatest(left, right).alias("a"), F.least(left, right).alias("b")]
+
+
 def near_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Links (a, b) between the hashes of distinct lines within ``EDITS`` edits of each other."""
+    """Links (a, b) between the hashes of distinct lines; they join all lines that are near each other into groups."""
     texts = docs.select(F.col(text_col).cast("string").alias("text")).filter("text IS NOT NULL")
     kind = "entry long, line long, letters long"
     index = texts.mapInArrow(_index(False), kind).alias("i")
     probes = texts.mapInArrow(_index(True), kind).alias("p")
     alike = F.bit_count(F.col("i.letters").bitwiseXOR(F.col("p.letters"))) <= 2 * EDITS
-    pairs = stored(index.join(probes, (F.col("i.entry") == F.col("p.entry")) & (F.col("i.line") != F.col("p.line")) & alike).select(
-        F.greatest("i.line", "p.line").alias("a"), F.least("i.line", "p.line").alias("b")).distinct())
-    named = stored(_texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("line"))))
-    return pairs.join(named.toDF("a", "text_a"), "a").join(named.toDF("b", "text_b"), "b").select(
-        "a", "b", "text_a", "text_b").mapInArrow(_near, "a long, b long")
+    pairs = index.join(probes, (F.col("i.entry") == F.col("p.entry")) & (F.col("i.line") != F.col("p.line")) & alike).select(
+        *_pair("i.line", "p.line"))
+
+    # Most entries belong to one line only: they are found first, so that the others alone are shuffled in full.
+    kind += ", edits int"
+    met = stored(texts.mapInArrow(_runs(), kind).groupBy("entry").agg(
+        F.min("line").alias("lo"), F.max("line").alias("hi")).filter("lo < hi").select("entry"))
+    flags = texts.sparkSession.sparkContext.broadcast(_bitmap(met.toDF("line")))
+    runs = stored(texts.mapInArrow(_runs(flags), kind).join(met, "entry").distinct())
+    # An edited word changes two classes at most.
+    alike = F.expr("m.line <> h.line AND bit_count(m.letters ^ h.letters) <= 2 * least(m.edits, h.edits)")
+    line = F.struct("line", "letters", "edits")
+    hubs = runs.groupBy("entry").agg(*(F.min_by(line, F.xxhash64("line", F.lit(k))).alias(f"h{k}") for k in range(HUBS)))
+    hubs = hubs.select("entry", F.explode(F.array_distinct(F.array(*(f"h{k}" for k in range(HUBS))))).alias("h"))
+    members = runs.select("entry", line.alias("m"))
+    first = members.join(hubs, "entry").filter(alike).select(*_pair("m.line", "h.line"))
+    links = _confirmed(texts, stored(pairs.union(first).distinct()))
+
+    groups = components(links).withColumnRenamed("node", "line")
+    grouped = runs.join(groups, "line", "left").select("entry", line.alias("m"), F.coalesce("root", "line").alias("g"))
+    mixed = grouped.groupBy("entry").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).filter("lo < hi").select("entry")
+    grouped = stored(grouped.join(mixed, "entry"))
+    others = grouped.select("entry", F.col("m").alias("h"), F.col("g").alias("other"))
+    rest = grouped.join(others, "entry").filter(alike & F.expr("g < other")).select(*_pair("m.line", "h.line"))
+    rest = stored(rest.distinct().join(links, ["a", "b"], "left_anti"))
+    return links if rest.isEmpty() else links.union(_confirmed(texts, rest))
 
 
 def _copy(text: Column) -> Column:

@@ -7,10 +7,10 @@ import random
 import pytest
 
 from freightlens.llm.lines import LEAST_BYTES, NEAR_BYTES, distance_within, repeated_lines, without_repeated_lines
-from tests.llm.texts import text, vocabulary
+from tests.llm.texts import changed, text, vocabulary
 
 
-def distance(a: bytes, b: bytes) -> int:
+def distance(a: bytes | list[bytes], b: bytes | list[bytes]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         after = [i]
@@ -53,7 +53,9 @@ def test_repeats_equal_those_of_all_pairs(spark):
     group = {x: x for x in lines}
     for a in lines:
         for b in lines:
-            if group[a] != group[b] and min(len(a), len(b)) >= NEAR_BYTES and abs(len(a) - len(b)) < 3 and distance(a, b) <= 2:
+            few = (min(len(a.split()), len(b.split())) + 1) // 11 - 1
+            close = abs(len(a) - len(b)) < 3 and distance(a, b) <= 2 or few > 0 and distance(a.split(), b.split()) <= few
+            if group[a] != group[b] and min(len(a), len(b)) >= NEAR_BYTES and close:
                 old, new = group[b], group[a]
                 group = {x: new if g == old else g for x, g in group.items()}
     merged: dict[bytes, list[tuple[int, int]]] = {}
@@ -72,6 +74,23 @@ def test_repeats_equal_those_of_all_pairs(spark):
         assert (i not in cut) if gone else cut[i] == kept
 
 
+def test_long_lines_with_replaced_words(spark):
+    r = random.Random(4)
+    words = vocabulary("xa", r)
+    lines = [text(words, n, r) for n in (21, 40, 75, 75, 500)] + ["".join(r.choices("天气很好人们都回家了今日早上学校", k=60))]
+    copies = [changed(x, n, r) for x, n in zip(lines, (1, 2, 1, 2, 40))] + [lines[-1][:20] + "山" + lines[-1][21:]]
+    others = [changed(lines[2], 30, r), text(words, 75, r)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(copies + others))], "doc_id long, text string")
+    assert [(x["doc_id"], x["repeated"]) for x in repeated_lines(docs).collect()] == [(2, list(range(len(copies))))]
+
+
+def test_many_versions_of_a_line(spark):
+    r = random.Random(6)
+    line = text(vocabulary("xb", r), 75, r)
+    docs = spark.createDataFrame([(i, changed(line, 3, r)) for i in range(300)], "doc_id long, text string")
+    assert [x["doc_id"] for x in without_repeated_lines(docs).collect()] == [0]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a line that is long enough to count as one"), (1, "short")]])
 def test_nothing_to_repeat(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
