@@ -14,6 +14,7 @@ from freightlens.llm.decontamination import leaked_items
 from freightlens.llm.language import held_out, identified_languages
 from freightlens.llm.licenses import license_statements
 from freightlens.llm.lines import repeated_lines
+from freightlens.llm.manifest import folded, leaf, manifest, proof_digest
 from freightlens.llm.near_duplicates import near_duplicates
 from freightlens.llm.nearest import nearest
 from freightlens.llm.tables import read
@@ -91,3 +92,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from labelled ones."""
     return identified_languages(read(spark, folder, "documents"))
+
+
+def manifest_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digests and proof, checked on a copy in which a third of the texts lost their capitals."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.translate("text", upper, upper.lower())
+    seen = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf(*(changed if c == "text" else F.col(c) for c in fields)))
+    rows = manifest(read(spark, folder, "documents"), fields, also={"seen": seen})
+    rows = rows.withColumn("folded_root", folded(F.coalesce("seen", "leaf"), F.col("path")))
+    return rows.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                       (F.col("folded_root") == F.col("root")).alias("verified"))
