@@ -20,6 +20,7 @@ from freightlens.llm.nearest import nearest
 from freightlens.llm.tables import read
 from freightlens.llm.url_filters import ALLOW, BLOCK, judged
 from freightlens.llm.warc import read_archives, write_archives
+from freightlens.llm.whitening import whitened
 from freightlens.sources.storage import shared_dir
 
 #: Hosts and paths that are decided by hand; everything else is left to mined rules.
@@ -104,3 +105,8 @@ def manifest_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     rows = rows.withColumn("folded_root", folded(F.coalesce("seen", "leaf"), F.col("path")))
     return rows.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every vector."""
+    return whitened(read(spark, folder, "embeddings"))
