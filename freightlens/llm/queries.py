@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import toxicity
+from freightlens.llm import mixing, toxicity
 from freightlens.llm.bpe import WordBpe, decoded, encoded
 from freightlens.llm.decontamination import leaked_items
 from freightlens.llm.language import held_out, identified_languages
@@ -110,3 +110,12 @@ def manifest_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The first 16 whitened components of every vector."""
     return whitened(read(spark, folder, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of them."""
+    docs = read(spark, folder, "documents")
+    left_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    model = mixing.fit(docs.filter(~left_out).select("text"))
+    return mixing.scored(docs, model).select("doc_id", left_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                                             "base_score", "score", "bits_per_byte")

@@ -67,14 +67,14 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), at.astype(np.int64)
 
 
-def chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, offsets from 0) for runs of whole documents."""
+def chunks(column: pa.Array, size: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, offsets from 0) for runs of whole documents of about ``size`` bytes."""
     if not len(column):
         return
     data, at = buffers(column)
     first = 0
     while first < len(column):
-        end = max(first + 1, int(np.searchsorted(at, at[first] + CHUNK_BYTES, side="right")) - 1)
+        end = max(first + 1, int(np.searchsorted(at, at[first] + (size or CHUNK_BYTES), side="right")) - 1)
         yield first, end, data[at[first]:at[end]], at[first:end + 1] - at[first]
         first = end
 
