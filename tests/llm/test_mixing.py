@@ -27,7 +27,7 @@ def test_probabilities_of_all_continuations_add_up(monkeypatch):
     monkeypatch.setattr(mixing, "RATE", 5.0)
     monkeypatch.setattr(mixing, "_LOWER", np.arange(256, dtype=np.uint8))
     code = BitCode(np.arange(65536) % 251)
-    table = np.random.default_rng(1).normal(0, 2, (len(mixing.CONTEXTS), 1 << mixing.TABLE_BITS)).astype(np.float32)
+    table = np.random.default_rng(1).integers(-60, 60, (len(mixing.CONTEXTS), 1 << mixing.TABLE_BITS)).astype(np.int8)
     for begun in (b"", b"a", b"word and"):
         longer = np.exp(scores([begun + bytes([i]) for i in range(255)], code, table, ended=False)).sum()
         so_far = np.exp(scores([begun], code, table, ended=False))[0] if begun else 1
@@ -38,7 +38,7 @@ def test_texts_score_alike_alone_and_together():
     r = random.Random(4)
     texts = [text(vocabulary("xc", r), n, r).encode() for n in (1, 900, 30, 300)] + [b"", "é".encode()]
     code = BitCode(np.arange(65536) % 97)
-    table = np.random.default_rng(2).normal(0, 1, (len(mixing.CONTEXTS), 1 << mixing.TABLE_BITS)).astype(np.float32)
+    table = np.random.default_rng(2).integers(-30, 30, (len(mixing.CONTEXTS), 1 << mixing.TABLE_BITS)).astype(np.int8)
     table[:, ::3] = 0
     assert np.allclose(scores(texts, code, table), [scores([t], code, table)[0] for t in texts])
 
