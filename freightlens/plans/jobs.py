@@ -16,7 +16,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators import analytics, audits, gold, inbox, knowledge, market, model, outcomes, quote, silver
+from freightlens.operators import (analytics, audits, backtest, capacity, gold, inbox, knowledge, market, model, outcomes,
+                                   quote, rate_rules, silver)
 from freightlens.operators.relevance import relevant_rules
 from freightlens.plans import keyed, medallion, operational
 from freightlens.plans.context import FreightData
@@ -412,6 +413,41 @@ def rules_retrieval_fallback(spark: SparkSession, root: str) -> DataFrame:
     return knowledge.rules_retrieval_fallback(read_raw(spark, root, "knowledge_base"))
 
 
+# ---------------------------------------------------------------- capacity and rate control
+
+
+def pricing_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every past quote beside the rate that the pricing rule gives for its day."""
+    d = FreightData(spark, root)
+    return backtest.pricing_backtest(read_raw(spark, root, "closed_rfqs"), read_raw(spark, root, "awb_rfq_links"), d.enriched, d.flights)
+
+
+def rate_rule_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Pending requests whose recommended premium or discount breaks the written rate rules."""
+    d = FreightData(spark, root)
+    r = d.raw
+    pending = r.rfq_inbox.filter(F.col("status") == "pending_quote")
+    today = r.rfq_inbox.agg(F.max(F.to_date("received_at"))).scalar()
+    return rate_rules.rate_rule_breaches(quote.priced_rfqs(pending, d.flights, r.awb_raw, d.enriched, d.anchor), today)
+
+
+def premium_protection(spark: SparkSession, root: str) -> DataFrame:
+    """Per lane, how much room to keep for premium cargo."""
+    d = FreightData(spark, root)
+    return capacity.premium_protection(d.enriched, d.utilization)
+
+
+def overbooking_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Per lane, how far above capacity flights may be booked."""
+    d = FreightData(spark, root)
+    return capacity.overbooking_limits(d.raw.awb_raw, d.flights)
+
+
+def offload_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which waybills of overfull flights fly and which stay behind."""
+    return capacity.offload_plan(FreightData(spark, root).enriched)
+
+
 # ---------------------------------------------------------------- yield model
 
 

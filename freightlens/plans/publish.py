@@ -12,6 +12,8 @@ from freightlens.operators.expectations import Expectation, enforce, observed
 from freightlens.sources.storage import commit_metrics, read_version, table_location, version_of, write_version
 from freightlens.sources.tables import input_identity
 
+#: Raised when the columns or rules of shared silver tables change, so that tables built before are not read.
+SHARED_LAYOUT = "2"
 EXPECTATION_SCHEMA = "expectation string, action string, passed bigint, failed bigint"
 
 
@@ -55,7 +57,7 @@ def built_once(spark: SparkSession, root: str, name: str, inputs: list[str], bui
     commit names the input files, so a replaced file leads to a new build.
     """
     path = table_location(spark, root, "shared", name)
-    identity = input_identity(spark, root, inputs)
+    identity = f"{SHARED_LAYOUT}-{input_identity(spark, root, inputs)}"
     version = version_of(spark, path, identity)
     if version is None:
         rows = build()

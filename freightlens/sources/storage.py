@@ -98,9 +98,12 @@ def write_version(df: DataFrame, path: str, key: str | None = None, metrics=None
     or a callable returning one once the data is written (for instance
     observation results of the write itself).
     """
-    version = new_version()
+    version, spark = new_version(), df.sparkSession
+    folder = f"{path}/data/{version}"
     writer = df.write.mode("errorifexists").format("parquet")
-    (writer.partitionBy(partition_by) if partition_by else writer).save(f"{path}/data/{version}")
+    (writer.partitionBy(partition_by) if partition_by else writer).save(folder)
+    if partition_by and not spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder).select("path").head(1):
+        df.limit(0).write.mode("append").parquet(folder)  # without a partition no file would hold the schema
     commit_version(df.sparkSession, path, version, key, metrics() if callable(metrics) else metrics)
     return version
 
