@@ -21,6 +21,7 @@ from freightlens.operators import (analytics, audits, backtest, capacity, gold,
 from freightlens.operators.relevance import relevant_rules
 from freightlens.plans import keyed, medallion, operational
 from freightlens.plans.context import FreightData
+from freightlens.plans.nightly import NightlyTables
 from freightlens.plans.publish import publish, publish_awb_silver
 from freightlens.sources.storage import commit_version, new_version, read_table, table_exists, table_location, version_of
 from freightlens.sources.tables import input_identity, read_raw
@@ -224,6 +225,15 @@ def quality_gates(spark: SparkSession, root: str) -> DataFrame:
     return enforce_gates(gates(d.enriched, d.lane_monthly, d.forwarder_performance, d.benchmark))
 
 
+def nightly_update(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Tables from the messages before ``cutoff``, brought up to date with all later ones; one row per gold table and month."""
+    tables = NightlyTables(spark, root, f"until-{new_version()}")
+    messages = tables.raw.awb_raw
+    before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
+    tables.start(messages.filter(before))
+    return tables.report(tables.apply(messages.filter(~before), messages))
+
+
 # ---------------------------------------------------------------- inbox and quotes
 
 

@@ -87,6 +87,12 @@ def commit_version(spark: SparkSession, path: str, version: str, key: str | None
     row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
+def commit_keys(spark: SparkSession, path: str, versions: dict[str, str]) -> None:
+    """Make the newest version of several keys visible in one commit."""
+    rows = [(version, key, "{}") for key, version in versions.items()]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
 def write_version(df: DataFrame, path: str, key: str | None = None, metrics=None,
                   partition_by: str | None = None) -> str:
     """Write ``df`` as a new version of the table at ``path``, then commit it.

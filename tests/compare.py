@@ -80,3 +80,12 @@ def assert_matches(spark_df, root: str, sql: str, keys: list[str] | None = None,
     for g, e in zip(got, expected):
         for c, a, b in zip(cols, g, e):
             assert values_close(a, b, tol.get(c, 1e-9)), f"column {c}: {a!r} != {b!r}\nrow {g}\nexpected {e}"
+
+
+def same_rows(found, expected) -> None:
+    """Both DataFrames hold the same rows, in any order."""
+    assert found.columns == expected.columns
+    rows = [sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key) for df in (found, expected)]
+    assert len(rows[0]) == len(rows[1])
+    for a, b in zip(*rows):
+        assert values_close(a, b, 1e-9), f"{a}\n{b}"
