@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 
@@ -189,21 +189,34 @@ class TokenTexts:
         return pa.array([raw[a:max(a, b - self.cut)].decode() for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
 
 
-def _with_last(docs: DataFrame, source: str, name: str, kind: str, use) -> DataFrame:
-    """``docs`` plus a column made from ``source`` by ``use`` on Arrow arrays, a bounded number of rows at a time."""
-    docs = docs.drop(name)
+def _with_last(docs: DataFrame, source: str, made: dict[str, str], use: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``docs`` plus columns (name: type) made from ``source`` by ``use`` on Arrow arrays, a bounded number of rows at a time."""
+    docs = docs.drop(*made)
     names = [f"c{i}" for i in range(len(docs.columns))]
     plain = docs.toDF(*names)
-    schema = plain.withColumn("made", F.lit(None).cast(kind)).schema
+    last = [f"made{i}" for i in range(len(made))]
+    schema = plain.withColumns({c: F.lit(None).cast(kind) for c, kind in zip(last, made.values())}).schema
     at = docs.columns.index(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(s, _ROWS)
-                yield pa.RecordBatch.from_arrays([*part.columns, use(part.column(at))], [*names, "made"])
+                yield pa.RecordBatch.from_arrays([*part.columns, *use(part.column(at))], [*names, *last])
 
-    return plain.mapInArrow(run, schema).toDF(*docs.columns, name)
+    return plain.mapInArrow(run, schema).toDF(*docs.columns, *made)
+
+
+def _encode(bpe: WordBpe, texts: pa.Array) -> pa.Array:
+    lists = [bpe.encode(t) if t else [] for t in texts.to_pylist()]
+    sizes = np.fromiter(map(len, lists), np.int32, len(lists))
+    flat = np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum()))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(flat))
+
+
+def _decode(texts: TokenTexts, lists: pa.Array) -> pa.Array:
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return texts.decode(lists.flatten().to_numpy(zero_copy_only=False), sizes)
 
 
 def encoded(docs: DataFrame, bpe: WordBpe, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -213,23 +226,22 @@ def encoded(docs: DataFrame, bpe: WordBpe, text_col: str = "text", ids_col: str
     replaced; all rows and other columns stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
-
-    def use(texts: pa.Array) -> pa.Array:
-        encode = shared.value.encode
-        lists = [encode(t) if t else [] for t in texts.to_pylist()]
-        sizes = np.fromiter(map(len, lists), np.int32, len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum()))
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(flat))
-
-    return _with_last(docs, text_col, ids_col, "array<int>", use)
+    return _with_last(docs, text_col, {ids_col: "array<int>"}, lambda texts: [_encode(shared.value, texts)])
 
 
 def decoded(docs: DataFrame, bpe: WordBpe, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """``docs`` with the tokens' texts, joined by spaces, as last column; null or no ids give an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(TokenTexts(bpe))
+    return _with_last(docs, ids_col, {text_col: "string"}, lambda lists: [_decode(shared.value, lists)])
+
+
+def encoded_and_decoded(docs: DataFrame, bpe: WordBpe, text_col: str = "text", ids_col: str = "token_ids",
+                        decoded_col: str = "decoded") -> DataFrame:
+    """What ``decoded`` gives after ``encoded``, in one Python step, so that each core runs one worker."""
+    shared = docs.sparkSession.sparkContext.broadcast((bpe, TokenTexts(bpe)))
 
-    def use(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        return shared.value.decode(lists.flatten().to_numpy(zero_copy_only=False), sizes)
+    def use(texts: pa.Array) -> list[pa.Array]:
+        ids = _encode(shared.value[0], texts)
+        return [ids, _decode(shared.value[1], ids)]
 
-    return _with_last(docs, ids_col, text_col, "string", use)
+    return _with_last(docs, text_col, {ids_col: "array<int>", decoded_col: "string"}, use)

@@ -145,12 +145,13 @@ def fit(labelled: DataFrame, text_col: str = "text", language_col: str = "lang")
                          usual, least_usual)
 
 
-def identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+def identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", known_only: bool = False) -> DataFrame:
     """``docs`` with two more columns at the end: ``lang_pred`` and ``lang_score`` (0 to 1).
 
-    Texts that are null, hold no letter or are in none of the model's
-    languages, and all texts when there is no model, get ``und`` and 0. All rows and columns stay; columns with these
-    two names are replaced.
+    Texts that are null or hold no letter, and all texts when there is no model,
+    get ``und`` and 0; with ``known_only`` so do texts that are in none of the
+    model's languages, which otherwise get the nearest one. All rows and columns
+    stay; columns with these two names are replaced.
     """
     docs = docs.drop("lang_pred", "lang_score")
     names = [f"c{i}" for i in range(len(docs.columns))]
@@ -169,7 +170,9 @@ def identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "te
                 for s in range(0, end - first, _ROWS):
                     e = min(end - first, s + _ROWS)
                     rows = presence(data[at[s]:at[e]], at[s:e + 1] - at[s])
-                    known = letters[first + s:first + e].astype(np.bool_) & model.known(rows)
+                    known = letters[first + s:first + e].astype(np.bool_)
+                    if known_only:
+                        known &= model.known(rows)
                     found = model.scores(rows)
                     best = np.where(known, found.argmax(axis=1), len(model.languages))
                     score = np.where(known, np.clip((found.max(axis=1) + 1.0) / 2, 0, 1), 0.0)
@@ -208,6 +211,6 @@ def with_language(docs: DataFrame, text_col: str = "text", language_col: str = "
         return docs.filter(F.col(text_col).cast("string").rlike(r"\p{L}"))
     score, language = "lang_score", "lang_pred"
     clash = {c: f"kept_{c}" for c in docs.columns if c in (score, language)}
-    found = identified(docs.withColumnsRenamed(clash), model, text_col)
+    found = identified(docs.withColumnsRenamed(clash), model, text_col, known_only=True)
     found = found.filter(F.col(language) != UNKNOWN).drop(score, language)
     return found.withColumnsRenamed({v: k for k, v in clash.items()})

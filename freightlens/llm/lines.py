@@ -43,6 +43,8 @@ RUN = 10
 GRAM = 4
 #: Lines of a bucket that all others in it are compared with first.
 HUBS = 4
+#: Bytes that are read at once.
+READ = 400_000
 #: From this many words on, a line within ``EDITS`` bytes is also within its edited words: a byte changes two words at most.
 _WORDY = (2 * EDITS + 1) * (RUN + 1) + 2 * EDITS
 _WORD = re.compile(rb"[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf7][\x80-\xbf]{3}|[^ \t\n\v\f\r\xe0-\xf7]+")
@@ -143,7 +145,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, end, data, at in chunks(batch.column(2)):
+        for first, end, data, at in chunks(batch.column(2), READ):
             lines = Lines(data, at)
             row = pa.array(lines.doc + first)
             yield pa.RecordBatch.from_arrays(
@@ -155,7 +157,7 @@ def _index(probing: bool):
     """Index entries, or probes, of the distinct lines of each chunk: (entry, line, letters)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, at in chunks(batch.column(0)):
+            for _, _, data, at in chunks(batch.column(0), READ):
                 lines = Lines(data, at)
                 own = np.unique(lines.key, return_index=True)[1]
                 own = own[(lines.length[own] >= NEAR_BYTES) & (np.bincount(lines.words()[0], minlength=len(lines.key))[own] < _WORDY)]
@@ -181,7 +183,7 @@ def _runs(shared=None):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, at in chunks(batch.column(0)):
+            for _, _, data, at in chunks(batch.column(0), READ):
                 lines = Lines(data, at)
                 line, word = lines.words()
                 edits = word_edits(np.bincount(line, minlength=len(lines.key)))
@@ -254,8 +256,10 @@ def _alike(a: bytes, b: bytes) -> bool:
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-        yield batch.filter(pa.array([_alike(a, b) for a, b in texts], pa.bool_())).select([0, 1])
+        for s in range(0, len(batch), 200):  # lines may be long
+            part = batch.slice(s, 200)
+            texts = zip(part.column(2).to_pylist(), part.column(3).to_pylist())
+            yield part.filter(pa.array([_alike(a, b) for a, b in texts], pa.bool_())).select([0, 1])
 
 
 def _bitmap(lines: DataFrame) -> np.ndarray:
@@ -282,7 +286,7 @@ def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = shared.value
         for batch in batches:
-            for _, _, data, at in chunks(batch.column(0)):
+            for _, _, data, at in chunks(batch.column(0), READ):
                 found = Lines(data, at)
                 own = _flagged(flags, found.key)
                 own = own[np.unique(found.key[own], return_index=True)[1]]

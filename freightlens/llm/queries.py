@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm import mixing, toxicity
-from freightlens.llm.bpe import WordBpe, decoded, encoded
+from freightlens.llm.bpe import WordBpe, encoded_and_decoded
 from freightlens.llm.decontamination import leaked_items
 from freightlens.llm.language import held_out, identified_languages
 from freightlens.llm.licenses import license_statements
@@ -53,7 +53,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encodes and decodes every document; token count and digests of ids and decoded text."""
     bpe = WordBpe(tokenizer_file(tokenizers))
-    docs = decoded(encoded(read(spark, folder, "documents").select("doc_id", "text"), bpe).drop("text"), bpe)
+    docs = encoded_and_decoded(read(spark, folder, "documents").select("doc_id", "text"), bpe)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return docs.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),

@@ -39,7 +39,8 @@ def test_texts_in_no_known_language_go(spark):
     strange = [(2000 + i, t, None) for i, t in enumerate(foreign)]
     docs = spark.createDataFrame(rows + clean + strange, "doc_id long, text string, lang string")
     assert {x["doc_id"] for x in with_language(docs).collect()} == {i for i, _, _ in rows + clean}
-    assert {x["lang_pred"] for x in identified_languages(docs).collect() if x["doc_id"] >= 2000} == {"und"}
+    # Identification alone names the nearest language for every text with a letter.
+    assert {x["lang_pred"] for x in identified_languages(docs).collect()} == set(SYLLABLES)
 
 
 def test_without_labels_or_rows(spark):
