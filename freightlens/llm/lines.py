@@ -143,9 +143,14 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
+def _pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    yield from chunks(column, READ)
+    pa.default_memory_pool().release_unused()  # workers stay alive while other stages need the memory
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, end, data, at in chunks(batch.column(2), READ):
+        for first, end, data, at in _pieces(batch.column(2)):
             lines = Lines(data, at)
             row = pa.array(lines.doc + first)
             yield pa.RecordBatch.from_arrays(
@@ -153,63 +158,63 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "copy", "number", "line"])
 
 
-def _index(probing: bool):
-    """Index entries, or probes, of the distinct lines of each chunk: (entry, line, letters)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, at in chunks(batch.column(0), READ):
-                lines = Lines(data, at)
-                own = np.unique(lines.key, return_index=True)[1]
-                own = own[(lines.length[own] >= NEAR_BYTES) & (np.bincount(lines.words()[0], minlength=len(lines.key))[own] < _WORDY)]
-                key, start, length, letters = lines.key[own], lines.start[own], lines.length[own], lines.letters()[own]
-                found = []
-                for less in range(EDITS + 1) if probing else [0]:
-                    for i, (begin, size) in enumerate(segments(length - less)):
-                        salt = (length - less) * (EDITS + 1) + i
-                        for shift in probe_shifts(i, less) if probing else [0]:
-                            at_byte = begin + shift
-                            fits = (at_byte >= 0) & (at_byte + size <= length) & (length - less >= NEAR_BYTES)
-                            found.append((lines.part((start + at_byte)[fits], size[fits], salt[fits]), key[fits], letters[fits]))
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(np.concatenate(x)) for x in zip(*found)], ["entry", "line", "letters"])
-    return run
-
-
-def _runs(shared=None):
-    """Index entries of the distinct lines in which words may differ: (entry, line, letters, edits).
-
-    Here the letters are 64 classes of words. With ``shared`` flags, entries
-    that they rule out are left out.
-    """
+def _distinct(lines: Lines) -> np.ndarray:
+    """One place of each different line."""
+    return np.unique(lines.key, return_index=True)[1]
+
+
+def _byte_entries(lines: Lines, own: np.ndarray) -> Iterator[tuple]:
+    """(entry, line, letters, edits, indexed) of lines that may differ in bytes: their own segments, and where those of others may lie."""
+    key, start, length, letters = lines.key[own], lines.start[own], lines.length[own], lines.letters()[own]
+    for less in range(EDITS + 1):
+        for i, (begin, size) in enumerate(segments(length - less)):
+            salt = (length - less) * (EDITS + 1) + i
+            for shift in probe_shifts(i, less):
+                at = begin + shift
+                fits = (at >= 0) & (at + size <= length) & (length - less >= NEAR_BYTES)
+                n = int(fits.sum())
+                yield (lines.part((start + at)[fits], size[fits], salt[fits]), key[fits], letters[fits], np.full(n, EDITS),
+                       np.full(n, less == shift == 0))
+
+
+def _word_entries(lines: Lines, line: np.ndarray, word: np.ndarray, edits: np.ndarray) -> tuple:
+    """The same for lines in which words may differ: the smallest sequence of words in each run. Letters are classes of words here."""
+    letters = np.zeros(len(lines.key), np.uint64)
+    np.bitwise_xor.at(letters, line, np.uint64(1) << (word & np.uint64(63)))
+    gram = combined(word, tuple(range(GRAM)))
+    least = gram[:max(0, len(word) - RUN + 1)]
+    for k in range(1, RUN - GRAM + 1):
+        least = np.minimum(least, gram[k:k + len(least)])
+    inside = line[:len(least)] == line[RUN - 1:RUN - 1 + len(least)]
+    line, least = line[:len(least)][inside], least[inside]
+    order = np.lexsort((least, line))
+    line, least = line[order], least[order]
+    new = np.ones(len(line), np.bool_)
+    new[1:] = (line[1:] != line[:-1]) | (least[1:] != least[:-1])
+    line, least = line[new], least[new]
+    return least, lines.key[line], letters[line], edits[line], np.ones(len(line), np.bool_)
+
+
+def _entries(shared=None):
+    """Index entries of the distinct lines of each piece of text; with ``shared`` flags, only those that they let through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, at in chunks(batch.column(0), READ):
+            for _, _, data, at in _pieces(batch.column(0)):
                 lines = Lines(data, at)
                 line, word = lines.words()
-                edits = word_edits(np.bincount(line, minlength=len(lines.key)))
-                own = np.zeros(len(lines.key), np.bool_)
-                own[np.unique(lines.key, return_index=True)[1]] = True
-                used = (own & (edits > 0))[line]
-                line, word = line[used], word[used]
-                letters = np.zeros(len(lines.key), np.uint64)
-                np.bitwise_xor.at(letters, line, np.uint64(1) << (word & np.uint64(63)))
-                gram = combined(word, tuple(range(GRAM)))
-                least = gram[:max(0, len(word) - RUN + 1)]
-                for k in range(1, RUN - GRAM + 1):
-                    least = np.minimum(least, gram[k:k + len(least)])
-                inside = line[:len(least)] == line[RUN - 1:RUN - 1 + len(least)]
-                line, least = line[:len(least)][inside], least[inside]
-                order = np.lexsort((least, line))
-                line, least = line[order], least[order]
-                new = np.ones(len(line), np.bool_)
-                new[1:] = (line[1:] != line[:-1]) | (least[1:] != least[:-1])
-                line, least = line[new], least[new]
+                own, count = _distinct(lines), np.bincount(line, minlength=len(lines.key))
+                edits, first = word_edits(count), np.zeros(len(lines.key), np.bool_)
+                first[own] = True
+                used = (first & (edits > 0))[line]
+                found = [_word_entries(lines, line[used], word[used], edits),
+                         *_byte_entries(lines, own[(lines.length[own] >= NEAR_BYTES) & (count[own] < _WORDY)])]
+                entry, key, letters, edits, indexed = (np.concatenate(x) for x in zip(*found))
                 if shared is not None:
-                    flagged = _flagged(shared.value, least)
-                    line, least = line[flagged], least[flagged]
+                    kept = _flagged(shared.value, entry)
+                    entry, key, letters, edits, indexed = (x[kept] for x in (entry, key, letters, edits, indexed))
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(least), _signed(lines.key[line]), _signed(letters[line]), pa.array(edits[line].astype(np.int32))],
-                    ["entry", "line", "letters", "edits"])
+                    [_signed(entry), _signed(key), _signed(letters), pa.array(edits.astype(np.int32)), pa.array(indexed)],
+                    ["entry", "line", "letters", "edits", "indexed"])
     return run
 
 
@@ -286,7 +291,7 @@ def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = shared.value
         for batch in batches:
-            for _, _, data, at in chunks(batch.column(0), READ):
+            for _, _, data, at in _pieces(batch.column(0)):
                 found = Lines(data, at)
                 own = _flagged(flags, found.key)
                 own = own[np.unique(found.key[own], return_index=True)[1]]
@@ -296,9 +301,8 @@ def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "line long, bytes binary").groupBy("line").agg(F.first("bytes").alias("bytes"))
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of line hashes whose lines are near each other."""
-    named = stored(_texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("line"))))
+def _confirmed(named: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line hashes whose lines, found in ``named``, are near each other."""
     return stored(pairs.join(named.toDF("a", "text_a"), "a").join(named.toDF("b", "text_b"), "b").select(
         "a", "b", "text_a", "text_b").mapInArrow(_near, "a long, b long"))
 
@@ -310,36 +314,32 @@ def _pair(left: str, right: str) -> list[Column]:
 def near_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Links (a, b) between the hashes of distinct lines; they join all lines that are near each other into groups."""
     texts = docs.select(F.col(text_col).cast("string").alias("text")).filter("text IS NOT NULL")
-    kind = "entry long, line long, letters long"
-    index = texts.mapInArrow(_index(False), kind).alias("i")
-    probes = texts.mapInArrow(_index(True), kind).alias("p")
-    alike = F.bit_count(F.col("i.letters").bitwiseXOR(F.col("p.letters"))) <= 2 * EDITS
-    pairs = index.join(probes, (F.col("i.entry") == F.col("p.entry")) & (F.col("i.line") != F.col("p.line")) & alike).select(
-        *_pair("i.line", "p.line"))
-
-    # Most entries belong to one line only: they are found first, so that the others alone are shuffled in full.
-    kind += ", edits int"
-    met = stored(texts.mapInArrow(_runs(), kind).groupBy("entry").agg(
-        F.min("line").alias("lo"), F.max("line").alias("hi")).filter("lo < hi").select("entry"))
+    kind = "entry long, line long, letters long, edits int, indexed boolean"
+    # Most entries belong to one line only: they are found first, so that the others alone are kept.
+    met = stored(texts.mapInArrow(_entries(), kind).groupBy("entry").agg(
+        F.min("line").alias("lo"), F.max("line").alias("hi"), F.max("indexed").alias("indexed")).filter("lo < hi AND indexed").select("entry"))
     flags = texts.sparkSession.sparkContext.broadcast(_bitmap(met.toDF("line")))
-    runs = stored(texts.mapInArrow(_runs(flags), kind).join(met, "entry").distinct())
-    # An edited word changes two classes at most.
+    entries = stored(texts.mapInArrow(_entries(flags), kind).join(met, "entry").distinct())
+    named = stored(_texts_of(texts, entries.select("line")))
+
+    # An edit changes two classes of letters at most.
     alike = F.expr("m.line <> h.line AND bit_count(m.letters ^ h.letters) <= 2 * least(m.edits, h.edits)")
     line = F.struct("line", "letters", "edits")
-    hubs = runs.groupBy("entry").agg(*(F.min_by(line, F.xxhash64("line", F.lit(k))).alias(f"h{k}") for k in range(HUBS)))
+    hubs = entries.filter("indexed").groupBy("entry").agg(
+        *(F.min_by(line, F.xxhash64("line", F.lit(k))).alias(f"h{k}") for k in range(HUBS)))
     hubs = hubs.select("entry", F.explode(F.array_distinct(F.array(*(f"h{k}" for k in range(HUBS))))).alias("h"))
-    members = runs.select("entry", line.alias("m"))
-    first = members.join(hubs, "entry").filter(alike).select(*_pair("m.line", "h.line"))
-    links = _confirmed(texts, stored(pairs.union(first).distinct()))
+    first = entries.select("entry", line.alias("m")).join(hubs, "entry").filter(alike).select(*_pair("m.line", "h.line"))
+    first = stored(first.distinct())
+    links = _confirmed(named, first)
 
     groups = components(links).withColumnRenamed("node", "line")
-    grouped = runs.join(groups, "line", "left").select("entry", line.alias("m"), F.coalesce("root", "line").alias("g"))
+    grouped = entries.join(groups, "line", "left").select("entry", line.alias("m"), "indexed", F.coalesce("root", "line").alias("g"))
     mixed = grouped.groupBy("entry").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).filter("lo < hi").select("entry")
     grouped = stored(grouped.join(mixed, "entry"))
-    others = grouped.select("entry", F.col("m").alias("h"), F.col("g").alias("other"))
-    rest = grouped.join(others, "entry").filter(alike & F.expr("g < other")).select(*_pair("m.line", "h.line"))
-    rest = stored(rest.distinct().join(links, ["a", "b"], "left_anti"))
-    return links if rest.isEmpty() else links.union(_confirmed(texts, rest))
+    others = grouped.filter("indexed").select("entry", F.col("m").alias("h"), F.col("g").alias("other"))
+    rest = grouped.join(others, "entry").filter(alike & F.expr("g <> other")).select(*_pair("m.line", "h.line"))
+    rest = stored(rest.distinct().join(first, ["a", "b"], "left_anti"))
+    return links if rest.isEmpty() else links.union(_confirmed(named, rest))
 
 
 def _copy(text: Column) -> Column:

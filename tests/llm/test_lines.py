@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from freightlens.llm.lines import LEAST_BYTES, NEAR_BYTES, distance_within, repeated_lines, without_repeated_lines
+from freightlens.llm.lines import near_lines, LEAST_BYTES, NEAR_BYTES, distance_within, repeated_lines, without_repeated_lines
 from tests.llm.texts import changed, text, vocabulary
 
 
@@ -96,3 +96,11 @@ def test_nothing_to_repeat(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert repeated_lines(docs).count() == 0
     assert without_repeated_lines(docs).count() == len(rows)
+
+
+def test_many_versions_of_a_line_cost_few_links(spark):
+    letters = "abcdefghijklmnopqrst"
+    versions = [f"the quick {a} fox jumps over the lazy dog and runs {b} away" for a in letters for b in letters]
+    docs = spark.createDataFrame(list(enumerate(versions)), "doc_id long, text string")
+    assert near_lines(docs).count() < 15 * len(versions)
+    assert {r["doc_id"] for r in repeated_lines(docs).collect()} == set(range(1, len(versions)))
