@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from freightlens.llm.lines import near_lines, LEAST_BYTES, NEAR_BYTES, distance_within, repeated_lines, without_repeated_lines
+from freightlens.llm.lines import (LEAST_BYTES, NEAR_BYTES, distance_within, near_lines, repeated_lines,
+                                   without_repeated_lines)
 from tests.llm.texts import changed, text, vocabulary
 
 
