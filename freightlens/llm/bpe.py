@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose tokens a task remembers; beyond it the memory starts anew.
-REMEMBERED = 300_000
-_ROWS = 500
+REMEMBERED = 100_000
+_ROWS = 100
 _END = "\0"
 
 
