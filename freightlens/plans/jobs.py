@@ -16,8 +16,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators import (analytics, audits, backtest, capacity, gold, inbox, knowledge, market, model, outcomes,
-                                   quote, rate_rules, silver)
+from freightlens.operators import (analytics, audits, backtest, capacity, gold, inbox, knowledge, market, model, names, outcomes,
+                                   quote, rate_ranges as ranges, rate_rules, routes, silver)
 from freightlens.operators.relevance import relevant_rules
 from freightlens.plans import keyed, medallion, operational
 from freightlens.plans.context import FreightData
@@ -458,6 +458,18 @@ def offload_plan(spark: SparkSession, root: str) -> DataFrame:
     return capacity.offload_plan(FreightData(spark, root).enriched)
 
 
+def refused_rfq_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The soonest other way for every pending request that its own flight cannot carry."""
+    d = FreightData(spark, root)
+    return routes.refused_rfq_routes(d.raw.rfq_inbox, d.flights)
+
+
+def forwarder_name_match(spark: SparkSession, root: str) -> DataFrame:
+    """The account of every delivered forwarder name, despite case, spacing and typing errors."""
+    r = FreightData(spark, root).raw
+    return names.forwarder_name_match(r.awb_raw, [r.rfq_inbox, r.closed_rfqs], r.forwarders)
+
+
 # ---------------------------------------------------------------- yield model
 
 
@@ -528,3 +540,17 @@ def _rfq_predictions(d: FreightData, fitted: PipelineModel, rfqs: DataFrame | No
 
 def score_yield(spark: SparkSession, root: str) -> DataFrame:
     return _rfq_predictions(FreightData(spark, root), load_yield_model(spark, root))
+
+
+def rate_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges around the model's rates for the newest waybills; those of pending RFQs are written as ``rfq_rate_ranges``."""
+    d = FreightData(spark, root)
+    r = d.raw
+    rows = model.yield_features(d.enriched, d.utilization, carried=["flight_date"])
+    features = publish(spark, root, "silver", "dated_yield_features", rows)
+    learned, newest = ranges.split_by_age(features, d.anchor)
+    pending = r.rfq_inbox.filter(F.col("status") == "pending_quote")
+    requests = model.rfq_features(pending, r.forwarders, r.commodities, quote.capacity_check(pending, d.flights, r.awb_raw), d.anchor)
+    fitted = ranges.fit_rate_ranges(learned)
+    publish(spark, root, "gold", "rfq_rate_ranges", fitted.of(requests).select("rfq_id", *ranges.RANGE_COLUMNS))
+    return publish(spark, root, "gold", "rate_ranges", fitted.of(newest).select("awb_number", model.TARGET, *ranges.RANGE_COLUMNS))
