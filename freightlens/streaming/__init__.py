@@ -2,7 +2,7 @@
 
 Each stream keeps its per-key state in Spark's state store (checkpointed)
 and hands the keys it updated in a micro-batch to ``foreachBatch``, which
-writes them to a *changelog* table partitioned by batch id. Rewriting a
-batch's partition replaces it, so a batch replayed after a restart never
-doubles rows. The current table is the newest changelog row per key.
+writes them to a Parquet table partitioned by batch id. A batch repeated
+after a restart replaces its partition, so rows are never doubled. The
+current table is the newest row per key.
 """

@@ -1,9 +1,9 @@
-"""The five streams: silver waybills, flight utilisation, triage, competitor rates, quotes.
+"""The streams: silver waybills, flight utilisation, triage, competitor rates, quotes, deadline alarms.
 
 Every ``start_*`` function takes a streaming DataFrame of the raw table,
-the static tables it joins, a checkpoint folder and a changelog folder,
+the static tables it joins, a checkpoint folder and the folder of its table,
 and returns the running ``StreamingQuery``. ``*_state`` functions read the
-current table from the changelog. Results do not depend on how the input
+current table. Results do not depend on how the input
 is cut into micro-batches: each stream's state is an order-insensitive
 aggregate (latest by timestamp, sums, first by timestamp).
 """
@@ -18,7 +18,7 @@ from freightlens.functions.columns import normalised_name
 from freightlens.operators import inbox, silver
 from freightlens.operators.expectations import expectation_report
 from freightlens.operators.market import RATE_KEY
-from freightlens.streaming.changelog import current_state, write_changes
+from freightlens.streaming.batches import newest_rows, write_batch
 
 
 # Silver waybills as the stream stores them.
@@ -47,7 +47,7 @@ def _start(updates: DataFrame, handle, checkpoint: str, trigger: dict, name: str
 
 
 def start_awb_enrich(stream: DataFrame, forwarders: DataFrame, commodities: DataFrame, flight_schedule: DataFrame,
-                     checkpoint: str, changelog: str, metrics: str, trigger: dict | None = None) -> StreamingQuery:
+                     checkpoint: str, table: str, metrics: str, trigger: dict | None = None) -> StreamingQuery:
     """Latest message per AWB kept in state; each batch enriches and checks the AWBs it changed.
 
     The state holds only the message columns that reach silver (plus arrival
@@ -70,24 +70,24 @@ def start_awb_enrich(stream: DataFrame, forwarders: DataFrame, commodities: Data
             for e in checks:
                 if e.action == "drop":
                     valid = valid & e.holds()
-            write_changes(rows.select(*silver.AWB_ENRICHED_COLUMNS, *silver.MERGE_COLUMNS, valid.alias("_valid")),
-                          batch_id, changelog, ["awb_number"])
-            write_changes(expectation_report(rows, checks), batch_id, metrics)
+            write_batch(rows.select(*silver.AWB_ENRICHED_COLUMNS, *silver.MERGE_COLUMNS, valid.alias("_valid")),
+                        batch_id, table)
+            write_batch(expectation_report(rows, checks), batch_id, metrics)
         finally:
             rows.unpersist()
 
     return _start(latest, handle, checkpoint, trigger or {"availableNow": True}, "awb_stream_enrich")
 
 
-def awb_enrich_state(spark: SparkSession, changelog: str) -> DataFrame:
-    state = current_state(spark, changelog, ["awb_number"], AWB_STATE)
+def awb_enrich_state(spark: SparkSession, table: str) -> DataFrame:
+    state = newest_rows(spark, table, ["awb_number"], AWB_STATE)
     return state.filter(F.col("_valid")).select(*silver.AWB_ENRICHED_COLUMNS)
 
 
 # ---------------------------------------------------------------- flight utilisation
 
 
-def start_flight_totals(stream: DataFrame, checkpoint: str, changelog: str,
+def start_flight_totals(stream: DataFrame, checkpoint: str, table: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Running booked weight, revenue and message count per flight."""
     totals = stream.groupBy("flight_id").agg(
@@ -97,35 +97,34 @@ def start_flight_totals(stream: DataFrame, checkpoint: str, changelog: str,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, changelog, ["flight_id"])
+        write_batch(batch, batch_id, table)
 
     return _start(totals, handle, checkpoint, trigger or {"availableNow": True}, "flight_utilization_stream")
 
 
-def flight_utilization_state(spark: SparkSession, changelog: str, flight_schedule: DataFrame) -> DataFrame:
+def flight_utilization_state(spark: SparkSession, table: str, flight_schedule: DataFrame) -> DataFrame:
     """Utilisation of operated flights from the streamed per-flight totals."""
-    totals = current_state(spark, changelog, ["flight_id"], "flight_id string, _kg long, _rev double, _n long")
+    totals = newest_rows(spark, table, ["flight_id"], "flight_id string, _kg long, _rev double, _n long")
     return silver.utilization_from_totals(flight_schedule, totals)
 
 
 # ---------------------------------------------------------------- triage
 
 
-def start_triage(stream: DataFrame, checkpoint: str, changelog: str, trigger: dict | None = None) -> StreamingQuery:
+def start_triage(stream: DataFrame, checkpoint: str, table: str, trigger: dict | None = None) -> StreamingQuery:
     """First usable classifier reply per RFQ (earliest replied_at, then smallest text)."""
     parsed = stream.select("rfq_id", "replied_at", "reply", *inbox.parse_reply())
     usable = parsed.filter(F.col("parse_ok") & F.col("priority").isNotNull())
     first = usable.groupBy("rfq_id").agg(F.min(F.struct("replied_at", "reply", "priority", "confidence")).alias("f"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch.select("rfq_id", "f.priority", "f.confidence", "f.replied_at"), batch_id, changelog,
-                      ["rfq_id"])
+        write_batch(batch.select("rfq_id", "f.priority", "f.confidence", "f.replied_at"), batch_id, table)
 
     return _start(first, handle, checkpoint, trigger or {"availableNow": True}, "rfq_stream_triage")
 
 
-def triage_state(spark: SparkSession, changelog: str, rfqs: DataFrame) -> DataFrame:
-    state = current_state(spark, changelog, ["rfq_id"],
+def triage_state(spark: SparkSession, table: str, rfqs: DataFrame) -> DataFrame:
+    state = newest_rows(spark, table, ["rfq_id"],
                           "rfq_id string, priority string, confidence double, replied_at timestamp_ntz")
     return state.join(rfqs.select("rfq_id"), "rfq_id", "left_semi").select("rfq_id", "priority", "confidence",
                                                                             "replied_at")
@@ -134,7 +133,7 @@ def triage_state(spark: SparkSession, changelog: str, rfqs: DataFrame) -> DataFr
 # ---------------------------------------------------------------- competitor rates
 
 
-def start_competitor_rates(stream: DataFrame, checkpoint: str, changelog: str,
+def start_competitor_rates(stream: DataFrame, checkpoint: str, table: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Latest usable rate and observation count per normalised competitor, lane and commodity."""
     usable = stream.filter(F.col("rate_gbp_per_kg") > 0).withColumn("competitor", normalised_name("competitor"))
@@ -144,16 +143,15 @@ def start_competitor_rates(stream: DataFrame, checkpoint: str, changelog: str,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch.select("competitor", *RATE_KEY, "l.rate_gbp_per_kg", "l.min_weight_kg", "l.source",
-                                   "l.scrape_timestamp", "observations"), batch_id, changelog,
-                      ["competitor", *RATE_KEY])
+        write_batch(batch.select("competitor", *RATE_KEY, "l.rate_gbp_per_kg", "l.min_weight_kg", "l.source",
+                                 "l.scrape_timestamp", "observations"), batch_id, table)
 
     return _start(latest, handle, checkpoint, trigger or {"availableNow": True}, "competitor_rate_stream")
 
 
-def competitor_rates_state(spark: SparkSession, changelog: str) -> DataFrame:
-    return current_state(
-        spark, changelog, ["competitor", *RATE_KEY],
+def competitor_rates_state(spark: SparkSession, table: str) -> DataFrame:
+    return newest_rows(
+        spark, table, ["competitor", *RATE_KEY],
         "competitor string, origin_iata string, destination_iata string, commodity_code string, rate_gbp_per_kg double, "
         "min_weight_kg long, source string, scrape_timestamp timestamp_ntz, observations long")
 
@@ -161,25 +159,22 @@ def competitor_rates_state(spark: SparkSession, changelog: str) -> DataFrame:
 # ---------------------------------------------------------------- quotes
 
 
-def start_quotes(stream: DataFrame, checkpoint: str, changelog: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per RFQ: the set of quote ids seen (redeliveries collapse) and the latest quote."""
-    summary = stream.groupBy("rfq_id").agg(
-        F.collect_set("quote_id").alias("_ids"),
-        F.max(F.struct("submitted_at", "quote_id", "rate_gbp_per_kg")).alias("_last"),
-    )
+def start_quotes(stream: DataFrame, checkpoint: str, table: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each quote once (redeliveries collapse), so no state row grows with an RFQ's quotes."""
+    quotes = stream.groupBy("rfq_id", "quote_id").agg(F.max(F.struct("submitted_at", "rate_gbp_per_kg")).alias("q"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch.select("rfq_id", F.size("_ids").cast("long").alias("quote_count"),
-                                   F.col("_last.rate_gbp_per_kg").alias("last_quote_rate"),
-                                   F.col("_last.submitted_at").alias("last_quoted_at")), batch_id, changelog,
-                      ["rfq_id"])
+        write_batch(batch.select("rfq_id", "quote_id", "q.*"), batch_id, table)
 
-    return _start(summary, handle, checkpoint, trigger or {"availableNow": True}, "quote_stream_apply")
+    return _start(quotes, handle, checkpoint, trigger or {"availableNow": True}, "quote_stream_apply")
 
 
-def quotes_state(spark: SparkSession, changelog: str, rfqs: DataFrame) -> DataFrame:
-    q = current_state(spark, changelog, ["rfq_id"],
-                      "rfq_id string, quote_count long, last_quote_rate double, last_quoted_at timestamp_ntz")
+def quotes_state(spark: SparkSession, table: str, rfqs: DataFrame) -> DataFrame:
+    """Status of every RFQ with the number of its quotes and the latest one."""
+    quotes = newest_rows(spark, table, ["rfq_id", "quote_id"],
+                         "rfq_id string, quote_id string, submitted_at timestamp_ntz, rate_gbp_per_kg double")
+    q = quotes.groupBy("rfq_id").agg(F.count(F.lit(1)).alias("quote_count"),
+                                     F.max(F.struct("submitted_at", "quote_id", "rate_gbp_per_kg")).alias("_last"))
     return (
         rfqs.select("rfq_id", "status")
         .join(q, "rfq_id", "left")
@@ -187,7 +182,41 @@ def quotes_state(spark: SparkSession, changelog: str, rfqs: DataFrame) -> DataFr
             "rfq_id",
             F.when(F.col("quote_count").isNotNull(), F.lit("quoted")).otherwise(F.col("status")).alias("status"),
             F.coalesce(F.col("quote_count"), F.lit(0)).cast("long").alias("quote_count"),
-            "last_quote_rate",
-            "last_quoted_at",
+            F.col("_last.rate_gbp_per_kg").alias("last_quote_rate"),
+            F.col("_last.submitted_at").alias("last_quoted_at"),
         )
     )
+
+
+# ---------------------------------------------------------------- quote deadlines
+
+
+def start_deadline_watch(rfqs: DataFrame, quotes: DataFrame, checkpoint: str, table: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Arrival, first quote and newest event of every RFQ, whichever of the two streams is ahead."""
+    never = F.lit(None).cast("timestamp_ntz")
+    events = rfqs.select("rfq_id", "received_at", never.alias("submitted_at")).unionByName(
+        quotes.select("rfq_id", never.alias("received_at"), "submitted_at"))
+    watched = events.groupBy("rfq_id").agg(
+        F.min("received_at").alias("received_at"), F.min("submitted_at").alias("answered_at"),
+        F.max(F.coalesce("received_at", "submitted_at")).alias("last_event_at"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, table)
+
+    return _start(watched, handle, checkpoint, trigger or {"availableNow": True}, "quote_deadline_alarms")
+
+
+def deadline_alarms(spark: SparkSession, table: str, minutes: int = 30) -> DataFrame:
+    """One alarm per RFQ that had no quote ``minutes`` after it arrived.
+
+    Time is that of the newest event of any RFQ, so an alarm is up as soon as
+    anything later has been seen. A late quote fills ``answered_at`` and leaves the alarm.
+    """
+    watched = newest_rows(spark, table, ["rfq_id"],
+                          "rfq_id string, received_at timestamp_ntz, answered_at timestamp_ntz, last_event_at timestamp_ntz")
+    now = watched.agg(F.max("last_event_at")).scalar()
+    deadline = F.col("received_at") + F.make_dt_interval(mins=F.lit(minutes))
+    due = watched.withColumn("deadline_at", deadline).filter(F.col("deadline_at") < now)
+    return due.filter(F.col("answered_at").isNull() | (F.col("answered_at") > F.col("deadline_at"))).select(
+        "rfq_id", "received_at", "deadline_at", "answered_at")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import shutil
@@ -98,7 +99,7 @@ def _split_copy(src_root: str, name: str, parts: int) -> str:
 def test_awb_stream_survives_a_stop_and_matches_batch(spark, sf0001):
     root = _split_copy(sf0001, "awb_raw", 4)
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
-    log = f"{ckpt}/changelog"
+    log = f"{ckpt}/table"
     r = FreightData(spark, root).raw
     src = spark.readStream.schema(RAW_SCHEMAS["awb_raw"]).option("maxFilesPerTrigger", 1).parquet(
         f"{root}/awb_raw.parquet")
@@ -155,19 +156,45 @@ def test_yield_model_meets_hold_out_accuracy_and_scores_every_pending_rfq(spark,
     assert abs(p_mean - hist.first()[0]) <= 0.15 * hist.first()[0]
 
 
-def test_changelog_snapshots_keep_reads_equal(spark, monkeypatch):
-    from freightlens.streaming import changelog
-    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
-    path = tempfile.mkdtemp(prefix="changelog-")
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5), ("d", 5)]]
+def test_a_repeated_batch_replaces_its_rows(spark):
+    from freightlens.streaming.batches import newest_rows, write_batch
+    path = tempfile.mkdtemp(prefix="batches-") + "/table"
+    assert newest_rows(spark, path, ["k"], "k string, v int").count() == 0
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5), ("d", None)]]
     for i, rows in enumerate(batches):
-        changelog.write_changes(spark.createDataFrame(rows, "k string, v int"), i, path, ["k"])
-        if i == 3:   # the newest batch is replayed after a stop, snapshot included
-            changelog.write_changes(spark.createDataFrame(rows, "k string, v int"), i, path, ["k"])
-    state = {r["k"]: r["v"] for r in changelog.current_state(spark, path, ["k"], "k string, v long").collect()}
-    assert state == {"a": 5, "b": 4, "c": 3, "d": 5}
-    assert os.path.isdir(f"{path}/snapshots/data")
-    assert sorted(os.listdir(f"{path}/changes")) == [f"{e:010d}" for e in range(3)]   # epochs of 2 batches
+        for _ in range(2 if i == 3 else 1):
+            write_batch(spark.createDataFrame(rows, "k string, v int"), i, path)
+    assert {r["k"]: r["v"] for r in newest_rows(spark, path, ["k"], "k string, v int").collect()} == {
+        "a": 5, "b": 4, "c": 3, "d": None, None: 1}
+    assert spark.read.parquet(path).count() == 8
+
+
+def test_deadline_alarms_do_not_depend_on_batches_or_stops(spark):
+    rng = random.Random(11)
+    start = dt.datetime(2026, 6, 1)
+    rfqs = [dict(rfq_id=f"R{i}", received_at=start + dt.timedelta(minutes=7 * i), status=rng.choice(["quoted", "pending_quote"]))
+            for i in range(60)]
+    quotes = [dict(quote_id=f"Q{i}", rfq_id=f"R{rng.randrange(80)}", submitted_at=start + dt.timedelta(minutes=rng.randrange(440)))
+              for i in range(70)] + [dict(quote_id="N", submitted_at=start)]
+    quotes += [dict(quote_id=f"E{m}", rfq_id="R3", submitted_at=start + dt.timedelta(minutes=21 + m)) for m in (30, 31)]
+    quotes.sort(key=lambda q: q["submitted_at"])
+    end = max([r["received_at"] for r in rfqs] + [q["submitted_at"] for q in quotes])
+    want = set()
+    for r in rfqs:
+        answers = [q["submitted_at"] for q in quotes if q.get("rfq_id") == r["rfq_id"]]
+        due = r["received_at"] + dt.timedelta(minutes=30)
+        if due < end and not any(a <= due for a in answers):
+            want.add((r["rfq_id"], r["received_at"], due, min(answers, default=None)))
+    assert {w[3] is None for w in want} == {True, False}
+
+    root = write_root(spark, {})
+    for upto in (0.3, 0.7, 1.0):                           # each run resumes where the last one stopped
+        for name, rows, share in (("rfq_inbox", rfqs, upto), ("quote_submissions", quotes, upto ** 3)):
+            done = int(len(rows) * (0 if upto == 0.3 else {0.7: 0.3, 1.0: 0.7}[upto] ** (1 if name == "rfq_inbox" else 3)))
+            frame(spark, name, rows[done:int(len(rows) * share)]).repartition(2).write.mode("append").parquet(f"{root}/{name}.parquet")
+        got = [tuple(r) for r in stream_jobs.quote_deadline_alarms(spark, root).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert {tuple(r) for r in stream_jobs.quote_deadline_alarms(spark, root).collect()} == want
 
 
 def test_catalog_database_as_table_root(spark, sf0001):
