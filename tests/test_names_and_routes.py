@@ -6,8 +6,10 @@ import datetime as dt
 import random
 import unicodedata
 
+from pyspark.sql import functions as F
+
 from freightlens.operators.names import forwarder_name_match
-from freightlens.operators.routes import refused_rfq_routes
+from freightlens.operators.routes import first_legs, refused_rfq_routes
 from tests.rows import D, T, awb, flight, frame
 
 
@@ -107,3 +109,10 @@ def test_no_flights_or_requests(spark):
     none = frame(spark, "flight_schedule", [])
     assert [tuple(r) for r in refused_rfq_routes(inbox, none).collect()] == [("R", 0, [], None)]
     assert refused_rfq_routes(inbox.limit(0), none).count() == 0
+
+
+def test_first_legs_lead_only_where_a_flight_goes_on(spark):
+    flights = [("HUB", f"P{i:02d}", 10, D("2026-06-01"), i) for i in range(30)] + [("P07", "P09", 10, D("2026-06-02"), 99)]
+    daily = spark.createDataFrame(flights, "origin_iata string, destination_iata string, room int, flight_date date, leg int")
+    wanted = daily.filter("origin_iata = 'HUB'").select("origin_iata", "destination_iata", F.lit(5).alias("size"))
+    assert [(r["via"], r["destination_iata"], r["leg"]) for r in first_legs(daily, wanted).collect()] == [("P07", "P09", 7)]
