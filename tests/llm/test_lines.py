@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from freightlens.llm import lines as module
 from freightlens.llm.lines import (LEAST_BYTES, NEAR_BYTES, distance_within, near_lines, repeated_lines,
                                    without_repeated_lines)
 from tests.llm.texts import changed, text, vocabulary
@@ -105,3 +106,14 @@ def test_many_versions_of_a_line_cost_few_links(spark):
     docs = spark.createDataFrame(list(enumerate(versions)), "doc_id long, text string")
     assert near_lines(docs).count() < 15 * len(versions)
     assert {r["doc_id"] for r in repeated_lines(docs).collect()} == set(range(1, len(versions)))
+
+
+def test_long_lines_that_only_share_a_phrase_are_not_compared(spark, monkeypatch):
+    r = random.Random(7)
+    phrase = " ".join(f"phrase{i}" for i in range(12))
+    lines = [" ".join([*(f"w{r.randrange(10**6)}" for _ in range(300)), phrase]) for _ in range(40)]
+    compared, confirmed = [], module._confirmed
+    monkeypatch.setattr(module, "_confirmed", lambda named, pairs: compared.append(pairs.count()) or confirmed(named, pairs))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert near_lines(docs).count() == 0
+    assert sum(compared) == 0
