@@ -153,15 +153,15 @@ def cosine_knn_self(docs: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
         s = qm @ cm.T
         s[qids[:, None] == cids[None, :]] = -np.inf
         id_rank = np.argsort(np.argsort(cids.astype(str)))
-        out_q, out_d, out_s = [], [], []
-        for i in range(len(qids)):
-            valid = np.isfinite(s[i])
-            idx = np.nonzero(valid)[0]
-            best = idx[np.lexsort((id_rank[idx], -s[i, idx]))][:k]
-            out_q.extend([qids[i]] * len(best))
-            out_d.extend(cids[best].tolist())
-            out_s.extend(s[i, best].tolist())
-        return pd.DataFrame({"qid": out_q, "doc_id": out_d, "score": out_s})
+        s[~np.isfinite(s)] = -np.inf
+        # Only scores that reach a row's k-th best are sorted; ties with it go by doc_id.
+        least = np.partition(s, -k, axis=1)[:, -k] if s.shape[1] > k else np.full(len(s), -np.inf)
+        row, col = np.nonzero((s >= least[:, None]) & (s > -np.inf))
+        order = np.lexsort((id_rank[col], -s[row, col], row))
+        row, col = row[order], col[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, col = row[best], col[best]
+        return pd.DataFrame({"qid": qids[row], "doc_id": cids[col], "score": s[row, col]})
 
     local = (
         queries.groupBy("cell", "qb", "cb")
