@@ -6,7 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import exp, log, log10
 
 import numpy as np
 import pytest
@@ -43,6 +43,26 @@ def test_texts_score_alike_alone_and_together():
     assert np.allclose(scores(texts, code, table), [scores([t], code, table)[0] for t in texts])
 
 
+def test_every_bit_corrects_the_weights(monkeypatch):
+    monkeypatch.setattr(mixing, "RATE", 0.05)
+    r = random.Random(6)
+    texts = [text(vocabulary("xc", r), n, r).encode() for n in (3, 40, 400)]
+    code = BitCode(np.arange(65536) % 89)
+    table = np.random.default_rng(3).integers(-40, 40, (len(mixing.CONTEXTS), 1 << mixing.TABLE_BITS)).astype(np.int8)
+    table[1:, ::3] = 0
+    for value in texts:
+        bits = TextBits(code, np.frombuffer(value, np.uint8), np.array([0, len(value)]))
+        bit, cells, _ = bits.read(bits.start, bits.size)
+        weights, total = {}, 0.0
+        for b, *inputs in zip(bit.tolist(), *(row[found] / mixing.FINE for row, found in zip(table, cells))):
+            known = tuple(x != 0 for x in inputs[1:])
+            own = weights.setdefault(known, [mixing.START_WEIGHT / (1 + sum(known))] * len(inputs))
+            p = 1 / (1 + exp(-sum(w * x for w, x in zip(own, inputs))))
+            total += log(p if b else 1 - p)
+            weights[known] = [w + mixing.RATE * (b - p) * x for w, x in zip(own, inputs)]
+        assert scores([value], code, table)[0] == pytest.approx(total, rel=2e-3)
+
+
 def test_columns_equal_their_definition(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(mixing, "COMMON", 30)  # most words are joined
     monkeypatch.setattr(mixing, "READ", 5000)
