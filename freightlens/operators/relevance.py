@@ -38,21 +38,35 @@ def _requests(rfqs: DataFrame, commodities: DataFrame) -> DataFrame:
         "rfq_id", F.struct("commodity_code", "commodity_name", lane().alias("lane")).alias("topic"))
 
 
+def specific_matches(topics: DataFrame, terms: DataFrame, worth: DataFrame, general: DataFrame, k: int) -> DataFrame:
+    """(topic, doc_id, score) of every document that could be among a topic's ``k`` best through its cargo or lane.
+
+    A cargo's words are the same on every lane, so they are scored once per cargo. On one
+    lane only documents that name it can overtake the cargo's ``k`` best.
+    """
+    general = general.distinct()
+    cargo = terms.filter(~F.col("word").isin(GENERAL_WORDS)).join(worth, "word").groupBy("cargo", "doc_id").agg(F.sum("worth").alias("own"))
+    place = Window.partitionBy("cargo").orderBy(F.desc("score"), "doc_id")
+    leading = cargo.join(general, "doc_id").select("cargo", "doc_id", (F.col("own") + F.col("general")).alias("score")).withColumn(
+        "place", F.row_number().over(place)).filter(F.col("place") <= k)
+    named = topics.withColumn("word", F.col("topic.lane")).join(worth, "word").join(general, "doc_id").join(cargo, ["cargo", "doc_id"], "left")
+    return topics.join(leading, "cargo").select("topic", "doc_id", "score").union(named.select(
+        "topic", "doc_id", F.coalesce("own", F.lit(0.0)) + F.col("worth") + F.col("general")))
+
+
 def relevant_rules(rfqs: DataFrame, commodities: DataFrame, documents: DataFrame, k: int = 4) -> DataFrame:
     """rfq_id, ``query_text``, ``rank``, doc_id, title, category, ``score`` and ``excerpt`` of the ``k`` best documents.
 
-    Topics (one per commodity and lane) are scored once and joined back to
+    Topics (one per commodity and lane) are ranked once and joined back to
     the RFQs. Ties go to the smaller doc_id.
     """
     asked = _requests(rfqs, commodities)
-    topics = asked.select("topic").distinct()
-    terms = topics.select("topic", F.explode(F.array_distinct(F.concat(
-        tokens(F.concat_ws(" ", "topic.commodity_code", "topic.commodity_name")),
-        F.array_compact(F.array("topic.lane"))))).alias("word"))
+    topics = asked.select("topic").distinct().withColumn("cargo", F.concat_ws(" ", "topic.commodity_code", "topic.commodity_name"))
+    terms = topics.select("cargo").distinct().select("cargo", F.explode(F.array_distinct(tokens(F.col("cargo")))).alias("word"))
 
     words = documents.select("doc_id", _words(F.concat_ws(" ", "title", "content")).alias("words"))
     size = words.agg(F.count(F.lit(1)).alias("docs"), F.avg(F.size("words")).alias("mean")).first()
-    wanted = terms.select("word").union(documents.sparkSession.createDataFrame([(w,) for w in GENERAL_WORDS], "word string")).distinct()
+    wanted = terms.select("word").union(topics.select("topic.lane")).union(documents.sparkSession.createDataFrame([(w,) for w in GENERAL_WORDS], "word string")).distinct()
     postings = words.select("doc_id", F.size("words").alias("size"), F.explode("words").alias("word")).join(
         wanted, "word", "left_semi").groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size"))
     rarity = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df")).select(
@@ -64,12 +78,10 @@ def relevant_rules(rfqs: DataFrame, commodities: DataFrame, documents: DataFrame
 
     general = worth.filter(F.col("word").isin(GENERAL_WORDS)).groupBy("doc_id").agg(F.sum("worth").alias("general"))
     general = documents.select("doc_id").join(general, "doc_id", "left").fillna(0.0, ["general"])
-    matched = terms.filter(~F.col("word").isin(GENERAL_WORDS)).join(worth, "word").groupBy("topic", "doc_id").agg(
-        F.sum("worth").alias("own")).join(general, "doc_id").select("topic", "doc_id", (F.col("own") + F.col("general")).alias("score"))
     filling = general.orderBy(F.desc("general"), "doc_id").limit(k).agg(
         F.collect_list(F.struct("doc_id", F.col("general").alias("score"))).alias("best"))
     fillers = topics.withColumn("best", filling.scalar()).select("topic", F.inline("best"))
-    scored = matched.unionByName(fillers).groupBy("topic", "doc_id").agg(F.max("score").alias("score"))
+    scored = specific_matches(topics, terms, worth, general, k).unionByName(fillers).groupBy("topic", "doc_id").agg(F.max("score").alias("score"))
     place = Window.partitionBy("topic").orderBy(F.desc("score"), "doc_id")
     best = scored.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") <= k)
     best = best.join(documents.select("doc_id", "title", "category", excerpt("content").alias("excerpt")), "doc_id")

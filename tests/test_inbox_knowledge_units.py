@@ -7,7 +7,7 @@ import math
 import numpy as np
 
 from freightlens.operators import inbox, knowledge
-from freightlens.operators.relevance import relevant_rules
+from freightlens.operators.relevance import relevant_rules, specific_matches
 from freightlens.plans import jobs
 from tests.rows import COMMODITIES, FORWARDERS, D, T, frame, write_root
 
@@ -142,6 +142,19 @@ def test_rules_for_the_lane_and_the_cargo_come_first(spark):
     assert ranked["R1"] == ranked["R2"] and ranked["R3"] == ["D3", "D1", "D2", "D4"]
 
 
+def test_lanes_do_not_multiply_the_documents_of_a_cargo(spark):
+    lanes = [f"AA{c}-BBB" for c in "ABCDEFGHIJ"]
+    topics = spark.createDataFrame([(("GEN", "Fresh fish", x), "fish") for x in lanes],
+                                   "topic struct<commodity_code string, commodity_name string, lane string>, cargo string")
+    terms = spark.createDataFrame([("fish", "fish")], "cargo string, word string")
+    worth = [("fish", i, 1.0 + i / 100) for i in range(50)] + [(x, 7, 3.0) for x in lanes[:2]]
+    general = spark.createDataFrame([(i, 0.0) for i in [*range(50), 49]], "doc_id long, general double")
+    found = specific_matches(topics, terms, spark.createDataFrame(worth, "word string, doc_id long, worth double"), general, k=4)
+    got = sorted((r["topic"]["lane"], r["doc_id"], round(r["score"], 6)) for r in found.collect())
+    best = [(x, i, 1.0 + i / 100) for x in lanes for i in range(46, 50)]
+    assert got == sorted([*best, *((x, 7, 4.07) for x in lanes[:2])])
+
+
 def test_a_rule_naming_the_lane_is_found_for_nearly_every_request(spark, sf0001):
     found = jobs.rules_after_sync(spark, sf0001).toPandas()
     kb = spark.read.parquet(f"{sf0001}/knowledge_base.parquet").toPandas()
