@@ -252,6 +252,17 @@ def test_same_model_on_any_number_of_partitions(spark):
     assert once.join(again.withColumnRenamed("prediction", "p"), "awb_number").filter("abs(prediction - p) > 1e-9").count() == 0
 
 
+def test_trees_grow_on_rows_without_a_history(spark, sf0001, monkeypatch):
+    from freightlens.operators import model
+    read, fit = [], model.GBTRegressor.fit
+    monkeypatch.setattr(model.GBTRegressor, "fit", lambda self, rows: read.append(rows.inputFiles()) or fit(self, rows))
+    features = jobs.yield_features(spark, sf0001)
+    assert features.inputFiles()
+    fitted = model.fit_yield_model(features, max_iter=2)
+    assert read == [[]]
+    assert fitted.transform(features).filter("prediction IS NULL").count() == 0
+
+
 def test_kb_sync_applies_its_changes_to_the_index(spark, sf0001):
     from freightlens.operators import knowledge
     changes = {r["change"] for r in jobs.kb_sync(spark, sf0001).collect()}
