@@ -270,3 +270,15 @@ def test_kb_sync_applies_its_changes_to_the_index(spark, sf0001):
     index = read_table(spark, table_location(spark, sf0001, "ai", "kb_index"))
     kb = read_raw(spark, sf0001, "knowledge_base")
     assert {r["change"] for r in knowledge.kb_sync(kb, index).collect()} == {"unchanged"}
+
+
+def test_categories_are_counted_in_one_pass(spark, monkeypatch):
+    from freightlens.operators import model
+    fits, fit = [], model.StringIndexer.fit
+    monkeypatch.setattr(model.StringIndexer, "fit", lambda self, rows: fits.append(self.getInputCols()) or fit(self, rows))
+    rows = [(*("ab"[i % 2] for _ in model.CATEGORICAL), *(float(i) for _ in model.NUMERIC)) for i in range(6)]
+    frame = spark.createDataFrame(rows, [*model.CATEGORICAL, *model.NUMERIC])
+    encoder = model.encoding().fit(frame)
+    assert fits == [model.CATEGORICAL]
+    unseen = frame.limit(1).withColumn("lane", F.lit("new"))
+    assert encoder.transform(unseen).first()["lane_vec"].numNonzeros() <= 1
