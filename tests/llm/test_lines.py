@@ -117,3 +117,15 @@ def test_long_lines_that_only_share_a_phrase_are_not_compared(spark, monkeypatch
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert near_lines(docs).count() == 0
     assert sum(compared) == 0
+
+
+def test_added_words_leave_less_room_for_replaced_ones(spark, monkeypatch):
+    words = [f"word{i}" for i in range(76)]  # six words may differ
+    more = [f"more{i}" for i in range(6)]
+    texts = [" ".join(words), " ".join(words + more), " ".join(["x", "y", "z"] + words[3:] + more)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in repeated_lines(docs).collect()} == {1, 2}
+    compared, confirmed = [], module._confirmed
+    monkeypatch.setattr(module, "_confirmed", lambda named, pairs: compared.append(pairs.count()) or confirmed(named, pairs))
+    assert near_lines(docs.filter("doc_id <> 1")).count() == 0
+    assert sum(compared) == 0
